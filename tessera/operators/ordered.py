@@ -29,10 +29,14 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Left-join a per-group summary back to its rows on ``cols``, treating null as an ordinary group."""
+def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str], broadcast: bool = False) -> DataFrame:
+    """Left-join a per-group summary back to its rows on ``cols``, treating null as an ordinary group.
+
+    ``broadcast`` is for callers that have checked the summary's size."""
     renamed = summary.select(*[F.col(c).alias(f"_k_{c}") for c in cols],
                              *[c for c in summary.columns if c not in cols])
+    if broadcast:
+        renamed = F.broadcast(renamed)
     cond = None
     for c in cols:
         part = rows[c].eqNullSafe(renamed[f"_k_{c}"])
