@@ -41,5 +41,6 @@ def local_wall(ts: str | Column, zone: str) -> Column:
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (negative when end comes first)."""
-    return F.unix_seconds(_col(end)) - F.unix_seconds(_col(start))
+    """Whole seconds from ``start`` to ``end``, the exact difference truncated toward zero (negative when
+    end comes first)."""
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
