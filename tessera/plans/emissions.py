@@ -90,6 +90,32 @@ def emissions_continent_sector_grid(spark: SparkSession, data_dir: str) -> DataF
         F.coalesce(F.col("cell.co2_kt"), F.lit(0.0)).cast("double").alias("co2_kt"))
 
 
+def emissions_country_year_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """CO2 totals per country and year built with SQL into a table of a new database, read back by name.
+
+    The report file is queried by path in SQL; the table is created from that query at its own location
+    in a database made for it and used while creating it. Afterwards the table and database are dropped,
+    and the previously current database is used again; the returned plan reads the table's files."""
+    base = root or scratch_path(spark, "emissions-country-year")
+    database = "emissions_" + base.rsplit("-", 1)[-1]
+    source = f"{data_dir.rstrip('/')}/emissions.parquet"
+    previous = spark.catalog.currentDatabase()
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{base}/db'")
+    try:
+        spark.catalog.setCurrentDatabase(database)
+        spark.sql(f"""
+            CREATE TABLE country_year USING parquet LOCATION '{base}/country_year' AS
+            SELECT country, year, count(*) AS reports, sum(co2_kt) AS co2_kt
+            FROM parquet.`{source}` GROUP BY country, year""")
+        table = spark.table(f"{database}.country_year").select(
+            "country", "year", F.col("reports").cast("long"), "co2_kt")
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+        spark.sql(f"DROP TABLE IF EXISTS {database}.country_year")
+        spark.sql(f"DROP DATABASE IF EXISTS {database}")
+    return table
+
+
 def emission_country_sector_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (country, sector) pairs of the reports."""
     return read_table(spark, data_dir, "emissions").select("country", "sector").distinct()
@@ -135,3 +161,7 @@ LEFT JOIN cells x ON x.continent_name = c.continent_name AND x.sector = s.sector
 """
 
 EMISSION_COUNTRY_SECTOR_PAIRS_SQL = "SELECT DISTINCT country, sector FROM emissions"
+
+EMISSIONS_COUNTRY_YEAR_TABLE_SQL = """
+SELECT country, year, CAST(count(*) AS BIGINT) AS reports, sum(co2_kt) AS co2_kt FROM emissions GROUP BY country, year
+"""
