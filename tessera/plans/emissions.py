@@ -5,6 +5,8 @@ The country lookup is a small, fixed reference table; it is broadcast behind a r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def emissions_country_year_table(spark: SparkSession, data_dir: str, root: str |
     in a database made for it and used while creating it. Afterwards the table and database are dropped,
     and the previously current database is used again; the returned plan reads the table's files."""
     base = root or scratch_path(spark, "emissions-country-year")
-    database = "emissions_" + base.rsplit("-", 1)[-1]
+    database = "emissions_" + uuid.uuid4().hex[:12]
     source = f"{data_dir.rstrip('/')}/emissions.parquet"
     previous = spark.catalog.currentDatabase()
     spark.sql(f"CREATE DATABASE {database} LOCATION '{base}/db'")

@@ -5,6 +5,7 @@ checkpoint root (or a path it is given) and returns what it reads back."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +68,7 @@ def loans_bucketed_join(spark: SparkSession, data_dir: str, buckets: int = 10, r
     The sort-merge strategy is requested so both bucketed scans feed the join directly (no exchange of
     either side); the tables are dropped afterwards, their files stay readable by the returned plan."""
     base = root or scratch_path(spark, "loans-bucketed")
-    suffix = base.rsplit("-", 1)[-1]
+    suffix = uuid.uuid4().hex[:12]
     loans_table, changes_table = f"loans_bucketed_{suffix}", f"loan_changes_bucketed_{suffix}"
     writers.write_bucketed(read_table(spark, data_dir, "loans"), loans_table, f"{base}/loans", buckets, "loan_id")
     writers.write_bucketed(read_table(spark, data_dir, "loan_changes"), changes_table, f"{base}/changes", buckets,

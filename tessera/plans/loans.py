@@ -140,7 +140,8 @@ def loan_batch_load(spark: SparkSession, data_dir: str, load_time: dt.datetime =
     base = root or scratch_path(spark, "loan-batch-load")
     batch = spark.read.schema(SCHEMAS["loans"]).parquet(f"{data_dir.rstrip('/')}/loans.parquet")
     rows = batch_rows(batch, load_time)
-    rows.write.mode("errorifexists").option("path", f"{base}/table").saveAsTable(table)
+    # A reload replaces the registration; the new files go to a fresh location, so no data is overwritten.
+    rows.write.mode("overwrite").option("path", f"{base}/table").saveAsTable(table)
     start_history(spark.table(table), load_time).write.mode("errorifexists").parquet(f"{base}/history")
     return spark.table(table).select(*LOAN_COLUMNS)
 
