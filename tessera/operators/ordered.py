@@ -6,12 +6,14 @@ state holding a third of the data becomes one huge task. The operators here spli
 agrees with the row order inside a key (for example ``floor(epoch / 3600)`` when rows are ordered by
 ``epoch``). Work then runs in two levels:
 
-1. an ordinary window over ``(key, chunk)``, which is small for every chunk; and
-2. a per-chunk summary (one row per non-empty chunk, a few values each) whose own window over the key
+1. an ordinary window over the *cell* (key, chunk), which is small for every cell; and
+2. a per-cell summary (one row per non-empty cell, a few values each) whose own window over the key
    carries what crosses chunk borders: the last rows before a chunk, the first rows after it, or the
    number and total of rows before it.
 
-The summary is joined back on ``(key, chunk)``. Results equal the single-window answer for any chunking,
+The summary is joined back on the cell. Keys and chunk are packed into one struct column, so null keys
+form ordinary groups under plain equality and the rows, already hash-partitioned by the cell for the
+window, are not shuffled again for the join. Results equal the single-window answer for any chunking,
 because chunks are contiguous ranges of the order.
 """
 
@@ -22,13 +24,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CHUNK = "_chunk"
+CELL = "_cell"
 
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def with_cell(df: DataFrame, keys: str | Sequence[str], chunk: Column) -> DataFrame:
+    """Add the cell column ``_cell`` = struct(key..., _chunk)."""
+    keys = _names(keys)
+    return df.withColumn(CELL, F.struct(*[F.col(k) for k in keys], chunk.alias("_chunk")))
+
+
+def _group(keys: Sequence[str]) -> Column:
+    return F.struct(*[F.col(f"{CELL}.{k}") for k in keys])
+
+
 def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str], broadcast: bool = False) -> DataFrame:
     """Left-join a per-group summary back to its rows on ``cols``, treating null as an ordinary group.
 
@@ -45,27 +57,28 @@ def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str], broadcas
     return joined.drop(*[f"_k_{c}" for c in cols])
 
 
-def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
+def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column | None,
                values: Sequence[str], lags: int = 1, leads: int = 0, prefix: str = "") -> DataFrame:
     """Add the values of the rows up to ``lags`` places before and ``leads`` places after each row.
 
     New columns are ``{prefix}lag{i}_{value}`` for i in 1..lags and ``{prefix}lead{j}_{value}`` for
     j in 1..leads, null where no such row exists in the key. ``order`` must be a total order inside a key
-    for the result to be repeatable.
+    for the result to be repeatable. With ``chunk`` None the input must already carry ``_cell`` (see
+    :func:`with_cell`), for example because it was repartitioned by it.
     """
     keys = _names(keys)
-    d = df.withColumn(_CHUNK, chunk)
-    local = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    whole = Window.partitionBy(*keys, _CHUNK)
+    out_cols = [c for c in df.columns if c != CELL]
+    d = df if chunk is None else with_cell(df, keys, chunk)
+    local = Window.partitionBy(CELL).orderBy(*order)
     row = F.struct(*[F.col(v) for v in values])
-    d = d.withColumn("_pos", F.row_number().over(local)).withColumn("_n", F.count(F.lit(1)).over(whole))
+    d = d.withColumn("_pos", F.row_number().over(local)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(CELL)))
     d = d.withColumn("_rpos", (F.col("_n") - F.col("_pos") + 1).cast("int"))
     for i in range(1, lags + 1):
         d = d.withColumn(f"_l{i}", F.lag(row, i).over(local))
     for j in range(1, leads + 1):
         d = d.withColumn(f"_f{j}", F.lead(row, j).over(local))
 
-    # One summary row per chunk: its last `lags` rows and first `leads` rows, in order.
+    # One summary row per cell: its last `lags` rows and first `leads` rows, in order.
     aggs = []
     if lags:
         aggs.append(F.array_compact(F.array(*[F.max(F.when(F.col("_rpos") == i, row))
@@ -78,32 +91,29 @@ def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column]
         edge = edge | (F.col("_rpos") <= lags)
     if leads:
         edge = edge | (F.col("_pos") <= leads)
-    summary = d.filter(edge).groupBy(*keys, _CHUNK).agg(*aggs)
-    across = Window.partitionBy(*keys).orderBy(_CHUNK)
+    summary = d.where(edge).groupBy(CELL).agg(*aggs)
+    across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
     carried = []
     if lags:
-        # Every chunk holds at least one row, so `lags` earlier chunks always hold enough rows.
-        prev = F.flatten(F.collect_list("_tail").over(across.rowsBetween(-lags, -1)))
-        summary = summary.withColumn("_before", prev)
+        # Every cell holds at least one row, so `lags` earlier cells always hold enough rows.
+        summary = summary.withColumn("_before", F.flatten(F.collect_list("_tail").over(across.rowsBetween(-lags, -1))))
         carried.append("_before")
     if leads:
-        nxt = F.flatten(F.collect_list("_head").over(across.rowsBetween(1, leads)))
-        summary = summary.withColumn("_after", nxt)
+        summary = summary.withColumn("_after", F.flatten(F.collect_list("_head").over(across.rowsBetween(1, leads))))
         carried.append("_after")
-    summary = summary.select(*keys, _CHUNK, *carried)
+    d = d.join(summary.select(CELL, *carried), on=CELL, how="left")
 
-    d = join_back(d, summary, [*keys, _CHUNK])
-    out_cols = []
+    new_cols = []
     for i in range(1, lags + 1):
-        # Rows i places back that lie before the chunk come from the carried tail.
+        # Rows i places back that lie before the cell come from the carried tail.
         carried_row = F.try_element_at(F.col("_before"), -(F.lit(i) - F.col("_pos") + 1))
         pick = F.when(F.col("_pos") > i, F.col(f"_l{i}")).otherwise(carried_row)
-        out_cols += [pick[v].alias(f"{prefix}lag{i}_{v}") for v in values]
+        new_cols += [pick[v].alias(f"{prefix}lag{i}_{v}") for v in values]
     for j in range(1, leads + 1):
         carried_row = F.try_element_at(F.col("_after"), F.lit(j) - F.col("_rpos") + 1)
         pick = F.when(F.col("_rpos") > j, F.col(f"_f{j}")).otherwise(carried_row)
-        out_cols += [pick[v].alias(f"{prefix}lead{j}_{v}") for v in values]
-    return d.select(*df.columns, *out_cols)
+        new_cols += [pick[v].alias(f"{prefix}lead{j}_{v}") for v in values]
+    return d.select(*out_cols, *new_cols)
 
 
 def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
@@ -114,15 +124,13 @@ def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column
     it holds one row per distinct chunk value rather than one per input row.
     """
     keys = _names(keys)
-    d = df.withColumn(_CHUNK, chunk)
-    local = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    d = d.withColumn("_local", F.row_number().over(local))
-    counts = d.groupBy(*keys, _CHUNK).agg(F.count(F.lit(1)).alias("_cnt"))
-    across = (Window.partitionBy(*keys) if keys else Window).orderBy(_CHUNK)
-    counts = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select(*keys, _CHUNK, "_offset")
-    d = join_back(d, counts, [*keys, _CHUNK])
+    d = with_cell(df, keys, chunk)
+    d = d.withColumn("_local", F.row_number().over(Window.partitionBy(CELL).orderBy(*order)))
+    counts = d.groupBy(CELL).agg(F.count(F.lit(1)).alias("_cnt"))
+    across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
+    counts = counts.select(
+        CELL, F.coalesce(F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    d = d.join(counts, on=CELL, how="left")
     return d.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
 
 
@@ -134,14 +142,15 @@ def running_total(df: DataFrame, keys: str | Sequence[str], order_col: str, valu
     ``chunk`` must be a function of ``order_col`` alone, so that tied rows fall in one chunk.
     """
     keys = _names(keys)
-    d = df.withColumn(_CHUNK, chunk)
-    local = (Window.partitionBy(*keys, _CHUNK).orderBy(order_col)
+    d = with_cell(df, keys, chunk)
+    local = (Window.partitionBy(CELL).orderBy(order_col)
              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     d = d.withColumn("_local", F.sum(value).over(local))
-    totals = d.groupBy(*keys, _CHUNK).agg(F.sum(value).alias("_tot"))
-    across = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("_offset", F.sum("_tot").over(across)).select(*keys, _CHUNK, "_offset")
-    d = join_back(d, totals, [*keys, _CHUNK])
+    totals = d.groupBy(CELL).agg(F.sum(value).alias("_tot"))
+    across = (Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    totals = totals.select(CELL, F.sum("_tot").over(across).alias("_offset"))
+    d = d.join(totals, on=CELL, how="left")
     total = F.when(F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(
         F.coalesce(F.col("_offset"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0)))
     return d.select(*df.columns, total.alias(name))

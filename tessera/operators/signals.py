@@ -10,8 +10,14 @@ Rules shared by every operator here:
 * a *flicker* is a rising step change (direction +1) that comes at most ``threshold_s`` seconds after the
   device's previous step change.
 
-Per-device ordering goes through :mod:`tessera.operators.ordered`, chunked by ``epoch // chunk_s``, so a
-device that sends a large share of all readings is still spread over many tasks.
+How it runs: readings are shuffled once, by *cell* (device, ``epoch // chunk_s``), so a device that sends
+a large share of all readings is spread over many tasks; repeated deliveries of a reading fall in the
+same cell and collapse there. One ordered pass per cell finds the changes and flickers that lie wholly
+inside it. What crosses cell borders (the previous cell's last voltage, the last change before the
+cell) is carried by a per-cell summary of a few values, windowed per device over cells only. The carry
+can only affect a cell's first reading (a change against the previous cell) and its first inner change
+(whose previous change lies before it), so those two corrections are made on the summary, and counts
+need no second pass over the readings.
 """
 
 from __future__ import annotations
@@ -19,62 +25,108 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordered import neighbours
+from tessera.functions.time import epoch_date
+from tessera.operators.ordered import CELL, neighbours, with_cell
 
 DEFAULT_CHUNK_S = 3600
 
 
-def _chunk(chunk_s: int):
-    return F.floor(F.col("epoch") / F.lit(chunk_s))
-
-
 def readings(signals: DataFrame) -> DataFrame:
     """One row per reading: ``device_id, signal_id, epoch, voltage``, null voltages dropped.
 
     Repeated deliveries of one ``signal_id`` collapse into one row. The distinct runs as a hash
-    aggregate keyed by ``signal_id`` (partial aggregation before the shuffle), so no device is hot here.
-    """
+    aggregate keyed by the whole reading (partial aggregation before the shuffle), so no device is hot."""
     return (signals.select("device_id", "signal_id", "epoch", "voltage")
-            .filter(F.col("voltage").isNotNull())
+            .where(F.col("voltage").isNotNull())
             .distinct())
 
 
+def cell_readings(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """Readings with their ``_cell`` (device, epoch // chunk_s), shuffled once by cell and deduplicated
+    inside it (the copies of a reading share device and epoch, hence the cell)."""
+    r = (signals.select("device_id", "signal_id", "epoch", "voltage").where(F.col("voltage").isNotNull()))
+    r = with_cell(r, "device_id", F.floor(F.col("epoch") / F.lit(chunk_s)))
+    return r.repartition(CELL).dropDuplicates([CELL, "signal_id", "epoch", "voltage"])
+
+
+def _inner_pass(cells: DataFrame, threshold_s: int) -> DataFrame:
+    """Changes and flickers that lie wholly inside each cell."""
+    w = Window.partitionBy(CELL).orderBy("epoch", "signal_id")
+    prev_v = F.lag("voltage").over(w)
+    d = cells.withColumn("_dir", F.when(prev_v.isNotNull() & (F.col("voltage") != prev_v),
+                                        (F.col("voltage") - prev_v).cast("int")))
+    prev_change = F.last(F.when(F.col("_dir").isNotNull(), F.col("epoch")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1))
+    return d.withColumn("_flicker", (F.col("_dir") == 1) & (F.col("epoch") - prev_change <= F.lit(threshold_s)))
+
+
+def _cell_summary(inner: DataFrame, threshold_s: int) -> DataFrame:
+    """Per cell: its first reading, last voltage, first and last inner change and inner flicker count,
+    then the carries from earlier cells and the two corrections they imply."""
+    key = F.struct("epoch", "signal_id")
+    change = F.when(F.col("_dir").isNotNull(), F.struct("epoch", "signal_id", "_dir"))
+    s = inner.groupBy(CELL).agg(
+        F.min_by(F.struct("voltage", "epoch", "signal_id"), key).alias("first"),
+        F.max_by("voltage", key).alias("last_v"),
+        F.min(change).alias("first_change"),
+        F.max(change).alias("last_change"),
+        F.count(F.when(F.col("_flicker"), True)).alias("inner_flickers"))
+    across = Window.partitionBy(F.col(f"{CELL}.device_id")).orderBy(F.col(f"{CELL}._chunk"))
+    prev_v = F.lag("last_v").over(across)
+    s = s.withColumn("_boundary_dir", F.when(prev_v.isNotNull() & (F.col("first.voltage") != prev_v),
+                                             (F.col("first.voltage") - prev_v).cast("int")))
+    own_last = F.coalesce(F.col("last_change.epoch"), F.when(F.col("_boundary_dir").isNotNull(), F.col("first.epoch")))
+    s = s.withColumn("_carried_change", F.last(own_last, ignorenulls=True).over(
+        across.rowsBetween(Window.unboundedPreceding, -1)))
+    boundary_flicker = ((F.col("_boundary_dir") == 1)
+                        & (F.col("first.epoch") - F.col("_carried_change") <= F.lit(threshold_s)))
+    before_first_inner = F.when(F.col("_boundary_dir").isNotNull(), F.col("first.epoch")).otherwise(F.col("_carried_change"))
+    first_inner_flicker = ((F.col("first_change._dir") == 1)
+                           & (F.col("first_change.epoch") - before_first_inner <= F.lit(threshold_s)))
+    return s.select(CELL, "first", "first_change", "inner_flickers", "_boundary_dir",
+                    F.coalesce(boundary_flicker, F.lit(False)).alias("_boundary_flicker"),
+                    F.coalesce(first_inner_flicker, F.lit(False)).alias("_first_inner_flicker"))
+
+
 def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """``device_id, signal_id, epoch, direction`` for every step change of every device."""
-    r = readings(signals)
-    order = [F.col("epoch"), F.col("signal_id")]
-    with_prev = neighbours(r, "device_id", order, _chunk(chunk_s), ["voltage"], lags=1)
-    return (with_prev.filter(F.col("lag1_voltage").isNotNull() & (F.col("voltage") != F.col("lag1_voltage")))
-            .select("device_id", "signal_id", "epoch",
-                    (F.col("voltage") - F.col("lag1_voltage")).cast("int").alias("direction")))
+    inner = _inner_pass(cell_readings(signals, chunk_s), 1)
+    inside = inner.where(F.col("_dir").isNotNull()).select(
+        "device_id", "signal_id", "epoch", F.col("_dir").alias("direction"))
+    borders = _cell_summary(inner, 1).where(F.col("_boundary_dir").isNotNull()).select(
+        F.col(f"{CELL}.device_id").alias("device_id"), F.col("first.signal_id").alias("signal_id"),
+        F.col("first.epoch").alias("epoch"), F.col("_boundary_dir").alias("direction"))
+    return inside.unionByName(borders)
 
 
 def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """``device_id, signal_id, epoch`` of every flicker."""
-    changes = step_changes(signals, chunk_s)
-    order = [F.col("epoch"), F.col("signal_id")]
-    with_prev = neighbours(changes, "device_id", order, _chunk(chunk_s), ["epoch"], lags=1, prefix="change_")
-    is_flicker = ((F.col("direction") == 1) & F.col("change_lag1_epoch").isNotNull()
-                  & ((F.col("epoch") - F.col("change_lag1_epoch")) <= F.lit(threshold_s)))
-    return with_prev.filter(is_flicker).select("device_id", "signal_id", "epoch")
+    inner = _inner_pass(cell_readings(signals, chunk_s), threshold_s)
+    inside = inner.where(F.col("_flicker")).select("device_id", "signal_id", "epoch")
+    summary = _cell_summary(inner, threshold_s)
+    device = F.col(f"{CELL}.device_id").alias("device_id")
+    at_border = summary.where("_boundary_flicker").select(
+        device, F.col("first.signal_id").alias("signal_id"), F.col("first.epoch").alias("epoch"))
+    first_inner = summary.where("_first_inner_flicker").select(
+        device, F.col("first_change.signal_id").alias("signal_id"), F.col("first_change.epoch").alias("epoch"))
+    return inside.unionByName(at_border).unionByName(first_inner)
 
 
 def flicker_counts(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
-    """``device_id, flicker_count`` for every device with at least one reading, zero counts included."""
-    devices = readings(signals).select("device_id").distinct()
-    counts = flickers(signals, threshold_s, chunk_s).groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("flicker_count"))
-    return (devices.join(counts, on="device_id", how="left")
-            .select("device_id", F.coalesce(F.col("flicker_count"), F.lit(0)).cast("long").alias("flicker_count")))
+    """``device_id, flicker_count`` for every device with at least one reading, zero counts included.
+
+    Works from the per-cell summary alone: one shuffle of the readings, then only small tables."""
+    summary = _cell_summary(_inner_pass(cell_readings(signals, chunk_s), threshold_s), threshold_s)
+    per_cell = (F.col("inner_flickers") + F.col("_boundary_flicker").cast("long")
+                + F.col("_first_inner_flicker").cast("long"))
+    return summary.groupBy(F.col(f"{CELL}.device_id").alias("device_id")).agg(
+        F.sum(per_cell).cast("long").alias("flicker_count"))
 
 
 def maintenance_alerts(signals: DataFrame, threshold_s: int = 1, limit: int = 5,
                        chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """Devices whose flicker count reaches ``limit``."""
-    counts = flickers(signals, threshold_s, chunk_s).groupBy("device_id").agg(
-        F.count(F.lit(1)).alias("flicker_count"))
-    return counts.filter(F.col("flicker_count") >= F.lit(limit)).select(
-        "device_id", F.col("flicker_count").cast("long").alias("flicker_count"))
+    return flicker_counts(signals, threshold_s, chunk_s).where(F.col("flicker_count") >= F.lit(limit))
 
 
 def recent_flickers(signals: DataFrame, threshold_s: int = 1, lookback_s: int = 600,
@@ -89,19 +141,19 @@ def recent_flickers(signals: DataFrame, threshold_s: int = 1, lookback_s: int =
     period = F.floor(F.col("epoch") / F.lit(max(lookback_s, 1)))
     own = f.select("device_id", "signal_id", "epoch", period.alias("_period"), F.lit(True).alias("_own"))
     carried = f.select("device_id", "signal_id", "epoch", (period + 1).alias("_period"), F.lit(False).alias("_own"))
-    both = own.unionByName(carried)
     w = (Window.partitionBy("device_id", "_period").orderBy("epoch")
          .rangeBetween(-lookback_s, Window.currentRow))
-    counted = both.withColumn("recent_flickers", F.count(F.lit(1)).over(w))
-    return counted.filter("_own").select("device_id", "signal_id", "epoch",
-                                         F.col("recent_flickers").cast("long").alias("recent_flickers"))
+    counted = own.unionByName(carried).withColumn("recent_flickers", F.count(F.lit(1)).over(w))
+    return counted.where("_own").select("device_id", "signal_id", "epoch",
+                                        F.col("recent_flickers").cast("long").alias("recent_flickers"))
 
 
 def daily_uptime(signals: DataFrame) -> DataFrame:
-    """Per device and UTC day of ``epoch``: readings, readings with voltage 1, and their share."""
+    """Per device and UTC day of ``epoch``: readings, readings with voltage 1, and their share.
+
+    Both steps are aggregates with map-side combining, so a busy device costs no single hot task."""
     r = readings(signals)
-    day = F.date_from_unix_date(F.floor(F.col("epoch") / F.lit(86400)).cast("int"))
-    agg = (r.groupBy("device_id", day.alias("day"))
+    agg = (r.groupBy("device_id", epoch_date("epoch").alias("day"))
            .agg(F.count(F.lit(1)).alias("readings"),
                 F.count(F.when(F.col("voltage") == 1, True)).alias("readings_on")))
     return agg.select("device_id", "day", F.col("readings").cast("long"), F.col("readings_on").cast("long"),
@@ -111,9 +163,9 @@ def daily_uptime(signals: DataFrame) -> DataFrame:
 def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """Each reading beside its device's previous, second previous and next reading, and the gap since
     the previous one in seconds."""
-    r = readings(signals)
-    order = [F.col("epoch"), F.col("signal_id")]
-    n = neighbours(r, "device_id", order, _chunk(chunk_s), ["voltage", "epoch"], lags=2, leads=1)
+    cells = cell_readings(signals, chunk_s)
+    n = neighbours(cells, "device_id", [F.col("epoch"), F.col("signal_id")], None, ["voltage", "epoch"],
+                   lags=2, leads=1)
     return n.select(
         "signal_id", "device_id", "epoch", "voltage",
         F.col("lag1_voltage").alias("prev_voltage"),
