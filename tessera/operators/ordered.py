@@ -58,16 +58,17 @@ def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str], broadcas
 
 
 def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column | None,
-               values: Sequence[str], lags: int = 1, leads: int = 0, prefix: str = "") -> DataFrame:
+               values: Sequence[str], lags: int = 1, leads: int = 0, prefix: str = "",
+               keep_cell: bool = False) -> DataFrame:
     """Add the values of the rows up to ``lags`` places before and ``leads`` places after each row.
 
     New columns are ``{prefix}lag{i}_{value}`` for i in 1..lags and ``{prefix}lead{j}_{value}`` for
     j in 1..leads, null where no such row exists in the key. ``order`` must be a total order inside a key
     for the result to be repeatable. With ``chunk`` None the input must already carry ``_cell`` (see
-    :func:`with_cell`), for example because it was repartitioned by it.
+    :func:`with_cell`), for example because it was repartitioned by it; ``keep_cell`` keeps that column.
     """
     keys = _names(keys)
-    out_cols = [c for c in df.columns if c != CELL]
+    out_cols = [c for c in df.columns if c != CELL or keep_cell]
     d = df if chunk is None else with_cell(df, keys, chunk)
     local = Window.partitionBy(CELL).orderBy(*order)
     row = F.struct(*[F.col(v) for v in values])

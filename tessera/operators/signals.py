@@ -42,11 +42,17 @@ def readings(signals: DataFrame) -> DataFrame:
 
 
 def cell_readings(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
-    """Readings with their ``_cell`` (device, epoch // chunk_s), shuffled once by cell and deduplicated
-    inside it (the copies of a reading share device and epoch, hence the cell)."""
+    """Readings as ``_cell`` (device, epoch // chunk_s), ``signal_id, epoch, voltage``, shuffled once by
+    cell and deduplicated inside it (the copies of a reading share device and epoch, hence the cell).
+
+    Every consumer reads the same four columns, so plans that use the readings twice share one shuffle."""
     r = (signals.select("device_id", "signal_id", "epoch", "voltage").where(F.col("voltage").isNotNull()))
     r = with_cell(r, "device_id", F.floor(F.col("epoch") / F.lit(chunk_s)))
-    return r.repartition(CELL).dropDuplicates([CELL, "signal_id", "epoch", "voltage"])
+    return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL).distinct()
+
+
+def _device():
+    return F.col(f"{CELL}.device_id").alias("device_id")
 
 
 def _inner_pass(cells: DataFrame, threshold_s: int) -> DataFrame:
@@ -92,7 +98,7 @@ def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFram
     """``device_id, signal_id, epoch, direction`` for every step change of every device."""
     inner = _inner_pass(cell_readings(signals, chunk_s), 1)
     inside = inner.where(F.col("_dir").isNotNull()).select(
-        "device_id", "signal_id", "epoch", F.col("_dir").alias("direction"))
+        _device(), "signal_id", "epoch", F.col("_dir").alias("direction"))
     borders = _cell_summary(inner, 1).where(F.col("_boundary_dir").isNotNull()).select(
         F.col(f"{CELL}.device_id").alias("device_id"), F.col("first.signal_id").alias("signal_id"),
         F.col("first.epoch").alias("epoch"), F.col("_boundary_dir").alias("direction"))
@@ -102,9 +108,9 @@ def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFram
 def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """``device_id, signal_id, epoch`` of every flicker."""
     inner = _inner_pass(cell_readings(signals, chunk_s), threshold_s)
-    inside = inner.where(F.col("_flicker")).select("device_id", "signal_id", "epoch")
+    inside = inner.where(F.col("_flicker")).select(_device(), "signal_id", "epoch")
     summary = _cell_summary(inner, threshold_s)
-    device = F.col(f"{CELL}.device_id").alias("device_id")
+    device = _device()
     at_border = summary.where("_boundary_flicker").select(
         device, F.col("first.signal_id").alias("signal_id"), F.col("first.epoch").alias("epoch"))
     first_inner = summary.where("_first_inner_flicker").select(
@@ -165,9 +171,9 @@ def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     the previous one in seconds."""
     cells = cell_readings(signals, chunk_s)
     n = neighbours(cells, "device_id", [F.col("epoch"), F.col("signal_id")], None, ["voltage", "epoch"],
-                   lags=2, leads=1)
+                   lags=2, leads=1, keep_cell=True)
     return n.select(
-        "signal_id", "device_id", "epoch", "voltage",
+        "signal_id", _device(), "epoch", "voltage",
         F.col("lag1_voltage").alias("prev_voltage"),
         F.col("lag2_voltage").alias("prev2_voltage"),
         F.col("lead1_voltage").alias("next_voltage"),
