@@ -20,6 +20,12 @@ def file_inventory(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
             .select("file_path", F.col("file_size").cast("long"), F.col("rows").cast("long")))
 
 
+def partition_profile(df: DataFrame) -> DataFrame:
+    """Rows per partition of ``df`` as it is currently partitioned (``partition``, ``rows``), to see how
+    evenly a layout or a shuffle spreads the data."""
+    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def count_files(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     """Number of data files with rows under ``path``."""
     return file_inventory(spark, path, fmt).count()
