@@ -19,6 +19,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Write a derived table (a per-group summary) once to the checkpoint folder and report whether it is
+    small enough to broadcast. The join then reads the written copy, so the summary is not computed a
+    second time, and its lineage is cut."""
+    from tessera.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    written = df.checkpoint(eager=True)
+    return written, fits_broadcast(written, max_rows)
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a fact table to a lookup table, broadcasting the lookup when its size is proven small."""

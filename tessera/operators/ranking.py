@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import fits_broadcast
+from tessera.operators.joins import materialized_small
 from tessera.operators.ordered import join_back, row_numbers
 
 
@@ -38,7 +38,7 @@ def rank_desc_within(df: DataFrame, keys: Sequence[str], value: str, tiebreak: S
         F.row_number().over(w).alias("_dense"),
         F.sum("_cnt").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    small = fits_broadcast(values, max_broadcast_rows)
+    values, small = materialized_small(values, max_broadcast_rows)
     tied = row_numbers(df, [*keys, value], tiebreak, tie_chunk, name="_tie_pos")
     out = join_back(tied, values, [*keys, value], broadcast=small)
     row_num = F.col("_before") + F.col("_tie_pos")
@@ -61,4 +61,5 @@ def group_stats_beside_rows(df: DataFrame, keys: Sequence[str], value: str, pref
     stats = df.groupBy(*keys).agg(
         F.sum(value).alias(f"{prefix}_sum"), F.avg(value).alias(f"{prefix}_mean"),
         F.min(value).alias(f"{prefix}_min"), F.max(value).alias(f"{prefix}_max"))
-    return join_back(df, stats, keys, broadcast=fits_broadcast(stats, max_broadcast_rows))
+    stats, small = materialized_small(stats, max_broadcast_rows)
+    return join_back(df, stats, keys, broadcast=small)

@@ -38,8 +38,8 @@ def emissions_with_continent(spark: SparkSession, data_dir: str, out_path: str |
     """Reports with their continent, written as Parquet with one folder per continent and read back."""
     enriched = enrich_with_continent(read_table(spark, data_dir, "emissions"), read_table(spark, data_dir, "countries"))
     path = out_path or scratch_path(spark, "emissions-by-continent")
-    (enriched.repartition("continent_name").write.mode("errorifexists")
-     .partitionBy("continent_name").parquet(path))
+    # Each task writes its rows into the continent folders it touches, so no continent becomes one task.
+    enriched.write.mode("errorifexists").partitionBy("continent_name").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*EMISSION_COLUMNS, "continent_name", "continent_code")
 

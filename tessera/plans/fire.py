@@ -20,6 +20,8 @@ from tessera.session import scratch_path
 from tessera.tables import column_names, read_table
 
 CALL_COLUMNS = ["call_number", "unit_id", "incident_number", "call_type", "orig_priority"]
+_CALL_TYPES = [("call_number", "bigint"), ("unit_id", "string"), ("incident_number", "bigint"),
+               ("call_type", "string"), ("orig_priority", "string")]
 COMPLETENESS_COLUMNS = ["arrival_dttm", "close_dttm", "station_area", "suppression_units", "estimated_property_loss"]
 DROP_NULL_COLUMNS = ["arrival_dttm", "close_dttm", "station_area", "suppression_units", "narrative"]
 
@@ -107,8 +109,10 @@ def durations(incidents: DataFrame) -> DataFrame:
                     .groupBy("incident_number").agg(F.min("arrival").alias("arrival"), F.max("close").alias("close")))
     timed = per_incident.withColumn("minutes", seconds_between("arrival", "close") / F.lit(60.0))
     order = [F.col("minutes").desc_nulls_last(), F.col("incident_number")]
+    # Exact minutes take few distinct values (whole seconds over a bounded range); only incidents without
+    # minutes, ordered by number, are split further into blocks of numbers.
     chunk = F.struct(F.col("minutes").isNull(), -F.col("minutes"),
-                     F.floor(F.col("incident_number") / F.lit(1 << 16)))
+                     F.when(F.col("minutes").isNull(), F.floor(F.col("incident_number") / F.lit(1 << 16))))
     numbered = row_numbers(timed, [], order, chunk, name="position")
     return numbered.select("incident_number", "arrival", "close", "minutes", F.col("position").cast("long"))
 
@@ -186,21 +190,39 @@ def calls_incidents_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls_incidents_right(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every incident situation with the calls that point at it, incidents without calls included."""
+    """Every incident situation with the calls that point at it, incidents without calls included.
+
+    Built as the inner matches plus the incidents no call names, so a heavily called incident is handled
+    by an inner join, where a large side can be broadcast or a skewed key split."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
-    return calls.join(_situations(spark, data_dir), on="incident_number", how="right").select(
-        *CALL_COLUMNS, "primary_situation")
+    situations = _situations(spark, data_dir)
+    matched = lookup_join(calls, situations, on="incident_number", how="inner")
+    lonely = anti_join(situations, calls, "incident_number")
+    return matched.select(*CALL_COLUMNS, "primary_situation").unionByName(
+        lonely.select(*[F.lit(None).cast(t).alias(c) if c != "incident_number" else F.col(c)
+                        for c, t in _CALL_TYPES], "primary_situation"))
 
 
 def calls_incidents_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls and all incident situations, matched where the incident numbers agree.
 
-    ``call_incident_number`` is the call's own number and ``incident_number`` the incident's."""
-    calls = _calls(spark, data_dir).select(*CALL_COLUMNS).withColumnRenamed("incident_number", "call_incident_number")
-    incidents = _situations(spark, data_dir)
-    joined = calls.join(incidents, on=calls["call_incident_number"] == incidents["incident_number"], how="full")
-    return joined.select("call_number", "unit_id", "call_incident_number", "incident_number", "call_type",
-                         "orig_priority", "primary_situation")
+    ``call_incident_number`` is the call's own number and ``incident_number`` the incident's. Built as
+    the inner matches, the calls that match no incident, and the incidents no call names."""
+    calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
+    situations = _situations(spark, data_dir)
+    matched = lookup_join(calls, situations, on="incident_number", how="inner").select(
+        "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"), "incident_number",
+        "call_type", "orig_priority", "primary_situation")
+    calls_only = anti_join(calls, situations, "incident_number").select(
+        "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"),
+        F.lit(None).cast("bigint").alias("incident_number"), "call_type", "orig_priority",
+        F.lit(None).cast("string").alias("primary_situation"))
+    incidents_only = anti_join(situations, calls, "incident_number").select(
+        F.lit(None).cast("bigint").alias("call_number"), F.lit(None).cast("string").alias("unit_id"),
+        F.lit(None).cast("bigint").alias("call_incident_number"), "incident_number",
+        F.lit(None).cast("string").alias("call_type"), F.lit(None).cast("string").alias("orig_priority"),
+        "primary_situation")
+    return matched.unionByName(calls_only).unionByName(incidents_only)
 
 
 def calls_with_incident(spark: SparkSession, data_dir: str) -> DataFrame:
