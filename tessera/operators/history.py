@@ -125,6 +125,18 @@ def restore(history: ChangeHistory, to_version: int, at: dt.datetime) -> DataFra
     return _diff_rows(signed, history.payload, latest + 1, at, "RESTORE")
 
 
+def changes_between(history: ChangeHistory, old_version: int, new_version: int) -> DataFrame:
+    """Rows added (``_sign`` +1) and removed (-1) going from ``old_version`` to ``new_version``, as
+    multisets; only the versions in between are read."""
+    if old_version > new_version:
+        raise ValueError("the old version must not be newer than the new one")
+    between = history.rows.where((F.col("_version") > F.lit(old_version)) & (F.col("_version") <= F.lit(new_version)))
+    net = signed_counts(between, history.payload).where(F.col("_count") != 0)
+    rows = net.select(*history.payload, F.signum("_count").cast("int").alias("_sign"),
+                      F.explode(F.sequence(F.lit(1), F.abs("_count").cast("int"))).alias("_n"))
+    return rows.select(*history.payload, "_sign")
+
+
 def prune(history: ChangeHistory, horizon: int) -> ChangeHistory:
     """Fold every version up to ``horizon`` into one baseline version ``horizon``; later versions stay."""
     made = history.log.where(F.col("_version") == F.lit(horizon)).first()

@@ -182,6 +182,24 @@ def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     )
 
 
+def cell_profile(signals: DataFrame, cell_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """Readings per device and period of ``cell_s`` seconds (``cell_start`` as a UTC instant), with each
+    period's share of the device's readings and its rank among the device's periods (busiest first).
+
+    The counts are aggregates combined map-side; the share and rank are windows over the per-period
+    counts of one device, which hold one row per period, not one per reading."""
+    r = readings(signals)
+    cells = r.groupBy("device_id", F.floor(F.col("epoch") / F.lit(cell_s)).alias("_cell_no")).agg(
+        F.count(F.lit(1)).alias("readings"))
+    per_device = Window.partitionBy("device_id")
+    busiest = Window.partitionBy("device_id").orderBy(F.col("readings").desc(), F.col("_cell_no"))
+    return cells.select(
+        "device_id", F.timestamp_seconds(F.col("_cell_no") * F.lit(cell_s)).alias("cell_start"),
+        F.col("readings").cast("long"),
+        (F.col("readings") / F.sum("readings").over(per_device)).cast("double").alias("share_of_device"),
+        F.row_number().over(busiest).cast("int").alias("busiest_rank"))
+
+
 def device_counts(signals: DataFrame) -> DataFrame:
     """Exact counts: rows, distinct devices, distinct readings and rows with a voltage."""
     return signals.agg(

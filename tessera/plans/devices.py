@@ -40,6 +40,12 @@ def lag_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.lag_lead(read_table(spark, data_dir, "signals"))
 
 
+def cell_profile(spark: SparkSession, data_dir: str, cell_s: int = 3600) -> DataFrame:
+    """Readings per device and hour, the hour's share of the device and its rank: shows which devices
+    and hours are busy, to size the chunks that split busy devices."""
+    return sig.cell_profile(read_table(spark, data_dir, "signals"), cell_s)
+
+
 def device_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of devices, checked against the exact number."""
     return sig.device_count_estimate(read_table(spark, data_dir, "signals"))
@@ -98,6 +104,15 @@ SELECT signal_id, device_id, epoch, voltage,
 FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY epoch, signal_id)
 """
 
+CELL_PROFILE_SQL = """
+WITH readings AS (SELECT DISTINCT device_id, signal_id, epoch, voltage FROM signals WHERE voltage IS NOT NULL),
+cells AS (SELECT device_id, floor(epoch / 3600) AS cell_no, count(*) AS readings FROM readings GROUP BY 1, 2)
+SELECT device_id, to_timestamp(cell_no * 3600) AS cell_start, CAST(readings AS BIGINT) AS readings,
+       readings / sum(readings) OVER (PARTITION BY device_id) AS share_of_device,
+       CAST(row_number() OVER (PARTITION BY device_id ORDER BY readings DESC, cell_no) AS INTEGER) AS busiest_rank
+FROM cells
+"""
+
 DEVICE_COUNTS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT device_id) AS BIGINT) AS devices,
        CAST(count(DISTINCT signal_id) AS BIGINT) AS readings, CAST(count(voltage) AS BIGINT) AS voltage_values

@@ -154,6 +154,11 @@ def loan_history_prune(spark: SparkSession, data_dir: str, horizon: int = 10, ro
     return saved.rows
 
 
+def loan_version_diff(spark: SparkSession, data_dir: str, old_version: int = 5, new_version: int = 10) -> DataFrame:
+    """The loan rows added and removed between two versions of the loan table (``_sign`` +1 or -1)."""
+    return hist.changes_between(loan_history(spark, data_dir), old_version, new_version)
+
+
 def merge_source(changes: DataFrame, batch_no: int) -> DataFrame:
     """Batch ``batch_no``'s updates and inserts as loan rows, latest change per loan."""
     staged = changes.where((F.col("batch_no") == batch_no) & F.col("op").isin("update", "insert"))
@@ -220,6 +225,14 @@ LOAN_SNAPSHOT_AS_OF_VERSION_SQL = _as_of_sql("_version <= 10")
 LOAN_SNAPSHOT_AS_OF_TIME_SQL = _as_of_sql(
     "_version <= (SELECT max(_version) FROM log WHERE _changed_at <= TIMESTAMPTZ '2024-07-10 12:00:00+00')")
 
+LOAN_VERSION_DIFF_SQL = "WITH " + _EFFECTIVE + """,
+between_versions AS (
+  SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, sum(_sign) AS n
+  FROM h WHERE _version > 5 AND _version <= 10 GROUP BY ALL HAVING sum(_sign) <> 0)
+SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, CAST(sign(n) AS INTEGER) AS _sign
+FROM between_versions, range(CAST(abs(n) AS BIGINT))
+"""
+
 LOAN_HISTORY_PRUNE_SQL = "WITH " + _EFFECTIVE + """,
 base AS (SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, sum(_sign) AS n
          FROM h WHERE _version <= 10 GROUP BY ALL HAVING sum(_sign) > 0)
