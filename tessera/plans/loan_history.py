@@ -26,6 +26,7 @@ LOAN_COLUMNS = column_names("loans")
 DEFAULT_LOAD_TIME = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_AS_OF_TIME = dt.datetime(2024, 7, 10, 12, tzinfo=dt.timezone.utc)
 DEFAULT_RESTORED_AT = dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc)
+KEY = "loan_id"
 _ROW = ["funded_amnt", "paid_amnt", "addr_state", "workload_source", "timestamp"]
 
 
@@ -93,7 +94,7 @@ def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetim
     history read back."""
     base = root or scratch_path(spark, "loan-history")
     saved = saved_history(spark, loan_history(spark, data_dir, load_time), base)
-    hist.as_of(saved, hist.latest_version(saved)).write.mode("errorifexists").parquet(f"{base}/current")
+    hist.as_of(saved, hist.latest_version(saved), KEY).write.mode("errorifexists").parquet(f"{base}/current")
     return saved.rows
 
 
@@ -104,13 +105,13 @@ def loan_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_snapshot_as_of_version(spark: SparkSession, data_dir: str, version: int = 10) -> DataFrame:
     """The loan table as it was at ``version``."""
-    return hist.as_of(loan_history(spark, data_dir), version).select(*LOAN_COLUMNS)
+    return hist.as_of(loan_history(spark, data_dir), version, KEY).select(*LOAN_COLUMNS)
 
 
 def loan_snapshot_as_of_time(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AS_OF_TIME) -> DataFrame:
     """The loan table as it was at instant ``at`` (the newest version made at or before it)."""
     h = loan_history(spark, data_dir)
-    return hist.as_of(h, hist.version_at(h, at)).select(*LOAN_COLUMNS)
+    return hist.as_of(h, hist.version_at(h, at), KEY).select(*LOAN_COLUMNS)
 
 
 def loan_restore_version(spark: SparkSession, data_dir: str, to_version: int = 0,
@@ -137,19 +138,19 @@ def loan_reinsert_from_version(spark: SparkSession, data_dir: str, version: int
     base = root or scratch_path(spark, "loan-history-reinsert")
     saved = saved_history(spark, loan_history(spark, data_dir), base)
     latest = hist.latest_version(saved)
-    old = hist.as_of(saved, version)
+    old = hist.as_of(saved, version, KEY)
     ids = deleted_loan_ids(read_table(spark, data_dir, "loan_changes"))
     chosen = old.join(F.broadcast(ids) if fits_broadcast(ids) else ids, on="loan_id", how="left_semi")
     chosen.select(*LOAN_COLUMNS).transform(lambda d: hist.start_history(d, at, "INSERT")) \
         .withColumn("_version", F.lit(latest + 1).cast("long")) \
         .write.mode("append").partitionBy("_version").parquet(f"{base}/rows")
-    return hist.as_of(saved, latest).select(*LOAN_COLUMNS).unionByName(chosen.select(*LOAN_COLUMNS))
+    return hist.as_of(saved, latest, KEY).select(*LOAN_COLUMNS).unionByName(chosen.select(*LOAN_COLUMNS))
 
 
 def loan_history_prune(spark: SparkSession, data_dir: str, horizon: int = 10, root: str | None = None) -> DataFrame:
     """The history with all versions up to ``horizon`` folded into one baseline, written to a new place."""
     base = root or scratch_path(spark, "loan-history-pruned")
-    pruned = hist.prune(loan_history(spark, data_dir), horizon)
+    pruned = hist.prune(loan_history(spark, data_dir), horizon, KEY)
     saved = saved_history(spark, pruned, base)
     return saved.rows
 

@@ -72,6 +72,7 @@ def test_history_round_trips_every_state(spark, loans):
     h = hist.ChangeHistory(rows, log)
     for v, state in enumerate(states):
         assert same_multiset(hist.as_of(h, v), state)
+        assert same_multiset(hist.as_of(h, v, key="loan_id"), state)
     assert hist.version_at(h, T + dt.timedelta(days=1, hours=5)) == 1
     with pytest.raises(ValueError):
         hist.version_at(h, T - dt.timedelta(days=1))
@@ -97,6 +98,7 @@ def test_loan_history_equals_replaying_batches(spark, small_dir):
     state = loans_df.select(*loan_history.LOAN_COLUMNS)
     batches = sorted(r.batch_no for r in changes.select("batch_no").distinct().collect())
     for b in batches[:6]:
+        assert same_multiset(hist.as_of(h, b - 1, key="loan_id"), state), f"version {b - 1} by key"
         eff = chg.latest_per_key(changes.where(F.col("batch_no") == b), "loan_id", ["changed_at", "change_id"])
         source = eff.where("op != 'delete'").select(
             "loan_id", "funded_amnt", "paid_amnt", "addr_state", "workload_source", F.col("changed_at").alias("timestamp"))
