@@ -1,6 +1,6 @@
 """CO2 emissions jobs: clean the country lookup, attach continents to reports, and summarise.
 
-The country lookup is a small, fixed reference table; it is broadcast behind a row-count check.
+The country lookup is a small, fixed lookup table; it is broadcast behind a row-count check.
 """
 
 from __future__ import annotations
