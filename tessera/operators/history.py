@@ -29,6 +29,7 @@ META = ["_version", "_changed_at", "_operation", "_sign"]
 class ChangeHistory:
     rows: DataFrame
     log: DataFrame
+    baseline: int | None = None  # the first version, when known (0 for a new history)
 
     @property
     def payload(self) -> list[str]:
@@ -61,25 +62,32 @@ def signed_counts(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
     return rows.groupBy(*payload).agg(F.sum("_sign").alias("_count"))
 
 
-def as_of(history: ChangeHistory, version: int, key: str | None = None) -> DataFrame:
+def as_of(history: ChangeHistory, version: int, key: str | None = None,
+          touched: DataFrame | None = None) -> DataFrame:
     """The table at ``version`` (versions above the latest give the current table).
 
     Without ``key`` every payload row's signed count is aggregated, a shuffle of the whole table. With a
     ``key`` column, rows of the baseline version whose key no later version (up to ``version``) touches
     pass straight through; only the touched keys' rows are aggregated. When few keys change, the table is
-    then scanned, not shuffled (the touched keys are broadcast when their count allows)."""
+    then scanned, not shuffled (the touched keys are broadcast when their count allows). ``touched`` may
+    give the keys changed up to ``version`` (any superset will do) when they are cheaper to find than
+    from the history itself."""
     if version < 0:
         raise ValueError("a version is never negative")
     upto = history.rows.where(F.col("_version") <= F.lit(version))
     if key is None:
         return repeat_rows(signed_counts(upto, history.payload), "_count")
-    from tessera.operators.joins import materialized_small
+    from tessera.operators.joins import fits_broadcast
 
-    baseline = history.log.agg(F.min("_version")).first()[0]
+    baseline = history.baseline
+    if baseline is None:
+        baseline = history.log.agg(F.min("_version")).first()[0]
     base = upto.where(F.col("_version") == F.lit(baseline))
     later = upto.where(F.col("_version") > F.lit(baseline))
-    touched, small = materialized_small(later.select(key).where(F.col(key).isNotNull()).distinct())
-    touched = F.broadcast(touched) if small else touched
+    if touched is None:
+        touched = later.select(key)
+    touched = touched.select(key).where(F.col(key).isNotNull()).distinct()
+    touched = F.broadcast(touched) if fits_broadcast(touched) else touched
     untouched = base.where(F.col(key).isNotNull()).join(touched, on=key, how="left_anti")
     involved = (base.where(F.col(key).isNull())
                 .unionByName(base.join(touched, on=key, how="left_semi"))
@@ -156,12 +164,13 @@ def changes_between(history: ChangeHistory, old_version: int, new_version: int)
     return rows.select(*history.payload, "_sign")
 
 
-def prune(history: ChangeHistory, horizon: int, key: str | None = None) -> ChangeHistory:
+def prune(history: ChangeHistory, horizon: int, key: str | None = None,
+          touched: DataFrame | None = None) -> ChangeHistory:
     """Fold every version up to ``horizon`` into one baseline version ``horizon``; later versions stay."""
     made = history.log.where(F.col("_version") == F.lit(horizon)).first()
     if made is None:
         raise ValueError(f"version {horizon} does not exist")
-    base = stamp(as_of(history, horizon, key), horizon, made["_changed_at"], made["_operation"], 1)
+    base = stamp(as_of(history, horizon, key, touched), horizon, made["_changed_at"], made["_operation"], 1)
     rows = base.unionByName(history.rows.where(F.col("_version") > F.lit(horizon)))
     log = history.log.where(F.col("_version") >= F.lit(horizon))
-    return ChangeHistory(rows, log)
+    return ChangeHistory(rows, log, horizon)

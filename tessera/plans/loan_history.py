@@ -70,7 +70,14 @@ def build_history(loans: DataFrame, changes: DataFrame, load_time: dt.datetime =
     stamped = batch_rows.join(F.broadcast(log.select("_version", "_changed_at", "_operation")), on="_version")
     rows = hist.start_history(loans, load_time).unionByName(
         stamped.select(*LOAN_COLUMNS, *hist.META))
-    return ChangeHistory(rows, log)
+    return ChangeHistory(rows, log, 0)
+
+
+def touched_loans(spark: SparkSession, data_dir: str, version: int) -> DataFrame:
+    """Loan ids named by the change batches up to ``version``: every loan whose rows those versions may
+    have changed."""
+    changes = read_table(spark, data_dir, "loan_changes")
+    return changes.where(F.col("batch_no") <= F.lit(version)).select(KEY)
 
 
 def loan_history(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> ChangeHistory:
@@ -83,7 +90,7 @@ def saved_history(spark: SparkSession, history: ChangeHistory, root: str) -> Cha
     history.log.write.mode("errorifexists").parquet(f"{root}/log")
     rows = spark.read.parquet(f"{root}/rows")
     rows = rows.withColumn("_version", F.col("_version").cast("long"))
-    return ChangeHistory(rows.select(*LOAN_COLUMNS, *hist.META), spark.read.parquet(f"{root}/log"))
+    return ChangeHistory(rows.select(*LOAN_COLUMNS, *hist.META), spark.read.parquet(f"{root}/log"), history.baseline)
 
 
 def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
@@ -94,7 +101,7 @@ def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetim
     history read back."""
     base = root or scratch_path(spark, "loan-history")
     saved = saved_history(spark, loan_history(spark, data_dir, load_time), base)
-    hist.as_of(saved, hist.latest_version(saved), KEY).write.mode("errorifexists").parquet(f"{base}/current")
+    hist.as_of(saved, hist.latest_version(saved), KEY, touched_loans(spark, data_dir, hist.latest_version(saved))).write.mode("errorifexists").parquet(f"{base}/current")
     return saved.rows
 
 
@@ -105,13 +112,15 @@ def loan_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_snapshot_as_of_version(spark: SparkSession, data_dir: str, version: int = 10) -> DataFrame:
     """The loan table as it was at ``version``."""
-    return hist.as_of(loan_history(spark, data_dir), version, KEY).select(*LOAN_COLUMNS)
+    return hist.as_of(loan_history(spark, data_dir), version, KEY,
+                      touched_loans(spark, data_dir, version)).select(*LOAN_COLUMNS)
 
 
 def loan_snapshot_as_of_time(spark: SparkSession, data_dir: str, at: dt.datetime = DEFAULT_AS_OF_TIME) -> DataFrame:
     """The loan table as it was at instant ``at`` (the newest version made at or before it)."""
     h = loan_history(spark, data_dir)
-    return hist.as_of(h, hist.version_at(h, at), KEY).select(*LOAN_COLUMNS)
+    version = hist.version_at(h, at)
+    return hist.as_of(h, version, KEY, touched_loans(spark, data_dir, version)).select(*LOAN_COLUMNS)
 
 
 def loan_restore_version(spark: SparkSession, data_dir: str, to_version: int = 0,
@@ -138,19 +147,20 @@ def loan_reinsert_from_version(spark: SparkSession, data_dir: str, version: int
     base = root or scratch_path(spark, "loan-history-reinsert")
     saved = saved_history(spark, loan_history(spark, data_dir), base)
     latest = hist.latest_version(saved)
-    old = hist.as_of(saved, version, KEY)
+    old = hist.as_of(saved, version, KEY, touched_loans(spark, data_dir, version))
     ids = deleted_loan_ids(read_table(spark, data_dir, "loan_changes"))
     chosen = old.join(F.broadcast(ids) if fits_broadcast(ids) else ids, on="loan_id", how="left_semi")
     chosen.select(*LOAN_COLUMNS).transform(lambda d: hist.start_history(d, at, "INSERT")) \
         .withColumn("_version", F.lit(latest + 1).cast("long")) \
         .write.mode("append").partitionBy("_version").parquet(f"{base}/rows")
-    return hist.as_of(saved, latest, KEY).select(*LOAN_COLUMNS).unionByName(chosen.select(*LOAN_COLUMNS))
+    current = hist.as_of(saved, latest, KEY, touched_loans(spark, data_dir, latest))
+    return current.select(*LOAN_COLUMNS).unionByName(chosen.select(*LOAN_COLUMNS))
 
 
 def loan_history_prune(spark: SparkSession, data_dir: str, horizon: int = 10, root: str | None = None) -> DataFrame:
     """The history with all versions up to ``horizon`` folded into one baseline, written to a new place."""
     base = root or scratch_path(spark, "loan-history-pruned")
-    pruned = hist.prune(loan_history(spark, data_dir), horizon, KEY)
+    pruned = hist.prune(loan_history(spark, data_dir), horizon, KEY, touched_loans(spark, data_dir, horizon))
     saved = saved_history(spark, pruned, base)
     return saved.rows
 
