@@ -166,8 +166,14 @@ def false_alarm_priority_split(spark: SparkSession, data_dir: str, priority: str
 
 
 def incidents_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per non-null incident number (which of its rows is kept is left open)."""
-    return _incidents(spark, data_dir).where(F.col("incident_number").isNotNull()).dropDuplicates(["incident_number"])
+    """One row per non-null incident number, all columns from one of its rows.
+
+    The smallest row (comparing all columns in order) is kept, so reruns and task retries keep the same
+    row whatever order the rows arrive in; the aggregate combines rows map-side."""
+    incidents = _incidents(spark, data_dir)
+    cols = incidents.columns
+    return (incidents.where(F.col("incident_number").isNotNull()).groupBy("incident_number")
+            .agg(F.min(F.struct(*cols)).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
 
 
 def _situations(spark, data_dir) -> DataFrame:
