@@ -83,3 +83,15 @@ def test_category_labels_are_repeatable_and_even(spark, seed):
     assert all(abs(n - 250_000) <= 0.05 * 250_000 for n in shares.values())
     again = ids.select("loan_id", loans.assign_category("loan_id", seed=seed).alias("c"))
     assert labelled.exceptAll(again).isEmpty()
+
+
+def test_incident_dedupe_keeps_one_whole_input_row_per_number(spark, data_root):
+    from tessera.plans import fire
+    for folder in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        out = fire.incidents_dedupe(spark, data_dir)
+        incidents = spark.read.parquet(f"{data_dir}/incidents.parquet")
+        numbers = incidents.where("incident_number is not null").select("incident_number").distinct().count()
+        assert out.count() == numbers == out.select("incident_number").distinct().count()
+        assert out.exceptAll(incidents).isEmpty()
+        assert sorted(out.collect()) == sorted(fire.incidents_dedupe(spark, data_dir).collect())
