@@ -120,7 +120,8 @@ def flicker_reports(signals: DataFrame, threshold_s: int = 1, idle_timeout: str
 
     Without ``idle_timeout`` there is no timeout and a report is emitted for each device in each batch
     where it has readings. With it (for example ``"10 minutes"``) idle devices are re-reported once the
-    event-time watermark passes their last reading plus the timeout."""
+    event-time watermark passes their last reading plus the timeout; the watermark then also makes Spark
+    drop readings that arrive more than ``watermark`` behind the newest reading, before they are counted."""
     readings = signals.where(F.col("voltage").isNotNull()).select(
         "device_id", "signal_id", "epoch", "voltage", "received_at")
     timeout_ms = None
