@@ -212,16 +212,18 @@ def calls_incidents_right(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_incidents_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """All calls and all incident situations, matched where the incident numbers agree.
 
-    ``call_incident_number`` is the call's own number and ``incident_number`` the incident's. Built as
-    the inner matches, the calls that match no incident, and the incidents no call names."""
+    ``incident_number`` is the join key: the call's number on rows from calls, the incident's on rows
+    that only an incident gives; ``call_incident_number`` is the call's own number (null on
+    incident-only rows). Built as the inner matches, the calls that match no incident, and the incidents
+    no call names."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
     situations = _situations(spark, data_dir)
     matched = lookup_join(calls, situations, on="incident_number", how="inner").select(
         "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"), "incident_number",
         "call_type", "orig_priority", "primary_situation")
     calls_only = anti_join(calls, situations, "incident_number").select(
-        "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"),
-        F.lit(None).cast("bigint").alias("incident_number"), "call_type", "orig_priority",
+        "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"), "incident_number",
+        "call_type", "orig_priority",
         F.lit(None).cast("string").alias("primary_situation"))
     incidents_only = anti_join(situations, calls, "incident_number").select(
         F.lit(None).cast("bigint").alias("call_number"), F.lit(None).cast("string").alias("unit_id"),
@@ -367,8 +369,9 @@ FROM fire_calls c RIGHT JOIN s ON c.incident_number = s.incident_number
 """
 
 CALLS_INCIDENTS_FULL_OUTER_SQL = "WITH " + _SITUATIONS + """
-SELECT c.call_number, c.unit_id, c.incident_number AS call_incident_number, s.incident_number, c.call_type,
-       c.orig_priority, s.primary_situation
+SELECT c.call_number, c.unit_id, c.incident_number AS call_incident_number,
+       coalesce(s.incident_number, c.incident_number) AS incident_number, c.call_type, c.orig_priority,
+       s.primary_situation
 FROM fire_calls c FULL JOIN s ON c.incident_number = s.incident_number
 """
 
