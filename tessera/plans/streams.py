@@ -5,7 +5,6 @@ and returns the sink's contents read back as a batch table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 from tessera.streaming import jobs
