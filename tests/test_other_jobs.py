@@ -59,3 +59,12 @@ def test_idle_devices_are_reported_again_and_evicted(spark, scratch):
     assert [r.device_id for r in idle] == ["quiet"] and idle[0].flicker_count == 1
     last = {r.device_id: r.flicker_count for r in last_reports(reports.where(~F.col("idle"))).collect()}
     assert last["quiet"] == 1
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch):
+    from tessera.__main__ import main
+
+    main(["devices.flicker_counts", small_dir, f"{scratch}/out", "--param", "threshold_s=3600"])
+    written = spark.read.parquet(f"{scratch}/out")
+    from tessera.plans import devices
+    assert sorted(written.collect()) == sorted(devices.flicker_counts(spark, small_dir, threshold_s=3600).collect())
