@@ -92,3 +92,18 @@ def test_codecs_round_trip(spark, small_dir, scratch):
     assert len(report) == 9 and all(r.matches for r in report)
     names = os.listdir(f"{scratch}/csv-bzip2") + os.listdir(f"{scratch}/parquet-zstd")
     assert any(n.endswith(".csv.bz2") for n in names) and any(".zstd." in n for n in names)
+
+
+def _files_touched(spark, path, column, values):
+    ranges = (spark.read.parquet(path).groupBy(F.col("_metadata.file_path"))
+              .agg(F.min(column).alias("lo"), F.max(column).alias("hi")).collect())
+    return sum(sum(1 for r in ranges if r.lo is not None and r.lo <= v <= r.hi) for v in values) / len(values)
+
+
+def test_zorder_narrows_files_for_every_column(spark, small_dir, scratch):
+    loans = spark.read.parquet(f"{small_dir}/loans.parquet").where("addr_state is not null")
+    layout.cluster(loans, f"{scratch}/range", ["addr_state", "loan_id"], 8, method="range")
+    layout.cluster(loans, f"{scratch}/z", ["addr_state", "loan_id"], 8, method="zorder")
+    assert writers.same_multiset(spark.read.parquet(f"{scratch}/z"), loans)
+    ids = [r.loan_id for r in loans.select("loan_id").distinct().orderBy("loan_id").collect()][::97]
+    assert _files_touched(spark, f"{scratch}/z", "loan_id", ids) < _files_touched(spark, f"{scratch}/range", "loan_id", ids)
