@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             found = None
     if found:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(found)
         return found.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")

@@ -95,3 +95,14 @@ def test_incident_dedupe_keeps_one_whole_input_row_per_number(spark, data_root):
         assert out.count() == numbers == out.select("incident_number").distinct().count()
         assert out.exceptAll(incidents).isEmpty()
         assert sorted(out.collect()) == sorted(fire.incidents_dedupe(spark, data_dir).collect())
+
+
+def test_delay_bucket_twins_agree_on_random_text(spark):
+    import random
+    rnd = random.Random(11)
+    alphabet = "0123456789+- .NAx\t"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 6))) for _ in range(3000)]
+    texts += [str(rnd.randrange(-100, 100)) for _ in range(500)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    mismatched = df.where(~udfs.delay_bucket("d").eqNullSafe(udfs.delay_bucket_udf("d")))
+    assert mismatched.count() == 0
