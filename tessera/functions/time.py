@@ -22,6 +22,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))
 
 
+def utc_month(ts: str | Column) -> Column:
+    """'yyyy-MM' of an instant in UTC."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
+
+
 def epoch_date(epoch_s: str | Column) -> Column:
     """Calendar date in UTC of whole seconds since 1970-01-01 UTC."""
     return F.date_from_unix_date(F.floor(_col(epoch_s) / F.lit(86400)).cast("int"))

@@ -182,6 +182,29 @@ def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     )
 
 
+def on_spans(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """Spans of continuous on-signal per device: ``device_id, start_epoch, end_epoch, length_s``.
+
+    A span starts at a rise, or at the device's first reading when that reading is on, and ends at the
+    next fall (``end_epoch`` and ``length_s`` null while the device is still on). Built from the step
+    changes and each device's first reading, paired with the next change by the chunked neighbours
+    operator, so a busy device is still spread over many tasks."""
+    changes = step_changes(signals, chunk_s)
+    firsts = (readings(signals).groupBy("device_id")
+              .agg(F.min_by(F.struct("epoch", "signal_id", "voltage"), F.struct("epoch", "signal_id")).alias("f"))
+              .where(F.col("f.voltage") == 1)
+              .select("device_id", F.col("f.signal_id").alias("signal_id"), F.col("f.epoch").alias("epoch"),
+                      F.lit(1).alias("direction")))
+    marks = changes.unionByName(firsts)
+    order = [F.col("epoch"), F.col("signal_id")]
+    paired = neighbours(marks, "device_id", order, F.floor(F.col("epoch") / F.lit(chunk_s)), ["epoch", "direction"],
+                        lags=0, leads=1, prefix="next_")
+    starts = paired.where(F.col("direction") == 1)
+    end = F.when(F.col("next_lead1_direction") == -1, F.col("next_lead1_epoch"))
+    return starts.select("device_id", F.col("epoch").alias("start_epoch"), end.alias("end_epoch"),
+                         (end - F.col("epoch")).alias("length_s"))
+
+
 def cell_profile(signals: DataFrame, cell_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """Readings per device and period of ``cell_s`` seconds (``cell_start`` as a UTC instant), with each
     period's share of the device's readings and its rank among the device's periods (busiest first).

@@ -40,6 +40,11 @@ def lag_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.lag_lead(read_table(spark, data_dir, "signals"))
 
 
+def on_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of continuous on-signal per device, for outage and uptime reports."""
+    return sig.on_spans(read_table(spark, data_dir, "signals"))
+
+
 def cell_profile(spark: SparkSession, data_dir: str, cell_s: int = 3600) -> DataFrame:
     """Readings per device and hour, the hour's share of the device and its rank: shows which devices
     and hours are busy, to size the chunks that split busy devices."""
@@ -104,6 +109,20 @@ SELECT signal_id, device_id, epoch, voltage,
 FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY epoch, signal_id)
 """
 
+ON_SPANS_SQL = "WITH " + _READINGS + """,
+marks AS (
+  SELECT device_id, signal_id, epoch, direction FROM changes
+  UNION ALL
+  SELECT device_id, arg_min(signal_id, (epoch, signal_id)), min(epoch), 1 FROM readings GROUP BY device_id
+  HAVING arg_min(voltage, (epoch, signal_id)) = 1),
+paired AS (
+  SELECT *, lead(epoch) OVER w AS next_epoch, lead(direction) OVER w AS next_direction
+  FROM marks WINDOW w AS (PARTITION BY device_id ORDER BY epoch, signal_id))
+SELECT device_id, epoch AS start_epoch, CASE WHEN next_direction = -1 THEN next_epoch END AS end_epoch,
+       CASE WHEN next_direction = -1 THEN next_epoch END - epoch AS length_s
+FROM paired WHERE direction = 1
+"""
+
 CELL_PROFILE_SQL = """
 WITH readings AS (SELECT DISTINCT device_id, signal_id, epoch, voltage FROM signals WHERE voltage IS NOT NULL),
 cells AS (SELECT device_id, floor(epoch / 3600) AS cell_no, count(*) AS readings FROM readings GROUP BY 1, 2)

@@ -19,6 +19,7 @@ from tessera.operators import history as hist
 from tessera.operators.changes import upsert
 from tessera.operators.history import ChangeHistory
 from tessera.operators.joins import fits_broadcast
+from tessera.functions.time import utc_month
 from tessera.session import scratch_path
 from tessera.tables import column_names, read_table
 
@@ -170,6 +171,14 @@ def loan_version_diff(spark: SparkSession, data_dir: str, old_version: int = 5,
     return hist.changes_between(loan_history(spark, data_dir), old_version, new_version)
 
 
+def loan_state_monthly_trend(spark: SparkSession, data_dir: str, version: int = 20) -> DataFrame:
+    """Loans and funded totals per state (as stored) and UTC month of the loan timestamp, in the loan
+    table as it was at ``version``."""
+    table = hist.as_of(loan_history(spark, data_dir), version, KEY, touched_loans(spark, data_dir, version))
+    return table.groupBy("addr_state", utc_month("timestamp").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("loans"), F.sum("funded_amnt").cast("long").alias("funded_sum"))
+
+
 def merge_source(changes: DataFrame, batch_no: int) -> DataFrame:
     """Batch ``batch_no``'s updates and inserts as loan rows, latest change per loan."""
     staged = changes.where((F.col("batch_no") == batch_no) & F.col("op").isin("update", "insert"))
@@ -244,6 +253,15 @@ SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp,
 FROM between_versions, range(CAST(abs(n) AS BIGINT))
 """
 
+LOAN_STATE_MONTHLY_TREND_SQL = "WITH " + _EFFECTIVE + """,
+cur AS (SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, sum(_sign) AS n
+        FROM h WHERE _version <= 20 GROUP BY ALL HAVING sum(_sign) > 0),
+table_rows AS (SELECT cur.* FROM cur, range(CAST(n AS BIGINT)))
+SELECT addr_state, strftime(timezone('UTC', timestamp), '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS loans,
+       CAST(sum(funded_amnt) AS BIGINT) AS funded_sum
+FROM table_rows GROUP BY 1, 2
+"""
+
 LOAN_HISTORY_PRUNE_SQL = "WITH " + _EFFECTIVE + """,
 base AS (SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, sum(_sign) AS n
          FROM h WHERE _version <= 10 GROUP BY ALL HAVING sum(_sign) > 0)
