@@ -5,7 +5,9 @@ constants state the same results in plain SQL over a table named ``signals``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.functions.time import epoch_date
 from tessera.operators import signals as sig
 from tessera.tables import read_table
 
@@ -40,6 +42,13 @@ def lag_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     return sig.lag_lead(read_table(spark, data_dir, "signals"))
 
 
+def flicker_daily(spark: SparkSession, data_dir: str, threshold_s: int = 1) -> DataFrame:
+    """Flickers per device and UTC day (days without a flicker are left out), to follow how a device
+    degrades."""
+    f = sig.flickers(read_table(spark, data_dir, "signals"), threshold_s)
+    return f.groupBy("device_id", epoch_date("epoch").alias("day")).agg(F.count(F.lit(1)).cast("long").alias("flickers"))
+
+
 def on_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans of continuous on-signal per device, for outage and uptime reports."""
     return sig.on_spans(read_table(spark, data_dir, "signals"))
@@ -109,6 +118,11 @@ SELECT signal_id, device_id, epoch, voltage,
 FROM readings WINDOW w AS (PARTITION BY device_id ORDER BY epoch, signal_id)
 """
 
+FLICKER_DAILY_SQL = "WITH " + _READINGS + """
+SELECT device_id, CAST(to_timestamp(epoch) AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS flickers
+FROM flickers GROUP BY 1, 2
+"""
+
 ON_SPANS_SQL = "WITH " + _READINGS + """,
 marks AS (
   SELECT device_id, signal_id, epoch, direction FROM changes
