@@ -19,7 +19,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 META = ["_version", "_changed_at", "_operation", "_sign"]
@@ -164,6 +164,29 @@ def changes_between(history: ChangeHistory, old_version: int, new_version: int)
     return rows.select(*history.payload, "_sign")
 
 
+def group_counts_by_version(history: ChangeHistory, column: str) -> DataFrame:
+    """Rows per value of ``column`` in the table at every version (``version, <column>, rows``; values
+    with no rows at a version are left out).
+
+    Each version's net change per value is summed from the signed rows; the values are pivoted into
+    columns, accumulated over the versions of the log (one row per version) and unpivoted again, so no
+    snapshot is rebuilt and no rows are paired."""
+    values = [r[0] for r in history.rows.select(column).distinct().orderBy(column).collect()]
+    names = [f"v{i}" for i in range(len(values))]
+    keyed = history.rows.select("_version", "_sign", *[
+        F.when(F.col(column).eqNullSafe(F.lit(v)), F.col("_sign")).otherwise(0).alias(n)
+        for v, n in zip(values, names)])
+    deltas = keyed.groupBy("_version").agg(*[F.sum(n).alias(n) for n in names])
+    per_version = history.log.select("_version").join(deltas, on="_version", how="left")
+    running = Window.orderBy("_version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_version.select("_version", *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(running).alias(n)
+                                              for n in names])
+    stacked = totals.select("_version", F.explode(F.array(*[
+        F.struct(F.lit(v).alias(column), F.col(n).alias("rows")) for v, n in zip(values, names)])).alias("c"))
+    return stacked.select(F.col("_version").alias("version"), F.col(f"c.{column}").alias(column),
+                          F.col("c.rows").cast("long").alias("rows")).where(F.col("rows") > 0)
+
+
 def prune(history: ChangeHistory, horizon: int, key: str | None = None,
           touched: DataFrame | None = None) -> ChangeHistory:
     """Fold every version up to ``horizon`` into one baseline version ``horizon``; later versions stay."""

@@ -179,6 +179,11 @@ def loan_state_monthly_trend(spark: SparkSession, data_dir: str, version: int =
         F.count(F.lit(1)).cast("long").alias("loans"), F.sum("funded_amnt").cast("long").alias("funded_sum"))
 
 
+def loan_source_mix_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per workload source in every version of the loan table, to see what each batch touched."""
+    return hist.group_counts_by_version(loan_history(spark, data_dir), "workload_source")
+
+
 def merge_source(changes: DataFrame, batch_no: int) -> DataFrame:
     """Batch ``batch_no``'s updates and inserts as loan rows, latest change per loan."""
     staged = changes.where((F.col("batch_no") == batch_no) & F.col("op").isin("update", "insert"))
@@ -262,6 +267,12 @@ SELECT addr_state, strftime(timezone('UTC', timestamp), '%Y-%m') AS month, CAST(
 FROM table_rows GROUP BY 1, 2
 """
 
+LOAN_SOURCE_MIX_BY_VERSION_SQL = "WITH " + _EFFECTIVE + """,
+d AS (SELECT _version, workload_source, sum(_sign) AS delta FROM h GROUP BY 1, 2)
+SELECT log._version AS version, d.workload_source, CAST(sum(d.delta) AS BIGINT) AS rows
+FROM log JOIN d ON d._version <= log._version GROUP BY 1, 2 HAVING sum(d.delta) > 0
+"""
+
 LOAN_HISTORY_PRUNE_SQL = "WITH " + _EFFECTIVE + """,
 base AS (SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, sum(_sign) AS n
          FROM h WHERE _version <= 10 GROUP BY ALL HAVING sum(_sign) > 0)
