@@ -70,7 +70,9 @@ def weather_days_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     missing_first = F.when(F.col("temp_max").isNull(), 0).otherwise(1)
     desc_order = [F.col("temp_max").desc_nulls_first(), F.col("day"), F.col("reading_id")]
     desc_chunk = F.struct(missing_first, -F.col("temp_max"), F.col("day"))
-    asc_order = [F.col("temp_max").asc_nulls_first(), F.col("day"), F.col("reading_id")]
+    # Repeated copies of a row tie on every column; numbering them by position as the last key pairs the
+    # copies' two numberings in the same order, so the result does not depend on how ties fall.
+    asc_order = [F.col("temp_max").asc_nulls_first(), F.col("day"), F.col("reading_id"), F.col("position")]
     asc_chunk = F.struct(missing_first, F.col("temp_max"), F.col("day"))
     numbered = row_numbers(w, [], desc_order, desc_chunk, name="position")
     numbered = row_numbers(numbered, [], asc_order, asc_chunk, name="asc_position")
@@ -116,10 +118,12 @@ FROM weather_days GROUP BY station_id
 """
 
 WEATHER_DAYS_SORTED_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY temp_max DESC NULLS FIRST, day, reading_id) AS BIGINT) AS position,
-       CAST(row_number() OVER (ORDER BY temp_max ASC NULLS FIRST, day, reading_id) AS BIGINT) AS asc_position,
+WITH p AS (SELECT reading_id, day, temp_max,
+                  row_number() OVER (ORDER BY temp_max DESC NULLS FIRST, day, reading_id) AS position FROM weather_days)
+SELECT CAST(position AS BIGINT) AS position,
+       CAST(row_number() OVER (ORDER BY temp_max ASC NULLS FIRST, day, reading_id, position) AS BIGINT) AS asc_position,
        reading_id, day, temp_max
-FROM weather_days
+FROM p
 """
 
 WEATHER_MONTH_NAMES_SQL = """
