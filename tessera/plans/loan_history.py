@@ -102,7 +102,9 @@ def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetim
     history read back."""
     base = root or scratch_path(spark, "loan-history")
     saved = saved_history(spark, loan_history(spark, data_dir, load_time), base)
-    hist.as_of(saved, hist.latest_version(saved), KEY, touched_loans(spark, data_dir, hist.latest_version(saved))).write.mode("errorifexists").parquet(f"{base}/current")
+    latest = hist.latest_version(saved)
+    current = hist.as_of(saved, latest, KEY, touched_loans(spark, data_dir, latest))
+    current.write.mode("errorifexists").parquet(f"{base}/current")
     return saved.rows
 
 

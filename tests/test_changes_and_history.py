@@ -28,7 +28,8 @@ def test_checked_append_refuses_extra_column(spark, loans):
     staged = spark.createDataFrame([(99997, 1, 1.0, "CA", "batch", T, 649)], LOAN + ", credit_score int")
     with pytest.raises(chg.SchemaMismatch, match="credit_score"):
         chg.append_checked(loans, staged)
-    upper_names = "LOAN_ID long, FUNDED_AMNT int, PAID_AMNT double, ADDR_STATE string, WORKLOAD_SOURCE string, TIMESTAMP timestamp"
+    upper_names = ("LOAN_ID long, FUNDED_AMNT int, PAID_AMNT double, ADDR_STATE string, WORKLOAD_SOURCE string, "
+                   "TIMESTAMP timestamp")
     same = spark.createDataFrame([(99998, 1, 1.0, "CA", "batch", T)], upper_names)
     assert chg.append_checked(loans, same).count() == 6
 
