@@ -87,6 +87,13 @@ def ingest_loans(spark: SparkSession, source: str, root: str, available_now: boo
     reads the union. Returns the started queries."""
     batch = spark.read.schema(SCHEMAS["loans"]).parquet(source).where(F.col("workload_source") == "batch")
     batch.write.mode("errorifexists").parquet(f"{root}/batch")
+    return ingest_loans_resume(spark, source, root, available_now, every)
+
+
+def ingest_loans_resume(spark: SparkSession, source: str, root: str, available_now: bool = True,
+                        every: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+    """Restart the two stream writers of :func:`ingest_loans` from their checkpoints (the batch load is
+    already in place); each resumes after its last committed micro-batch."""
     queries = []
     for tag, folder in (("stream A", "stream_a"), ("stream B", "stream_b")):
         stream = table_stream(spark, source, "loans").where(F.col("workload_source") == tag)

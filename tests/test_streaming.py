@@ -87,3 +87,31 @@ def test_stream_counts_equal_batch_counts(spark, small_dir, scratch):
     windows = spark.read.parquet(f"{scratch}/w")
     assert windows.agg(F.sum("count")).first()[0] == loans.count()
     assert windows.where(F.unix_seconds("window_start") % 10 != 0).count() == 0
+
+
+def test_ingest_runs_on_a_trigger_while_batch_reads_see_whole_batches(spark, small_dir, scratch):
+    import time
+
+    loans = spark.read.parquet(f"{small_dir}/loans.parquet")
+    source = f"{scratch}/arriving"
+    # Loan rows arrive as several files, one after another.
+    for i in range(4):
+        loans.where(F.col("loan_id") % 4 == i).coalesce(1).write.mode("append").parquet(source)
+    root = f"{scratch}/table"
+    queries = jobs.ingest_loans(spark, source, root, available_now=False, every="1 second")
+    seen = []
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            seen.append(jobs.read_loan_table(spark, root).count())
+            if all(not q.status["isDataAvailable"] and q.lastProgress for q in queries):
+                break
+            time.sleep(1)
+    finally:
+        for q in queries:
+            q.stop()
+    assert seen == sorted(seen)
+    for q in jobs.ingest_loans_resume(spark, source, root):
+        jobs.run(q)
+    wanted = loans.where(F.col("workload_source").isin("batch", "stream A", "stream B"))
+    assert same_multiset(jobs.read_loan_table(spark, root), wanted)
