@@ -51,17 +51,19 @@ def signals_write_n_files(spark: SparkSession, data_dir: str, n: int = 9, m: int
     """Signals written as exactly ``n`` even files and as at most ``m`` merged files; per layout the file
     count, the rows read back and whether they equal the input."""
     base = root or scratch_path(spark, "signals-files")
-    # Read once and kept (memory, spilling to disk) for the two writes and two comparisons.
+    # Read once and kept (memory, spilling to disk) for the two writes and its fingerprint.
     signals = read_table(spark, data_dir, "signals").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         writers.write_even_files(signals, f"{base}/even", n)
         writers.write_merged_files(signals, f"{base}/merged", m)
+        expected = writers.fingerprint(signals)
         rows = []
         for name in ("even", "merged"):
             back = spark.read.parquet(f"{base}/{name}")
             files = layout.file_inventory(spark, f"{base}/{name}").agg(
                 F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")).first()
-            rows.append((name, int(files["files"]), int(files["rows"] or 0), writers.same_multiset(signals, back)))
+            matches = writers.fingerprint(back.select(*signals.columns)) == expected
+            rows.append((name, int(files["files"]), int(files["rows"] or 0), matches))
     finally:
         signals.unpersist()
     return spark.createDataFrame(rows, "layout string, files bigint, rows bigint, matches boolean")
@@ -92,18 +94,20 @@ def trips_compressed_writes(spark: SparkSession, data_dir: str, root: str | None
     """The trip table written under every CSV and Parquet codec and read back; per copy the row count and
     whether it equals the table."""
     base = root or scratch_path(spark, "trips-codecs")
-    # Read once and kept (memory, spilling to disk) for nine writes and nine comparisons.
+    # Read once and kept (memory, spilling to disk) for the nine writes and its fingerprint.
     trips = read_table(spark, data_dir, "taxi_trips").persist(StorageLevel.MEMORY_AND_DISK)
     csv_opts = {"header": "true", "timestampFormat": writers.TEXT_TIMESTAMP_FORMAT}
     rows = []
     try:
+        expected = writers.fingerprint(trips)
         for fmt, codecs in (("csv", writers.CSV_CODECS), ("parquet", writers.PARQUET_CODECS)):
             for codec in codecs:
                 path = f"{base}/{fmt}-{codec}"
                 writers.write_compressed(trips, path, fmt, codec, **(csv_opts if fmt == "csv" else {}))
                 reader = spark.read.schema(SCHEMAS["taxi_trips"])
                 back = reader.options(**csv_opts).csv(path) if fmt == "csv" else reader.parquet(path)
-                rows.append((fmt, codec, back.count(), writers.same_multiset(trips, back)))
+                count, *_ = got = writers.fingerprint(back.select(*trips.columns))
+                rows.append((fmt, codec, count, got == expected))
     finally:
         trips.unpersist()
     return spark.createDataFrame(rows, "format string, codec string, rows bigint, matches boolean")

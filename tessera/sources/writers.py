@@ -26,10 +26,30 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when ``a`` and ``b`` hold the same rows with the same repeats."""
+    """True when ``a`` and ``b`` hold the same rows with the same repeats (exact; one shuffle of both)."""
     return multiset_difference(a, b).isEmpty()
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Row count and two order-insensitive sums of 64-bit hashes of whole rows (different seeds).
+
+    Equal multisets give equal fingerprints; different ones collide only by chance (two independent
+    64-bit sums). It is one scan with map-side partial sums and no shuffle of rows, so comparing a
+    large written copy with its source stays cheap."""
+    cols = [F.col(c) for c in df.columns]
+    row = df.select(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols, F.lit(17)).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(*cols, F.lit(91)).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return row["n"], row["h1"], row["h2"]
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Multiset equality of ``a`` and ``b`` by :func:`fingerprint` (columns compared by name)."""
+    return fingerprint(a) == fingerprint(b.select(*a.columns))
+
+
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], max_records_per_file: int | None = None,
                       fmt: str = "parquet") -> None:
     """One directory per value of ``columns`` with one file each (or files of at most

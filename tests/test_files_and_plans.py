@@ -107,3 +107,15 @@ def test_zorder_narrows_files_for_every_column(spark, small_dir, scratch):
     assert writers.same_multiset(spark.read.parquet(f"{scratch}/z"), loans)
     ids = [r.loan_id for r in loans.select("loan_id").distinct().orderBy("loan_id").collect()][::97]
     assert _files_touched(spark, f"{scratch}/z", "loan_id", ids) < _files_touched(spark, f"{scratch}/range", "loan_id", ids)
+
+
+def test_fingerprint_agrees_with_the_exact_comparison(spark, small_dir):
+    trips = spark.read.parquet(f"{small_dir}/taxi_trips.parquet")
+    shuffled = trips.repartition(5)
+    assert writers.same_rows(trips, shuffled) and writers.same_multiset(trips, shuffled)
+    one_less = trips.exceptAll(trips.limit(1))
+    assert not writers.same_rows(trips, one_less) and not writers.same_multiset(trips, one_less)
+    doubled = trips.unionByName(trips.limit(1))
+    changed = trips.withColumn("fare_amount", F.when(F.col("trip_id") == trips.first().trip_id, -1.0)
+                               .otherwise(F.col("fare_amount")))
+    assert not writers.same_rows(trips, doubled) and not writers.same_rows(trips, changed)
