@@ -65,15 +65,27 @@ def latest_per_key(changes: DataFrame, key: str, order: Sequence[str]) -> DataFr
             .select(*[F.col(f"_row.{c}").alias(c) for c in changes.columns]))
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+class DuplicateKeys(ValueError):
+    """A merge source names one key more than once."""
+
+
+def upsert(target: DataFrame, source: DataFrame, key: str, max_broadcast_rows: int = 1_000_000,
+           check_unique: bool = True) -> DataFrame:
     """Merge ``source`` (at most one row per key) into ``target`` by ``key``.
 
     Every target row whose key matches takes all source values (nulls included); source rows whose key
     is absent from the target are added once; other target rows are unchanged; null keys never match.
 
     A small source is broadcast: the target is then only scanned, never shuffled. A large source falls
-    back to one full outer join with a presence marker.
+    back to one full outer join with a presence marker. A source naming a key twice is refused, since
+    each matching target row could then take either row (``check_unique``; reduce the source first,
+    for example with :func:`latest_per_key`).
     """
+    if check_unique:
+        repeated = (source.where(F.col(key).isNotNull()).groupBy(key).count()
+                    .where(F.col("count") > 1).select(key).limit(5).collect())
+        if repeated:
+            raise DuplicateKeys(f"merge source repeats {key} values such as {[r[0] for r in repeated]}")
     cols = target.columns
     src = (source.where(F.col(key).isNotNull())
            .select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols]))

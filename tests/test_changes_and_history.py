@@ -60,6 +60,8 @@ def test_delete_update_upsert(spark, loans):
     assert same_multiset(merged, again)
     forced_shuffle = chg.upsert(loans, source, "loan_id", max_broadcast_rows=0)
     assert same_multiset(merged, forced_shuffle)
+    with pytest.raises(chg.DuplicateKeys):
+        chg.upsert(loans, source.unionByName(source.limit(1)), "loan_id")
 
 
 def test_history_round_trips_every_state(spark, loans):
