@@ -11,21 +11,26 @@ from tessera.streaming import jobs
 from tessera.streaming.flickers import last_reports
 
 
-def device_flicker_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1, root: str | None = None) -> DataFrame:
-    """Each device's last live flicker report over the signal stream."""
+def device_flicker_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1, root: str | None = None,
+                          max_files_per_trigger: int = 16) -> DataFrame:
+    """Each device's last live flicker report over the signal stream.
+
+    At most ``max_files_per_trigger`` new files enter one micro-batch, which bounds how many readings of
+    one busy device its state function holds at once."""
     base = root or scratch_path(spark, "flicker-stream")
     jobs.run(jobs.flicker_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/reports",
-                                 f"{base}/_checkpoint", threshold_s))
+                                 f"{base}/_checkpoint", threshold_s, max_files_per_trigger=max_files_per_trigger))
     return last_reports(spark.read.parquet(f"{base}/reports"))
 
 
 def device_idle_reports(spark: SparkSession, data_dir: str, threshold_s: int = 1, idle_timeout: str = "10 minutes",
-                        evict: bool = False, root: str | None = None) -> DataFrame:
+                        evict: bool = False, root: str | None = None, max_files_per_trigger: int = 16) -> DataFrame:
     """Every report of the flicker stream with idle re-reports: a device silent for ``idle_timeout`` of
     event time is reported again (``idle`` true), and with ``evict`` its state is freed."""
     base = root or scratch_path(spark, "idle-reports")
     jobs.run(jobs.flicker_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/reports",
-                                 f"{base}/_checkpoint", threshold_s, idle_timeout=idle_timeout, evict=evict))
+                                 f"{base}/_checkpoint", threshold_s, idle_timeout=idle_timeout, evict=evict,
+                                 max_files_per_trigger=max_files_per_trigger))
     return spark.read.parquet(f"{base}/reports")
 
 
