@@ -117,3 +117,21 @@ def test_chunking_does_not_change_flickers(spark, small_dir):
 def test_approximate_device_count_is_within_bound(spark, small_dir):
     row = sig.device_count_estimate(spark.read.parquet(f"{small_dir}/signals.parquet")).first()
     assert row.within_bound and row.exact_devices > 0
+
+
+def test_cells_spread_a_busy_device_over_partitions(spark, data_root):
+    from tessera.sources.layout import partition_profile
+    signals = spark.read.parquet(f"{data_root}/sf0.01/signals.parquet")
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        by_cell = [r.rows for r in partition_profile(sig.cell_readings(signals)).collect()]
+        by_device = [r.rows for r in partition_profile(signals.repartition("device_id")).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    busiest = signals.groupBy("device_id").count().agg(F.max("count")).first()[0] / signals.count()
+    assert busiest > 0.05
+    assert max(by_device) / sum(by_device) >= busiest
+    assert max(by_cell) / sum(by_cell) < busiest / 2
