@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.copies import expand
+
 META = ["_version", "_changed_at", "_operation", "_sign"]
 
 
@@ -50,11 +52,9 @@ def start_history(table: DataFrame, at: dt.datetime, operation: str = "WRITE") -
 
 
 def repeat_rows(counted: DataFrame, count_col: str) -> DataFrame:
-    """Each row repeated ``count_col`` times (the count column is dropped)."""
-    cols = [c for c in counted.columns if c != count_col]
-    return (counted.where(F.col(count_col) > 0)
-            .select(*cols, F.explode(F.sequence(F.lit(1), F.col(count_col).cast("int"))).alias("_n"))
-            .drop("_n"))
+    """Each row repeated ``count_col`` times (the count column is dropped); large counts are expanded by
+    many tasks (:func:`tessera.operators.copies.expand`)."""
+    return expand(counted, count_col)
 
 
 def signed_counts(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
@@ -120,7 +120,7 @@ def diff(old: DataFrame, new: DataFrame, version: int, at, operation: str) -> Da
 
 def _diff_rows(signed: DataFrame, payload: Sequence[str], version: int, at, operation: str) -> DataFrame:
     """Expand (payload, _count, _sign) into ``_count`` stamped history rows each."""
-    rows = signed.select(*payload, "_sign", F.explode(F.sequence(F.lit(1), F.col("_count").cast("int"))).alias("_n"))
+    rows = expand(signed.select(*payload, "_sign", "_count"), "_count")
     return rows.select(*payload, F.lit(version).cast("long").alias("_version"),
                        F.lit(at).cast("timestamp").alias("_changed_at"), F.lit(operation).alias("_operation"),
                        F.col("_sign").cast("int").alias("_sign"))
@@ -159,9 +159,9 @@ def changes_between(history: ChangeHistory, old_version: int, new_version: int)
         raise ValueError("the old version must not be newer than the new one")
     between = history.rows.where((F.col("_version") > F.lit(old_version)) & (F.col("_version") <= F.lit(new_version)))
     net = signed_counts(between, history.payload).where(F.col("_count") != 0)
-    rows = net.select(*history.payload, F.signum("_count").cast("int").alias("_sign"),
-                      F.explode(F.sequence(F.lit(1), F.abs("_count").cast("int"))).alias("_n"))
-    return rows.select(*history.payload, "_sign")
+    signed = net.select(*history.payload, F.signum("_count").cast("int").alias("_sign"),
+                        F.abs("_count").alias("_count"))
+    return expand(signed, "_count").select(*history.payload, "_sign")
 
 
 def group_counts_by_version(history: ChangeHistory, column: str) -> DataFrame:

@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.copies import expand, with_copies
+
 CELL = "_cell"
 
 
@@ -117,22 +119,36 @@ def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column]
     return d.select(*out_cols, *new_cols)
 
 
+def weighted_offsets(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
+                     weight: str, name: str) -> DataFrame:
+    """Add ``name``: the total ``weight`` of the rows before each row inside its key, in ``order`` (a
+    total order of the rows), computed per cell plus the totals of earlier cells."""
+    keys = _names(keys)
+    d = with_cell(df, keys, chunk)
+    before = Window.partitionBy(CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    totals = d.groupBy(CELL).agg(F.sum(weight).alias("_tot"))
+    across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
+    totals = totals.select(
+        CELL, F.coalesce(F.sum("_tot").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    d = d.join(totals, on=CELL, how="left")
+    return d.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
+
+
 def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
                 name: str = "row_num") -> DataFrame:
-    """Number rows 1..n inside each key by ``order`` (a total order), as ``row_number()`` would.
+    """Number rows 1..n inside each key by ``order``, as ``row_number()`` would.
 
-    With no keys the numbering is global; its per-chunk summary is then the only single-task step, and
-    it holds one row per distinct chunk value rather than one per input row.
+    Identical rows are first grouped with their number of copies (combined before the shuffle), the
+    distinct rows are numbered by the copies before them, and each is expanded back into its copies with
+    consecutive numbers, so even a row repeated a third of the table never sits in one task. ``order``
+    must be a total order of distinct rows inside a key. With no keys the numbering is global; its
+    per-chunk summary is then the only single-task step, holding one row per distinct chunk value.
     """
-    keys = _names(keys)
-    d = with_cell(df, keys, chunk)
-    d = d.withColumn("_local", F.row_number().over(Window.partitionBy(CELL).orderBy(*order)))
-    counts = d.groupBy(CELL).agg(F.count(F.lit(1)).alias("_cnt"))
-    across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
-    counts = counts.select(
-        CELL, F.coalesce(F.sum("_cnt").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    d = d.join(counts, on=CELL, how="left")
-    return d.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("int").alias(name))
+    distinct = with_copies(df)
+    offsets = weighted_offsets(distinct, keys, order, chunk, "_copies", "_start")
+    numbered = expand(offsets, "_copies", position=name, start_col="_start")
+    return numbered.select(*df.columns, F.col(name).cast("int").alias(name))
 
 
 def running_total(df: DataFrame, keys: str | Sequence[str], order_col: str, value: str, chunk: Column,

@@ -10,9 +10,9 @@ Rules shared by every operator here:
 * a *flicker* is a rising step change (direction +1) that comes at most ``threshold_s`` seconds after the
   device's previous step change.
 
-How it runs: readings are shuffled once, by *cell* (device, ``epoch // chunk_s``), so a device that sends
-a large share of all readings is spread over many tasks; repeated deliveries of a reading fall in the
-same cell and collapse there. One ordered pass per cell finds the changes and flickers that lie wholly
+How it runs: repeated deliveries are collapsed by an aggregate that combines them map-side, then the
+readings are shuffled by *cell* (device, ``epoch // chunk_s``), so a device that sends a large share of
+all readings is spread over many tasks. One ordered pass per cell finds the changes and flickers that lie wholly
 inside it. What crosses cell borders (the previous cell's last voltage, the last change before the
 cell) is carried by a per-cell summary of a few values, windowed per device over cells only. The carry
 can only affect a cell's first reading (a change against the previous cell) and its first inner change
@@ -42,13 +42,14 @@ def readings(signals: DataFrame) -> DataFrame:
 
 
 def cell_readings(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
-    """Readings as ``_cell`` (device, epoch // chunk_s), ``signal_id, epoch, voltage``, shuffled once by
-    cell and deduplicated inside it (the copies of a reading share device and epoch, hence the cell).
+    """Readings as ``_cell`` (device, epoch // chunk_s), ``signal_id, epoch, voltage``, gathered by cell.
 
-    Every consumer reads the same four columns, so plans that use the readings twice share one shuffle."""
-    r = (signals.select("device_id", "signal_id", "epoch", "voltage").where(F.col("voltage").isNotNull()))
+    Repeated deliveries are collapsed first by an aggregate that combines them map-side, so even a
+    reading delivered a huge number of times reaches the cell shuffle only a few times. Every consumer
+    reads the same four columns, so plans that use the readings twice share the shuffles."""
+    r = readings(signals)
     r = with_cell(r, "device_id", F.floor(F.col("epoch") / F.lit(chunk_s)))
-    return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL).distinct()
+    return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL)
 
 
 def _device():

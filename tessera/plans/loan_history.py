@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import history as hist
 from tessera.operators.changes import upsert
+from tessera.operators.copies import expand
 from tessera.operators.history import ChangeHistory
 from tessera.operators.joins import fits_broadcast
 from tessera.functions.time import utc_month
@@ -59,10 +60,9 @@ def build_history(loans: DataFrame, changes: DataFrame, load_time: dt.datetime =
     net = (replaced_original.unionByName(replaced_previous).unionByName(written)
            .groupBy("_version", *LOAN_COLUMNS).agg(F.sum("_s").alias("_net"))
            .where(F.col("_net") != 0))
-    batch_rows = net.select(
+    batch_rows = expand(net.select(
         *LOAN_COLUMNS, F.col("_version").cast("long").alias("_version"),
-        F.explode(F.sequence(F.lit(1), F.abs("_net").cast("int"))).alias("_n"),
-        F.signum("_net").cast("int").alias("_sign"))
+        F.signum("_net").cast("int").alias("_sign"), F.abs("_net").alias("_count")), "_count")
     log = (changes.groupBy("batch_no").agg(F.max("changed_at").alias("_changed_at"))
            .select(F.col("batch_no").cast("long").alias("_version"), "_changed_at", F.lit("MERGE").alias("_operation")))
     log = log.unionByName(loans.sparkSession.range(1).select(

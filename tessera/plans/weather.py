@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import month_name
-from tessera.operators.ordered import neighbours, row_numbers, running_total
+from tessera.operators.copies import expand, with_copies
+from tessera.operators.ordered import neighbours, running_total, weighted_offsets
 from tessera.tables import read_table
 
 
@@ -65,19 +66,23 @@ def station_first_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_days_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows numbered hottest first (missing temperatures first), and numbered coolest first as well."""
+    """Rows numbered hottest first (missing temperatures first), and numbered coolest first as well.
+
+    Identical repeated rows are counted once with their number of copies; the distinct rows are numbered
+    in both orders by the copies before them and then expanded, so the k-th copy of a row takes the k-th
+    number of its run in both orders."""
     w = read_table(spark, data_dir, "weather_days").select("reading_id", "day", "temp_max")
     missing_first = F.when(F.col("temp_max").isNull(), 0).otherwise(1)
     desc_order = [F.col("temp_max").desc_nulls_first(), F.col("day"), F.col("reading_id")]
     desc_chunk = F.struct(missing_first, -F.col("temp_max"), F.col("day"))
-    # Repeated copies of a row tie on every column; numbering them by position as the last key pairs the
-    # copies' two numberings in the same order, so the result does not depend on how ties fall.
-    asc_order = [F.col("temp_max").asc_nulls_first(), F.col("day"), F.col("reading_id"), F.col("position")]
+    asc_order = [F.col("temp_max").asc_nulls_first(), F.col("day"), F.col("reading_id")]
     asc_chunk = F.struct(missing_first, F.col("temp_max"), F.col("day"))
-    numbered = row_numbers(w, [], desc_order, desc_chunk, name="position")
-    numbered = row_numbers(numbered, [], asc_order, asc_chunk, name="asc_position")
-    return numbered.select(F.col("position").cast("long"), F.col("asc_position").cast("long"),
-                           "reading_id", "day", "temp_max")
+    distinct = with_copies(w)
+    numbered = weighted_offsets(distinct, [], desc_order, desc_chunk, "_copies", "_desc")
+    numbered = weighted_offsets(numbered, [], asc_order, asc_chunk, "_copies", "_asc")
+    copies = expand(numbered, "_copies", position="_k")
+    return copies.select((F.col("_desc") + F.col("_k")).alias("position"),
+                         (F.col("_asc") + F.col("_k")).alias("asc_position"), "reading_id", "day", "temp_max")
 
 
 def weather_month_names(spark: SparkSession, data_dir: str) -> DataFrame:

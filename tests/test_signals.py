@@ -135,3 +135,19 @@ def test_cells_spread_a_busy_device_over_partitions(spark, data_root):
     assert busiest > 0.05
     assert max(by_device) / sum(by_device) >= busiest
     assert max(by_cell) / sum(by_cell) < busiest / 2
+
+
+def test_expand_splits_large_counts_into_blocks(spark):
+    from tessera.operators.copies import expand
+    df = spark.createDataFrame([("a", 10, 100), ("b", 2, 0), ("c", 0, 5)], "k string, n long, s long")
+    out = expand(df, "n", position="pos", start_col="s", block=3).collect()
+    assert sorted((r.k, r.pos) for r in out) == [("a", 100 + i) for i in range(1, 11)] + [("b", 1), ("b", 2)]
+
+
+def test_numbering_copies_of_one_row(spark):
+    from tessera.operators.ordered import row_numbers
+    rows = [("x", 1)] * 50 + [("y", 2), ("y", 3)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    got = row_numbers(df, "k", [F.col("v")], F.lit(0), name="rn").collect()
+    assert sorted(r.rn for r in got if r.k == "x") == list(range(1, 51))
+    assert sorted((r.v, r.rn) for r in got if r.k == "y") == [(2, 1), (3, 2)]
