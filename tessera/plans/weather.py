@@ -35,22 +35,35 @@ def max_temperature_in_period(spark: SparkSession, data_dir: str, start: str = "
 
 
 def weather_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Centred three-row mean of each station's temp_max (row before, row, row after), nulls skipped."""
+    """Centred three-row mean of each station's temp_max (row before, row, row after), nulls skipped.
+
+    Repeated copies of a row are neighbours of each other. The distinct rows are windowed with their
+    copy counts and expanded afterwards: inside a run of copies the neighbours are the copies themselves,
+    at its ends the neighbouring distinct rows, so a row repeated many times never fills one task."""
     w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "day", "temp_max")
-    n = neighbours(w, "station_id", [F.col("day"), F.col("reading_id")], F.year("day"), ["temp_max"],
+    distinct = with_copies(w).withColumn("_c", F.col("_copies"))
+    n = neighbours(distinct, "station_id", [F.col("day"), F.col("reading_id")], F.year("day"), ["temp_max"],
                    lags=1, leads=1)
-    vals = [F.col("lag1_temp_max"), F.col("temp_max"), F.col("lead1_temp_max")]
+    rows = expand(n, "_copies", position="_k")
+    prev = F.when(F.col("_k") == 1, F.col("lag1_temp_max")).otherwise(F.col("temp_max"))
+    nxt = F.when(F.col("_k") == F.col("_c"), F.col("lead1_temp_max")).otherwise(F.col("temp_max"))
+    vals = [prev, F.col("temp_max"), nxt]
     present = sum((v.isNotNull().cast("int") for v in vals), F.lit(0))
     total = sum((F.coalesce(v, F.lit(0.0)) for v in vals), F.lit(0.0))
-    return n.select("reading_id", "station_id", "day", "temp_max",
-                    F.when(present > 0, total / present).alias("moving_avg"))
+    return rows.select("reading_id", "station_id", "day", "temp_max",
+                       F.when(present > 0, total / present).alias("moving_avg"))
 
 
 def weather_running_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running total of rentals per station through time; rows of one day share one total."""
+    """Running total of rentals per station through time; rows of one day share one total.
+
+    Copies of a row share its day, so the totals are taken over distinct rows weighted by their copies
+    and the copies are restored afterwards."""
     w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "day", "rentals")
-    out = running_total(w, "station_id", "day", "rentals", F.year("day"), name="running_rentals")
-    return out.select("reading_id", "station_id", "day", "rentals", F.col("running_rentals").cast("long"))
+    distinct = with_copies(w).withColumn("_weighted", F.col("rentals").cast("long") * F.col("_copies"))
+    out = running_total(distinct, "station_id", "day", "_weighted", F.year("day"), name="running_rentals")
+    rows = expand(out, "_copies")
+    return rows.select("reading_id", "station_id", "day", "rentals", F.col("running_rentals").cast("long"))
 
 
 def station_first_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
