@@ -136,7 +136,7 @@ def weighted_offsets(df: DataFrame, keys: str | Sequence[str], order: Sequence[C
 
 
 def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
-                name: str = "row_num") -> DataFrame:
+                name: str = "row_num", distinct_rows: bool = False) -> DataFrame:
     """Number rows 1..n inside each key by ``order``, as ``row_number()`` would.
 
     Identical rows are first grouped with their number of copies (combined before the shuffle), the
@@ -144,8 +144,10 @@ def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column
     consecutive numbers, so even a row repeated a third of the table never sits in one task. ``order``
     must be a total order of distinct rows inside a key. With no keys the numbering is global; its
     per-chunk summary is then the only single-task step, holding one row per distinct chunk value.
+    ``distinct_rows`` says the rows are already distinct (one per key of an aggregate, say), which skips
+    the grouping.
     """
-    distinct = with_copies(df)
+    distinct = df.withColumn("_copies", F.lit(1).cast("long")) if distinct_rows else with_copies(df)
     offsets = weighted_offsets(distinct, keys, order, chunk, "_copies", "_start")
     numbered = expand(offsets, "_copies", position=name, start_col="_start")
     return numbered.select(*df.columns, F.col(name).cast("int").alias(name))

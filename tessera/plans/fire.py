@@ -113,7 +113,7 @@ def durations(incidents: DataFrame) -> DataFrame:
     # minutes, ordered by number, are split further into blocks of numbers.
     chunk = F.struct(F.col("minutes").isNull(), -F.col("minutes"),
                      F.when(F.col("minutes").isNull(), F.floor(F.col("incident_number") / F.lit(1 << 16))))
-    numbered = row_numbers(timed, [], order, chunk, name="position")
+    numbered = row_numbers(timed, [], order, chunk, name="position", distinct_rows=True)
     return numbered.select("incident_number", "arrival", "close", "minutes", F.col("position").cast("long"))
 
 
