@@ -1,9 +1,9 @@
 """Rows held as (row, number of copies), and their expansion back into rows.
 
-Grouping identical rows first is how the jobs keep a row repeated very many times from landing in one
-task: the grouping combines copies map-side before any shuffle. Expanding a large count back is split
-too: a count above ``block`` is cut into blocks that are spread over partitions before they are
-exploded, so no single task generates all copies of one row.
+Grouping identical rows first is how the jobs keep a row repeated very many times out of any shuffle
+and any window: the grouping combines copies map-side, before data moves, and the shuffles and windows
+that follow see each distinct row once. The copies are generated again only at the end, by an explode
+that streams them out of the task holding the row, without buffering them.
 """
 
 from __future__ import annotations
@@ -11,26 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 1_000_000
 
-
-def expand(df: DataFrame, count_col: str, position: str | None = None, start_col: str | None = None,
-           block: int = BLOCK) -> DataFrame:
+def expand(df: DataFrame, count_col: str, position: str | None = None, start_col: str | None = None) -> DataFrame:
     """Each row repeated ``count_col`` times (rows with a count below one are dropped; the count and start
     columns are dropped). With ``position``, the copies of a row are also numbered start+1 .. start+count
     in that column, ``start`` being ``start_col`` (0 when not given)."""
     cols = [c for c in df.columns if c not in (count_col, start_col)]
     start = F.col(start_col).cast("long") if start_col else F.lit(0).cast("long")
-    d = df.where(F.col(count_col) > 0).select(*cols, start.alias("_start"), F.col(count_col).cast("long").alias("_cnt"))
-    small = d.where(F.col("_cnt") <= block)
-    blocks = d.where(F.col("_cnt") > block).select(
-        *cols, "_start", "_cnt",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_cnt") / F.lit(block)).cast("long") - 1)).alias("_b"))
-    blocks = blocks.select(
-        *cols, (F.col("_start") + F.col("_b") * block).alias("_start"),
-        F.least(F.lit(block).cast("long"), F.col("_cnt") - F.col("_b") * block).alias("_cnt")).repartition("_start")
-    out = small.unionByName(blocks).select(
-        *cols, "_start", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_cnt"))).alias("_k"))
+    out = df.where(F.col(count_col) > 0).select(
+        *cols, start.alias("_start"), F.explode(F.sequence(F.lit(1).cast("long"), F.col(count_col).cast("long"))).alias("_k"))
     if position is None:
         return out.select(*cols)
     return out.select(*cols, (F.col("_start") + F.col("_k")).alias(position))

@@ -137,10 +137,10 @@ def test_cells_spread_a_busy_device_over_partitions(spark, data_root):
     assert max(by_cell) / sum(by_cell) < busiest / 2
 
 
-def test_expand_splits_large_counts_into_blocks(spark):
+def test_expand_numbers_copies_from_their_start(spark):
     from tessera.operators.copies import expand
     df = spark.createDataFrame([("a", 10, 100), ("b", 2, 0), ("c", 0, 5)], "k string, n long, s long")
-    out = expand(df, "n", position="pos", start_col="s", block=3).collect()
+    out = expand(df, "n", position="pos", start_col="s").collect()
     assert sorted((r.k, r.pos) for r in out) == [("a", 100 + i) for i in range(1, 11)] + [("b", 1), ("b", 2)]
 
 
