@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -23,8 +25,6 @@ def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """Write a derived table (a per-group summary) once to the checkpoint folder and report whether it is
     small enough to broadcast. The join then reads the written copy, so the summary is not computed a
     second time, and its lineage is cut."""
-    from tessera.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     written = df.checkpoint(eager=True)
     return written, fits_broadcast(written, max_rows)
