@@ -111,12 +111,14 @@ def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CH
     inner = _inner_pass(cell_readings(signals, chunk_s), threshold_s)
     inside = inner.where(F.col("_flicker")).select(_device(), "signal_id", "epoch")
     summary = _cell_summary(inner, threshold_s)
-    device = _device()
-    at_border = summary.where("_boundary_flicker").select(
-        device, F.col("first.signal_id").alias("signal_id"), F.col("first.epoch").alias("epoch"))
-    first_inner = summary.where("_first_inner_flicker").select(
-        device, F.col("first_change.signal_id").alias("signal_id"), F.col("first_change.epoch").alias("epoch"))
-    return inside.unionByName(at_border).unionByName(first_inner)
+    # The two corrections a cell can need, read from the summary in one pass.
+    corrections = summary.select(_device(), F.explode(F.array(
+        F.when(F.col("_boundary_flicker"), F.struct(F.col("first.signal_id").alias("signal_id"),
+                                                    F.col("first.epoch").alias("epoch"))),
+        F.when(F.col("_first_inner_flicker"), F.struct(F.col("first_change.signal_id").alias("signal_id"),
+                                                       F.col("first_change.epoch").alias("epoch"))),
+    )).alias("f")).where(F.col("f").isNotNull())
+    return inside.unionByName(corrections.select("device_id", "f.signal_id", "f.epoch"))
 
 
 def flicker_counts(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
