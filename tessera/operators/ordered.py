@@ -61,17 +61,23 @@ def join_back(rows: DataFrame, summary: DataFrame, cols: Sequence[str], broadcas
 
 def neighbours(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column | None,
                values: Sequence[str], lags: int = 1, leads: int = 0, prefix: str = "",
-               keep_cell: bool = False) -> DataFrame:
+               keep_cell: bool = False, order_key: Column | None = None) -> DataFrame:
     """Add the values of the rows up to ``lags`` places before and ``leads`` places after each row.
 
     New columns are ``{prefix}lag{i}_{value}`` for i in 1..lags and ``{prefix}lead{j}_{value}`` for
     j in 1..leads, null where no such row exists in the key. ``order`` must be a total order inside a key
     for the result to be repeatable. With ``chunk`` None the input must already carry ``_cell`` (see
     :func:`with_cell`), for example because it was repartitioned by it; ``keep_cell`` keeps that column.
+
+    ``order_key``, an expression that ascends with ``order`` (a struct of ascending order columns), lets
+    the one-row case (``lags`` and ``leads`` at most 1) take each cell's first and last row from an
+    aggregate over the rows instead of from the windowed rows, so the windows run once.
     """
     keys = _names(keys)
     out_cols = [c for c in df.columns if c != CELL or keep_cell]
     d = df if chunk is None else with_cell(df, keys, chunk)
+    if order_key is not None and lags <= 1 and leads <= 1:
+        return _one_row_neighbours(d, keys, order, order_key, values, lags, leads, prefix, out_cols)
     local = Window.partitionBy(CELL).orderBy(*order)
     row = F.struct(*[F.col(v) for v in values])
     d = d.withColumn("_pos", F.row_number().over(local)).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(CELL)))
@@ -135,6 +141,41 @@ def weighted_offsets(df: DataFrame, keys: str | Sequence[str], order: Sequence[C
     return d.select(*df.columns, (F.col("_offset") + F.col("_local")).cast("long").alias(name))
 
 
+def _one_row_neighbours(d: DataFrame, keys: list[str], order: Sequence[Column], order_key: Column,
+                        values: Sequence[str], lags: int, leads: int, prefix: str, out_cols: list[str]) -> DataFrame:
+    local = Window.partitionBy(CELL).orderBy(*order)
+    row = F.struct(*[F.col(v) for v in values])
+    aggs = []
+    if lags:
+        aggs.append(F.max_by(row, order_key).alias("_last"))
+    if leads:
+        aggs.append(F.min_by(row, order_key).alias("_first"))
+    summary = d.groupBy(CELL).agg(*aggs)
+    across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk"))
+    carried = []
+    if lags:
+        summary = summary.withColumn("_before", F.lag("_last").over(across))
+        carried.append("_before")
+    if leads:
+        summary = summary.withColumn("_after", F.lead("_first").over(across))
+        carried.append("_after")
+    w = d
+    if lags:
+        w = w.withColumn("_l1", F.lag(row).over(local))
+    if leads:
+        w = w.withColumn("_f1", F.lead(row).over(local))
+    w = w.join(summary.select(CELL, *carried), on=CELL, how="left")
+    new_cols = []
+    if lags:
+        # Only a cell's first row has no row before it inside the cell; it takes the carried one.
+        pick = F.when(F.col("_l1").isNotNull(), F.col("_l1")).otherwise(F.col("_before"))
+        new_cols += [pick[v].alias(f"{prefix}lag1_{v}") for v in values]
+    if leads:
+        pick = F.when(F.col("_f1").isNotNull(), F.col("_f1")).otherwise(F.col("_after"))
+        new_cols += [pick[v].alias(f"{prefix}lead1_{v}") for v in values]
+    return w.select(*out_cols, *new_cols)
+
+
 def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column,
                 name: str = "row_num", distinct_rows: bool = False) -> DataFrame:
     """Number rows 1..n inside each key by ``order``, as ``row_number()`` would.

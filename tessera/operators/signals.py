@@ -201,7 +201,7 @@ def on_spans(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     marks = changes.unionByName(firsts)
     order = [F.col("epoch"), F.col("signal_id")]
     paired = neighbours(marks, "device_id", order, F.floor(F.col("epoch") / F.lit(chunk_s)), ["epoch", "direction"],
-                        lags=0, leads=1, prefix="next_")
+                        lags=0, leads=1, prefix="next_", order_key=F.struct("epoch", "signal_id"))
     starts = paired.where(F.col("direction") == 1)
     end = F.when(F.col("next_lead1_direction") == -1, F.col("next_lead1_epoch"))
     return starts.select("device_id", F.col("epoch").alias("start_epoch"), end.alias("end_epoch"),

@@ -43,7 +43,7 @@ def weather_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "day", "temp_max")
     distinct = with_copies(w).withColumn("_c", F.col("_copies"))
     n = neighbours(distinct, "station_id", [F.col("day"), F.col("reading_id")], F.year("day"), ["temp_max"],
-                   lags=1, leads=1)
+                   lags=1, leads=1, order_key=F.struct("day", "reading_id"))
     rows = expand(n, "_copies", position="_k")
     prev = F.when(F.col("_k") == 1, F.col("lag1_temp_max")).otherwise(F.col("temp_max"))
     nxt = F.when(F.col("_k") == F.col("_c"), F.col("lead1_temp_max")).otherwise(F.col("temp_max"))

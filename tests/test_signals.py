@@ -151,3 +151,15 @@ def test_numbering_copies_of_one_row(spark):
     got = row_numbers(df, "k", [F.col("v")], F.lit(0), name="rn").collect()
     assert sorted(r.rn for r in got if r.k == "x") == list(range(1, 51))
     assert sorted((r.v, r.rn) for r in got if r.k == "y") == [(2, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_one_row_neighbours_from_aggregates_equal_plain_window(spark, seed):
+    df = spark.createDataFrame(_random_rows(seed, 400, 5), "id long, k string, t long, v int, x double")
+    order = [F.col("t"), F.col("id")]
+    got = neighbours(df, "k", order, F.floor(F.col("t") / 7), ["v", "t"], lags=1, leads=1,
+                     order_key=F.struct("t", "id"))
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("*", F.lag("v", 1).over(w).alias("lag1_v"), F.lag("t", 1).over(w).alias("lag1_t"),
+                     F.lead("v", 1).over(w).alias("lead1_v"), F.lead("t", 1).over(w).alias("lead1_t"))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
