@@ -8,6 +8,7 @@ touches are diffed, so recording a version costs a pass over the changed rows, n
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tessera.plans.loan_history import LOAN_COLUMNS, merge_source
 from tessera.session import scratch_path
 from tessera.tables import read_table
 
+log = logging.getLogger(__name__)
 DEFAULT_CHANGED_AT = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -42,7 +44,8 @@ def loan_append_checked(spark: SparkSession, data_dir: str, root: str | None = N
     staged = staged_inserts(read_table(spark, data_dir, "loan_changes"))
     try:
         result = chg.append_checked(target, staged)
-    except chg.SchemaMismatch:
+    except chg.SchemaMismatch as refused:
+        log.warning("append refused: %s", refused)
         result = target
     result.write.mode("errorifexists").parquet(f"{base}/table")
     return spark.read.parquet(f"{base}/table")
