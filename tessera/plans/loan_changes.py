@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import changes as chg
 from tessera.operators import history as hist
+from tessera.operators.joins import fits_broadcast
 from tessera.plans.loan_history import LOAN_COLUMNS, merge_source
 from tessera.session import scratch_path
 from tessera.tables import read_table
@@ -100,7 +101,8 @@ def loan_merge_upsert(spark: SparkSession, data_dir: str, batch_no: int = 1, roo
     target = read_table(spark, data_dir, "loans").select(*LOAN_COLUMNS)
     source = merge_source(read_table(spark, data_dir, "loan_changes"), batch_no)
     chg.upsert(target, source, "loan_id").write.mode("errorifexists").parquet(f"{base}/table")
-    touched = target.join(F.broadcast(source.select("loan_id")), on="loan_id", how="left_semi")
+    ids = source.select("loan_id")
+    touched = target.join(F.broadcast(ids) if fits_broadcast(ids) else ids, on="loan_id", how="left_semi")
     _record(spark, base, target, hist.diff(touched, source.select(*LOAN_COLUMNS), 1, DEFAULT_CHANGED_AT, "MERGE"))
     return spark.read.parquet(f"{base}/table")
 

@@ -68,7 +68,9 @@ def build_history(loans: DataFrame, changes: DataFrame, load_time: dt.datetime =
     log = log.unionByName(loans.sparkSession.range(1).select(
         F.lit(0).cast("long").alias("_version"), F.lit(load_time).cast("timestamp").alias("_changed_at"),
         F.lit("WRITE").alias("_operation")))
-    stamped = batch_rows.join(F.broadcast(log.select("_version", "_changed_at", "_operation")), on="_version")
+    # One log row per version: broadcast after the same size check as any lookup.
+    stamps = log.select("_version", "_changed_at", "_operation")
+    stamped = batch_rows.join(F.broadcast(stamps) if fits_broadcast(stamps) else stamps, on="_version")
     rows = hist.start_history(loans, load_time).unionByName(
         stamped.select(*LOAN_COLUMNS, *hist.META))
     return ChangeHistory(rows, log, 0)
