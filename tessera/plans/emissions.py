@@ -82,7 +82,7 @@ def emissions_continent_sector_grid(spark: SparkSession, data_dir: str) -> DataF
         F.count(F.lit(1)).alias("reports"), F.coalesce(F.sum("co2_kt"), F.lit(0.0)).alias("co2_kt"))
     sectors = [r[0] for r in emissions.select("sector").distinct().orderBy("sector").collect()]
     wide = cells.groupBy("continent_name").pivot("sector", sectors).agg(
-        F.first(F.struct("reports", "co2_kt")))
+        F.max(F.struct("reports", "co2_kt")))
     continents = countries.select("continent_name").distinct()
     grid = lookup_join(continents, wide, on="continent_name", how="left")
     cells_long = grid.unpivot(["continent_name"], [F.col(f"`{s}`").alias(s) for s in sectors], "sector", "cell")
