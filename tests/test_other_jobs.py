@@ -68,3 +68,10 @@ def test_command_line_runs_a_job(spark, small_dir, scratch):
     written = spark.read.parquet(f"{scratch}/out")
     from tessera.plans import devices
     assert sorted(written.collect()) == sorted(devices.flicker_counts(spark, small_dir, threshold_s=3600).collect())
+
+
+def test_job_listing_names_runnable_jobs():
+    from tessera.__main__ import list_jobs
+    names = dict(list_jobs())
+    assert "devices.flicker_counts" in names and "loan_history.loan_snapshot_as_of_version" in names
+    assert "loan_history.loan_history" not in names
