@@ -124,7 +124,8 @@ def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CH
 def flicker_counts(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
     """``device_id, flicker_count`` for every device with at least one reading, zero counts included.
 
-    Works from the per-cell summary alone: one shuffle of the readings, then only small tables."""
+    Works from the per-cell summary alone: after the readings are de-duplicated and gathered by cell,
+    only small tables move."""
     summary = _cell_summary(_inner_pass(cell_readings(signals, chunk_s), threshold_s), threshold_s)
     per_cell = (F.col("inner_flickers") + F.col("_boundary_flicker").cast("long")
                 + F.col("_first_inner_flicker").cast("long"))
