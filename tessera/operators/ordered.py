@@ -182,7 +182,8 @@ def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column
 
     Identical rows are first grouped with their number of copies (combined before the shuffle), the
     distinct rows are numbered by the copies before them, and each is expanded back into its copies with
-    consecutive numbers, so even a row repeated a third of the table never sits in one task. ``order``
+    consecutive numbers, so even a row repeated a third of the table passes through no shuffle or window
+    as more than one row. ``order``
     must be a total order of distinct rows inside a key. With no keys the numbering is global; its
     per-chunk summary is then the only single-task step, holding one row per distinct chunk value.
     ``distinct_rows`` says the rows are already distinct (one per key of an aggregate, say), which skips
