@@ -41,15 +41,20 @@ def readings(signals: DataFrame) -> DataFrame:
             .distinct())
 
 
-def cell_readings(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def cell_readings(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S, precombine: bool = True) -> DataFrame:
     """Readings as ``_cell`` (device, epoch // chunk_s), ``signal_id, epoch, voltage``, gathered by cell.
 
-    Repeated deliveries are collapsed first by an aggregate that combines them map-side, so even a
-    reading delivered a huge number of times reaches the cell shuffle only a few times. Every consumer
-    reads the same four columns, so plans that use the readings twice share the shuffles."""
-    r = readings(signals)
+    With ``precombine`` (the default), repeated deliveries are collapsed first by an aggregate that
+    combines them map-side, so even a reading delivered a huge number of times reaches the cell shuffle
+    only a few times. Without it the readings go straight to the cell shuffle and are de-duplicated
+    there: one shuffle fewer, for feeds known to repeat deliveries only a little. Every consumer reads
+    the same four columns, so plans that use the readings twice share the shuffles."""
+    if precombine:
+        r = with_cell(readings(signals), "device_id", F.floor(F.col("epoch") / F.lit(chunk_s)))
+        return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL)
+    r = signals.select("device_id", "signal_id", "epoch", "voltage").where(F.col("voltage").isNotNull())
     r = with_cell(r, "device_id", F.floor(F.col("epoch") / F.lit(chunk_s)))
-    return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL)
+    return r.select(CELL, "signal_id", "epoch", "voltage").repartition(CELL).distinct()
 
 
 def _device():
@@ -95,9 +100,9 @@ def _cell_summary(inner: DataFrame, threshold_s: int) -> DataFrame:
                     F.coalesce(first_inner_flicker, F.lit(False)).alias("_first_inner_flicker"))
 
 
-def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S, precombine: bool = True) -> DataFrame:
     """``device_id, signal_id, epoch, direction`` for every step change of every device."""
-    inner = _inner_pass(cell_readings(signals, chunk_s), 1)
+    inner = _inner_pass(cell_readings(signals, chunk_s, precombine), 1)
     inside = inner.where(F.col("_dir").isNotNull()).select(
         _device(), "signal_id", "epoch", F.col("_dir").alias("direction"))
     borders = _cell_summary(inner, 1).where(F.col("_boundary_dir").isNotNull()).select(
@@ -106,9 +111,10 @@ def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFram
     return inside.unionByName(borders)
 
 
-def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S,
+             precombine: bool = True) -> DataFrame:
     """``device_id, signal_id, epoch`` of every flicker."""
-    inner = _inner_pass(cell_readings(signals, chunk_s), threshold_s)
+    inner = _inner_pass(cell_readings(signals, chunk_s, precombine), threshold_s)
     inside = inner.where(F.col("_flicker")).select(_device(), "signal_id", "epoch")
     summary = _cell_summary(inner, threshold_s)
     # The two corrections a cell can need, read from the summary in one pass.
@@ -121,12 +127,13 @@ def flickers(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CH
     return inside.unionByName(corrections.select("device_id", "f.signal_id", "f.epoch"))
 
 
-def flicker_counts(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def flicker_counts(signals: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S,
+                   precombine: bool = True) -> DataFrame:
     """``device_id, flicker_count`` for every device with at least one reading, zero counts included.
 
     Works from the per-cell summary alone: after the readings are de-duplicated and gathered by cell,
     only small tables move."""
-    summary = _cell_summary(_inner_pass(cell_readings(signals, chunk_s), threshold_s), threshold_s)
+    summary = _cell_summary(_inner_pass(cell_readings(signals, chunk_s, precombine), threshold_s), threshold_s)
     per_cell = (F.col("inner_flickers") + F.col("_boundary_flicker").cast("long")
                 + F.col("_first_inner_flicker").cast("long"))
     return summary.groupBy(F.col(f"{CELL}.device_id").alias("device_id")).agg(
@@ -170,10 +177,10 @@ def daily_uptime(signals: DataFrame) -> DataFrame:
                       (F.col("readings_on") / F.col("readings")).cast("double").alias("uptime_share"))
 
 
-def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+def lag_lead(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S, precombine: bool = True) -> DataFrame:
     """Each reading beside its device's previous, second previous and next reading, and the gap since
     the previous one in seconds."""
-    cells = cell_readings(signals, chunk_s)
+    cells = cell_readings(signals, chunk_s, precombine)
     n = neighbours(cells, "device_id", [F.col("epoch"), F.col("signal_id")], None, ["voltage", "epoch"],
                    lags=2, leads=1, keep_cell=True)
     return n.select(

@@ -163,3 +163,11 @@ def test_one_row_neighbours_from_aggregates_equal_plain_window(spark, seed):
     want = df.select("*", F.lag("v", 1).over(w).alias("lag1_v"), F.lag("t", 1).over(w).alias("lag1_t"),
                      F.lead("v", 1).over(w).alias("lead1_v"), F.lead("t", 1).over(w).alias("lead1_t"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_precombining_copies_does_not_change_results(spark, data_root):
+    signals = spark.read.parquet(f"{data_root}/sf0.001/signals.parquet")
+    assert sorted(sig.flicker_counts(signals, 3600).collect()) == sorted(
+        sig.flicker_counts(signals, 3600, precombine=False).collect())
+    assert sorted(sig.step_changes(signals).collect()) == sorted(sig.step_changes(signals, precombine=False).collect())
+    assert sorted(sig.lag_lead(signals).collect()) == sorted(sig.lag_lead(signals, precombine=False).collect())
