@@ -100,12 +100,27 @@ def _cell_summary(inner: DataFrame, threshold_s: int) -> DataFrame:
                     F.coalesce(first_inner_flicker, F.lit(False)).alias("_first_inner_flicker"))
 
 
+def _border_changes(cells: DataFrame) -> DataFrame:
+    """Per cell, the change at its first reading against the previous cell's last voltage (if any).
+
+    Needs only each cell's first reading and last voltage, plain aggregates over the gathered readings,
+    so the ordered window inside the cells is not run a second time for it."""
+    key = F.struct("epoch", "signal_id")
+    s = cells.groupBy(CELL).agg(F.min_by(F.struct("voltage", "epoch", "signal_id"), key).alias("first"),
+                                F.max_by("voltage", key).alias("last_v"))
+    across = Window.partitionBy(F.col(f"{CELL}.device_id")).orderBy(F.col(f"{CELL}._chunk"))
+    prev_v = F.lag("last_v").over(across)
+    return s.select(CELL, "first", F.when(prev_v.isNotNull() & (F.col("first.voltage") != prev_v),
+                                          (F.col("first.voltage") - prev_v).cast("int")).alias("_boundary_dir"))
+
+
 def step_changes(signals: DataFrame, chunk_s: int = DEFAULT_CHUNK_S, precombine: bool = True) -> DataFrame:
     """``device_id, signal_id, epoch, direction`` for every step change of every device."""
-    inner = _inner_pass(cell_readings(signals, chunk_s, precombine), 1)
+    cells = cell_readings(signals, chunk_s, precombine)
+    inner = _inner_pass(cells, 1)
     inside = inner.where(F.col("_dir").isNotNull()).select(
         _device(), "signal_id", "epoch", F.col("_dir").alias("direction"))
-    borders = _cell_summary(inner, 1).where(F.col("_boundary_dir").isNotNull()).select(
+    borders = _border_changes(cells).where(F.col("_boundary_dir").isNotNull()).select(
         F.col(f"{CELL}.device_id").alias("device_id"), F.col("first.signal_id").alias("signal_id"),
         F.col("first.epoch").alias("epoch"), F.col("_boundary_dir").alias("direction"))
     return inside.unionByName(borders)
