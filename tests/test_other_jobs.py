@@ -75,3 +75,11 @@ def test_job_listing_names_runnable_jobs():
     names = dict(list_jobs())
     assert "devices.flicker_counts" in names and "loan_history.loan_snapshot_as_of_version" in names
     assert "loan_history.loan_history" not in names
+
+
+def test_declared_schemas_name_their_columns():
+    from tessera.tables import SCHEMAS, column_names
+    assert column_names("students") == ["student_id", "name", "subjects", "address", "total_days_present",
+                                        "total_days", "total_marks"]
+    # Flat schemas: one column per comma-separated field.
+    assert all(len(column_names(t)) == SCHEMAS[t].count(",") + 1 for t in ("loans", "signals", "flights"))
