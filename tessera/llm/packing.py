@@ -8,6 +8,7 @@ the sequence length, not on the number of documents, and it equals packing the p
 """
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,20 +22,40 @@ from tessera.llm.texts import slices
 from tessera.session import checkpoint_root
 from tessera.tables import read_table
 
+AFTER_LETTER = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n])")
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
+def folded(text: str) -> str:
+    """The text in lower case, as the tokenizer reads it, where that is sure to change nothing else."""
+    return text.lower() if text.isascii() and "<|" not in text else text
+
+
 class Encoder:
-    """Token ids of texts. Spaces and line feeds separate tokens of the tokenizer, so the chunks between them
-    are encoded once and remembered."""
+    """Token ids of texts. Spaces and line feeds separate tokens of the tokenizer, as does the border between a
+    letter and punctuation, so the chunks between them are encoded once and remembered."""
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
-        self.ids, self.begins, self.used, self.lengths = np.empty(1 << 16, np.uint32), [], 0, []
+        self.ids, self.used = np.empty(1 << 16, "<u4"), 0
+        self.begins = self.lengths = np.empty(0, np.int64)
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks in a row, and the number of ids of each. Many chunks are encoded as one text with a
+        mark between them that none of them holds."""
+        if len(self.mark) != 1 or any("\0" in c for c in chunks):
+            each = [self.tokenizer.encode(c, add_special_tokens=False).ids for c in chunks]
+            return np.array([i for ids in each for i in ids], "<u4"), np.array([len(ids) for ids in each], np.int64)
+        text = " \0 ".join(chunks)
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        marks = np.flatnonzero(ids == self.mark[0])
+        return np.delete(ids, marks), np.diff(np.r_[-1, marks, len(ids)]) - 1
 
     def learn(self, chunks: set[str]) -> None:
         """After this call every one of ``chunks`` has a place."""
@@ -42,29 +63,27 @@ class Encoder:
         if len(self.place) + len(new) > self.limit:
             self.forget()
             new = list(chunks)
-        for start in range(0, len(new), 20_000):
-            some = new[start:start + 20_000]
-            for chunk, encoded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                ids = encoded.ids
-                if self.used + len(ids) > len(self.ids):
-                    self.ids = np.concatenate([self.ids, np.empty(len(self.ids) + len(ids), np.uint32)])
-                self.ids[self.used:self.used + len(ids)] = ids
-                self.place[chunk] = len(self.begins)
-                self.begins.append(self.used)
-                self.lengths.append(len(ids))
-                self.used += len(ids)
+        for start in range(0, len(new), 2000):
+            some = new[start:start + 2000]
+            ids, lengths = self.encode_chunks(some)
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty(len(self.ids) // 2 + len(ids), "<u4")])
+            self.ids[self.used:self.used + len(ids)] = ids
+            self.place.update(zip(some, range(len(self.begins), len(self.begins) + len(some))))
+            self.begins = np.r_[self.begins, self.used + np.cumsum(lengths) - lengths]
+            self.lengths = np.r_[self.lengths, lengths]
+            self.used += len(ids)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end mark 0."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [AFTER_LETTER.sub(r" \1", folded(text)).replace("\n", " ").split(" ") for text in texts]
         self.learn(set().union(*split))
-        begins, lengths = np.array(self.begins), np.array(self.lengths)
         for chunks in split:
             at = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
-            n = lengths[at]
+            n = self.lengths[at]
             ends = np.cumsum(n)
             ids = np.zeros(int(ends[-1]) + 1, "<u4")
-            ids[:-1] = self.ids[np.repeat(begins[at] - ends + n, n) + np.arange(ends[-1])]
+            ids[:-1] = self.ids[np.repeat(self.begins[at] - ends + n, n) + np.arange(ends[-1])]
             yield ids
 
 

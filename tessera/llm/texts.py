@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def slices(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
+def slices(texts: pd.Series, chars: int = 500_000) -> Iterator[list[str]]:
     """The texts in order (null: empty), in runs of about ``chars`` characters, so that what is computed
     per run stays small however long the texts of a batch are. One longer text is a run by itself."""
     run, size = [], 0
@@ -28,7 +28,7 @@ def slices(texts: pd.Series, chars: int = 2_000_000) -> Iterator[list[str]]:
 class WordCache(dict):
     """Results by word, computed by ``compute`` for many new words at once and forgotten when full."""
 
-    def __init__(self, compute: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[str]], list], limit: int = 200_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

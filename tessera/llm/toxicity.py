@@ -79,8 +79,8 @@ def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def margins(words: list[str], weights: np.ndarray, bias: float) -> np.ndarray:
     """Signed distance of each word from the machine's boundary; of a very long word, that of its worst piece."""
     out = np.empty(len(words))
-    for start in range(0, len(words), 50_000):
-        split = [pieces(w) for w in words[start:start + 50_000]]
+    for start in range(0, len(words), 10_000):
+        split = [pieces(w) for w in words[start:start + 10_000]]
         flat = [p for ps in split for p in ps]
         owners, hashes, values = subsequences(flat)
         each = np.bincount(owners, weights[hashes] * values, len(flat)) + bias
@@ -109,8 +109,8 @@ def fit_machine(positive: list[str], negative: list[str], landmarks: list[str])
 
     def kernel(words: list[str]) -> np.ndarray:
         parts = []
-        for start in range(0, len(words), 1000):
-            some = [pieces(w)[0] for w in words[start:start + 1000]]
+        for start in range(0, len(words), 250):
+            some = [pieces(w)[0] for w in words[start:start + 250]]
             owners, hashes, values = subsequences(some)
             keep = place[hashes] >= 0
             dense = np.zeros((len(some), len(used)), np.float32)
