@@ -8,7 +8,6 @@ the sequence length, not on the number of documents, and it equals packing the p
 """
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +21,6 @@ from tessera.llm.texts import slices
 from tessera.session import checkpoint_root
 from tessera.tables import read_table
 
-AFTER_LETTER = re.compile(r"(?<=[^\W\d_])([.,])(?=[ \n])")
 PIECES = "array<struct<piece: int, start: long, length: long, ids_crc32: long>>"
 
 
@@ -31,11 +29,21 @@ def folded(text: str) -> str:
     return text.lower() if text.isascii() and "<|" not in text else text
 
 
+def chunks_of(text: str) -> list[str]:
+    """The text cut where no token can reach across: at spaces and line feeds, and before a full stop or comma that
+    follows a letter and ends a word."""
+    text = folded(text).replace("\n", " ")
+    for mark in ".,":
+        *parts, last = text.split(f"{mark} ")
+        text = "".join([f"{p} {mark} " if p[-1:].isalpha() else f"{p}{mark} " for p in parts] + [last])
+    return text.split(" ")
+
+
 class Encoder:
     """Token ids of texts. Spaces and line feeds separate tokens of the tokenizer, as does the border between a
     letter and punctuation, so the chunks between them are encoded once and remembered."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
@@ -76,7 +84,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end mark 0."""
-        split = [AFTER_LETTER.sub(r" \1", folded(text)).replace("\n", " ").split(" ") for text in texts]
+        split = [chunks_of(text) for text in texts]
         self.learn(set().union(*split))
         for chunks in split:
             at = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
