@@ -40,12 +40,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | C
 def semi_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` occurs in ``right`` (each left row at most once; nulls never match).
 
-    Only the distinct keys of ``right`` take part, so repeated right rows cost nothing extra."""
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    Both sides are plain, so adaptive execution can split a key that is very frequent on the left."""
+    keys = right.select(key).where(F.col(key).isNotNull())
     return left.join(keys, on=key, how="left_semi").select(*left.columns)
 
 
 def anti_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Rows of ``left`` whose ``key`` occurs nowhere in ``right``; rows with a null key are kept."""
-    keys = right.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = right.select(key).where(F.col(key).isNotNull())
     return left.join(keys, on=key, how="left_anti").select(*left.columns)

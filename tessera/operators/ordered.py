@@ -192,7 +192,7 @@ def row_numbers(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column
     distinct = df.withColumn("_copies", F.lit(1).cast("long")) if distinct_rows else with_copies(df)
     offsets = weighted_offsets(distinct, keys, order, chunk, "_copies", "_start")
     numbered = expand(offsets, "_copies", position=name, start_col="_start")
-    return numbered.select(*df.columns, F.col(name).cast("int").alias(name))
+    return numbered.select(*df.columns, F.col(name).cast("long").alias(name))
 
 
 def running_total(df: DataFrame, keys: str | Sequence[str], order_col: str, value: str, chunk: Column,

@@ -32,6 +32,16 @@ def maintenance_alerts(spark: SparkSession, data_dir: str, threshold_s: int = 1,
     return sig.maintenance_alerts(read_table(spark, data_dir, "signals"), threshold_s, limit)
 
 
+def partition_profile(spark: SparkSession, data_dir: str, parts: int = 5) -> DataFrame:
+    """How evenly the readings spread over ``parts`` parts when each device's readings stay together: readings,
+    devices and the readings of the busiest device per part. Devices are counted first, so no part is built."""
+    devices = read_table(spark, data_dir, "signals").groupBy("device_id").agg(F.count("*").alias("n"))
+    filled = devices.groupBy(F.pmod(F.xxhash64("device_id"), F.lit(parts)).cast("int").alias("part")).agg(
+        F.sum("n").alias("rows"), F.count("*").alias("devices"), F.max("n").alias("largest_device_rows"))
+    every = spark.range(parts).select(F.col("id").cast("int").alias("part"))
+    return every.join(filled, "part", "left").na.fill(0)
+
+
 def daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of readings with the signal on, per device and UTC day."""
     return sig.daily_uptime(read_table(spark, data_dir, "signals"))

@@ -103,7 +103,8 @@ def loan_merge_upsert(spark: SparkSession, data_dir: str, batch_no: int = 1, roo
     chg.upsert(target, source, "loan_id").write.mode("errorifexists").parquet(f"{base}/table")
     ids = source.select("loan_id")
     touched = target.join(F.broadcast(ids) if fits_broadcast(ids) else ids, on="loan_id", how="left_semi")
-    _record(spark, base, target, hist.diff(touched, source.select(*LOAN_COLUMNS), 1, DEFAULT_CHANGED_AT, "MERGE"))
+    merged = chg.upsert(touched, source, "loan_id", check_unique=False)  # every copy of a repeated loan changes
+    _record(spark, base, target, hist.diff(touched, merged, 1, DEFAULT_CHANGED_AT, "MERGE"))
     return spark.read.parquet(f"{base}/table")
 
 

@@ -96,6 +96,12 @@ def saved_history(spark: SparkSession, history: ChangeHistory, root: str) -> Cha
     return ChangeHistory(rows.select(*LOAN_COLUMNS, *hist.META), spark.read.parquet(f"{root}/log"), history.baseline)
 
 
+def log_version(spark: SparkSession, root: str, version: int, at: dt.datetime, operation: str) -> None:
+    """Add a version to the log of the history saved under ``root``."""
+    spark.range(1).select(F.lit(version).cast("long").alias("_version"), F.lit(at).cast("timestamp").alias("_changed_at"),
+                          F.lit(operation).alias("_operation")).write.mode("append").parquet(f"{root}/log")
+
+
 def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
                        root: str | None = None) -> DataFrame:
     """The signed change history of the loan table over all staged batches.
@@ -136,8 +142,10 @@ def loan_restore_version(spark: SparkSession, data_dir: str, to_version: int = 0
     saved = saved_history(spark, loan_history(spark, data_dir), base)
     new_version = hist.restore(saved, to_version, restored_at)
     new_version.write.mode("append").partitionBy("_version").parquet(f"{base}/rows")
+    latest = hist.latest_version(saved)
+    log_version(spark, base, latest + 1, restored_at, "RESTORE")
     back = spark.read.parquet(f"{base}/rows").withColumn("_version", F.col("_version").cast("long"))
-    return back.where(F.col("_version") == hist.latest_version(saved) + 1).select(*LOAN_COLUMNS, *hist.META)
+    return back.where(F.col("_version") == latest + 1).select(*LOAN_COLUMNS, *hist.META)
 
 
 def deleted_loan_ids(changes: DataFrame) -> DataFrame:
@@ -158,6 +166,7 @@ def loan_reinsert_from_version(spark: SparkSession, data_dir: str, version: int
     chosen.select(*LOAN_COLUMNS).transform(lambda d: hist.start_history(d, at, "INSERT")) \
         .withColumn("_version", F.lit(latest + 1).cast("long")) \
         .write.mode("append").partitionBy("_version").parquet(f"{base}/rows")
+    log_version(spark, base, latest + 1, at, "INSERT")
     current = hist.as_of(saved, latest, KEY, touched_loans(spark, data_dir, latest))
     return current.select(*LOAN_COLUMNS).unionByName(chosen.select(*LOAN_COLUMNS))
 

@@ -12,11 +12,12 @@ from tessera.streaming.flickers import last_reports
 
 
 def device_flicker_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1, root: str | None = None,
-                          max_files_per_trigger: int = 16) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Each device's last live flicker report over the signal stream.
 
-    At most ``max_files_per_trigger`` new files enter one micro-batch, which bounds how many readings of
-    one busy device its state function holds at once."""
+    The backlog is one micro-batch, ordered by arrival, so the way the feed is cut into files does not matter.
+    ``max_files_per_trigger`` bounds how many readings of a busy device its state function holds at once; set it
+    only for feeds whose files were written one after another in arrival order."""
     base = root or scratch_path(spark, "flicker-stream")
     jobs.run(jobs.flicker_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/reports",
                                  f"{base}/_checkpoint", threshold_s, max_files_per_trigger=max_files_per_trigger))
@@ -56,7 +57,7 @@ def loan_stream_source_counts(spark: SparkSession, data_dir: str, root: str | No
     base = root or scratch_path(spark, "loan-source-counts")
     counts = jobs.source_counts(jobs.table_stream(spark, jobs.table_file_glob(data_dir, "loans"), "loans"))
     jobs.run(jobs.complete_to_parquet(counts, f"{base}/counts", f"{base}/_checkpoint"))
-    return spark.read.parquet(f"{base}/counts").select("workload_source", "count").orderBy("workload_source")
+    return jobs.latest_result(spark, f"{base}/counts").select("workload_source", "count").orderBy("workload_source")
 
 
 def loan_stream_window_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def loan_stream_window_counts(spark: SparkSession, data_dir: str, root: str | No
     base = root or scratch_path(spark, "loan-window-counts")
     counts = jobs.window_counts(jobs.table_stream(spark, jobs.table_file_glob(data_dir, "loans"), "loans"))
     jobs.run(jobs.complete_to_parquet(counts, f"{base}/counts", f"{base}/_checkpoint"))
-    return spark.read.parquet(f"{base}/counts")
+    return jobs.latest_result(spark, f"{base}/counts")
 
 
 DEVICE_FLICKER_STREAM_SQL = """

@@ -17,6 +17,11 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path)
 
 
+def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with names from the header line and all columns text."""
+    return spark.read.csv(path, header=True)
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with names from the header line and types inferred from the values."""
     return spark.read.csv(path, header=True, inferSchema=True)
@@ -34,11 +39,18 @@ def read_delimited(spark: SparkSession, path: str, schema: str | StructType, sep
 def read_csv_drop_malformed(spark: SparkSession, path: str, schema: str | StructType, sep: str = "$",
                             header: bool = False) -> DataFrame:
     """Delimited text with a declared schema, dropping every line whose field count differs from the
-    schema's or whose values do not fit its types. All columns are read, so column pruning cannot change
-    what counts as malformed."""
-    df = (spark.read.schema(schema).option("sep", sep).option("header", header)
-          .option("mode", "DROPMALFORMED").csv(path))
-    return df.select(*df.columns)
+    schema's or whose values do not fit its types. Each record is one line.
+
+    Every line is parsed whole before it is judged, so counts and column subsets drop the same lines as reading
+    all columns does. With ``header``, lines that hold just the column names are left out."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", `_malformed` string"
+    lines = spark.read.text(path).where(F.length("value") > 0)
+    if header:
+        lines = lines.where(F.col("value") != sep.join(f.name for f in fields))
+    options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
+    rows = lines.select(F.from_csv("value", ddl, options).alias("row")).where("row._malformed is null")
+    return rows.select("row.*").drop("_malformed")
 
 
 def count_lines(spark: SparkSession, path: str) -> DataFrame:

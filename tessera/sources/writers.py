@@ -31,16 +31,18 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
 
 
 def fingerprint(df: DataFrame) -> tuple:
-    """Row count and two order-insensitive sums of 64-bit hashes of whole rows (different seeds).
+    """Row count and two order-insensitive sums of 64-bit hashes of whole rows (different seeds,
+    hashed first so that the sums are independent; whether each value is null is hashed too, since a null leaves
+    a hash unchanged).
 
     Equal multisets give equal fingerprints; different ones collide only by chance (two independent
     64-bit sums). It is one scan with map-side partial sums and no shuffle of rows, so comparing a
     large written copy with its source stays cheap."""
-    cols = [F.col(c) for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     row = df.select(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols, F.lit(17)).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.xxhash64(*cols, F.lit(91)).cast("decimal(38,0)")).alias("h2"),
+        F.sum(F.xxhash64(F.lit(17), *cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.lit(91), *cols).cast("decimal(38,0)")).alias("h2"),
     ).first()
     return row["n"], row["h1"], row["h2"]
 

@@ -14,8 +14,9 @@ Batch cuts therefore never change the result, and with no late readings the fina
 batch operator :func:`tessera.operators.signals.flicker_counts`. The work is vectorized with numpy over
 each device's batch, and state is checkpointed with the query's progress.
 
-With ``idle_timeout`` set, a device that has sent nothing for that long (in event time, driven by a
-watermark on the reading's epoch) is reported again with ``idle`` true; ``evict`` also frees its state.
+With ``idle_timeout`` set, a device from which nothing has arrived for that long (driven by a watermark on the
+arrival time) is reported again with ``idle`` true; ``evict`` also frees its state. A reading that was emitted
+long ago but arrives in order is not late for the watermark, so it is counted like any other.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 REPORT_SCHEMA = "device_id string, flicker_count bigint, late_signals bigint, timestamp timestamp, idle boolean"
 STATE_SCHEMA = ("last_epoch long, last_signal long, last_voltage int, last_change long, "
-                "flicker_count long, late_signals long")
+                "flicker_count long, late_signals long, last_arrival_ms long")
 
 
 def _advance(state: tuple | None, batch: pd.DataFrame, threshold_s: int) -> tuple:
@@ -93,7 +94,7 @@ def _state_function(threshold_s: int, idle_timeout_ms: int | None, evict: bool):
     def count_flickers(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         device = key[0]
         if state.hasTimedOut:
-            saved = state.get
+            saved = state.get[:-1]
             if evict:
                 state.remove()
             else:
@@ -101,14 +102,17 @@ def _state_function(threshold_s: int, idle_timeout_ms: int | None, evict: bool):
             yield _report(device, saved, True)
             return
         frames = [b for b in batches if len(b)]
-        current = state.get if state.exists else None
+        *current, arrival = state.get if state.exists else (None,)
+        current = tuple(current) or None
         if frames:
-            current = _advance(current, pd.concat(frames, ignore_index=True), threshold_s)
+            readings = pd.concat(frames, ignore_index=True)
+            current = _advance(current, readings, threshold_s)
+            arrival = max(arrival or 0, int(readings["arrival_ms"].max()))
         if current is None:
             return
-        state.update(current)
-        if idle_timeout_ms is not None and current[0] is not None:
-            state.setTimeoutTimestamp(current[0] * 1000 + idle_timeout_ms)
+        state.update((*current, arrival))
+        if idle_timeout_ms is not None:
+            state.setTimeoutTimestamp(max(arrival + idle_timeout_ms, state.getCurrentWatermarkMs() + 1))
         yield _report(device, current, False)
     return count_flickers
 
@@ -120,17 +124,16 @@ def flicker_reports(signals: DataFrame, threshold_s: int = 1, idle_timeout: str
 
     Without ``idle_timeout`` there is no timeout and a report is emitted for each device in each batch
     where it has readings. With it (for example ``"10 minutes"``) idle devices are re-reported once the
-    event-time watermark passes their last reading plus the timeout; the watermark then also makes Spark
-    drop readings that arrive more than ``watermark`` behind the newest reading, before they are counted."""
+    watermark on ``received_at`` passes their last arrival plus the timeout. Files may be up to ``watermark``
+    out of arrival order; Spark drops readings beyond that before they are counted."""
     readings = signals.where(F.col("voltage").isNotNull()).select(
-        "device_id", "signal_id", "epoch", "voltage", "received_at")
+        "device_id", "signal_id", "epoch", "voltage", "received_at", F.unix_millis("received_at").alias("arrival_ms"))
     timeout_ms = None
     timeout_kind = GroupStateTimeout.NoTimeout
     if idle_timeout is not None:
         timeout_ms = _duration_ms(idle_timeout)
         timeout_kind = GroupStateTimeout.EventTimeTimeout
-        readings = (readings.withColumn("event_time", F.timestamp_seconds("epoch"))
-                    .withWatermark("event_time", watermark))
+        readings = readings.withWatermark("received_at", watermark)
     return readings.groupBy("device_id").applyInPandasWithState(
         _state_function(threshold_s, timeout_ms, evict), REPORT_SCHEMA, STATE_SCHEMA, "append", timeout_kind)
 

@@ -45,10 +45,13 @@ def append_to_parquet(stream: DataFrame, target: str, checkpoint: str, available
     return _trigger(writer, available_now, every).start(target)
 
 
-def run(query: StreamingQuery, timeout_s: int = 600) -> None:
-    """Wait for an available-now query to finish; the query is always stopped and failures re-raised."""
+def run(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an available-now query to finish, however long its backlog takes unless ``timeout_s`` is given;
+    the query is always stopped and failures re-raised."""
     try:
-        if not query.awaitTermination(timeout_s):
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
             raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
         if query.exception() is not None:
             raise query.exception()
@@ -111,14 +114,26 @@ def read_loan_table(spark: SparkSession, root: str) -> DataFrame:
 
 def complete_to_parquet(result: DataFrame, target: str, checkpoint: str, available_now: bool = True,
                         every: str = DEFAULT_TRIGGER) -> StreamingQuery:
-    """Keep the complete result of a streaming aggregate in a Parquet folder, rewritten each batch."""
+    """Keep the complete result of a streaming aggregate below ``target``, for :func:`latest_result`.
+
+    Each batch writes a folder of its own and is published only when that is complete, so readers never see a
+    part of a result, and a failed write leaves the last one in place. A batch that is run again after a failure
+    replaces its own folder."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        batch.write.mode("overwrite").parquet(f"{target}/results/{batch_id}")
+        done = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        done.write.mode("overwrite").parquet(f"{target}/published/batch={batch_id}")
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, every).start()
 
 
+def latest_result(spark: SparkSession, target: str) -> DataFrame:
+    """The newest published result of :func:`complete_to_parquet`."""
+    batch_id = spark.read.schema("batch_id long").parquet(f"{target}/published").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{target}/results/{batch_id}")
+
+
 def source_counts(loans: DataFrame) -> DataFrame:
     """Running count of rows per workload source (complete mode keeps every group)."""
     return loans.groupBy("workload_source").count()

@@ -82,9 +82,9 @@ def test_stream_counts_equal_batch_counts(spark, small_dir, scratch):
     loans = spark.read.parquet(f"{small_dir}/loans.parquet")
     stream = jobs.table_stream(spark, f"{small_dir}/[l]oans.parquet", "loans")
     jobs.run(jobs.complete_to_parquet(jobs.source_counts(stream), f"{scratch}/c", f"{scratch}/ck1"))
-    assert same_multiset(spark.read.parquet(f"{scratch}/c"), loans.groupBy("workload_source").count())
+    assert same_multiset(jobs.latest_result(spark, f"{scratch}/c"), loans.groupBy("workload_source").count())
     jobs.run(jobs.complete_to_parquet(jobs.window_counts(stream), f"{scratch}/w", f"{scratch}/ck2"))
-    windows = spark.read.parquet(f"{scratch}/w")
+    windows = jobs.latest_result(spark, f"{scratch}/w")
     assert windows.agg(F.sum("count")).first()[0] == loans.count()
     assert windows.where(F.unix_seconds("window_start") % 10 != 0).count() == 0
 
