@@ -9,14 +9,15 @@ products, the trained machine folds into one weight per subsequence and scores w
 Only sentences of labelled documents are learnt from, and a sentence of a toxic document need not be toxic
 itself. The most telling words of the toxic sentences start as positive examples; each training pass then adds
 toxic-only words that the machine finds similar, and clean words that it mistakes. A document scores as its
-worst word, mapped to a probability on documents that the machine has not seen.
+two worst words, mapped to a probability on documents that the machine has not seen.
 """
 
+import heapq
 import math
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -39,11 +40,12 @@ GAPS = [(a, b, c) for a, b, c in combinations(range(1, SPAN), LENGTH - 1)]
 
 
 class Model(NamedTuple):
-    """Weight per subsequence, offset of the machine, and slope and offset of the document probability."""
+    """Weight per subsequence, offset of the machine, and slopes (worst and second worst word) and offset of the
+    document probability."""
 
     weights: np.ndarray
     bias: float
-    slope: float
+    slopes: np.ndarray
     shift: float
 
 
@@ -89,6 +91,13 @@ def margins(words: list[str], weights: np.ndarray, bias: float) -> np.ndarray:
     return out
 
 
+def worst_two(margins: Iterable[float]) -> list[float]:
+    """The two highest different margins of a document's words: a clean text may hold one word that resembles an
+    insult by chance, but hardly two. A single word counts twice; without words both are -3."""
+    worst = heapq.nlargest(2, set(margins)) or [-3.0]
+    return [worst[0], worst[-1]]
+
+
 def words_of(text: str) -> set[str]:
     """Distinct words of a text, with runs of single characters joined to one word."""
     words = set(text.split())
@@ -181,7 +190,7 @@ def train(sentences: pd.DataFrame, share: float, landmarks: int = 320, passes: i
         parts += [{d: ws for i, (d, ws) in enumerate(each.items()) if (i % 3 == 0) == held}
                   for each in map(without_copies, all_words)]
     clean, toxic, held_clean, held_toxic = parts
-    constant = Model(np.zeros(1 << BITS, np.float32), 0.0, 0.0, math.log(max(share, 1e-3) / max(1 - share, 1e-3)))
+    constant = Model(np.zeros(1 << BITS, np.float32), 0.0, np.zeros(2), math.log(max(share, 1e-3) / max(1 - share, 1e-3)))
     if not toxic or not clean:
         return constant
     positive = telling_words(toxic, clean)[:2000]
@@ -205,25 +214,26 @@ def train(sentences: pd.DataFrame, share: float, landmarks: int = 320, passes: i
             alike = margins(suspects, weights, bias)
             positive += [w for w, s in zip(suspects, alike) if s > 0.5]
             suspects = [w for w, s in zip(suspects, alike) if s <= 0.5]
-    worst = [max(margins(sorted(ws), weights, bias), default=-2.0) for ws in (*held_clean.values(), *held_toxic.values())]
-    slope, shift = fit_probability(np.array(worst), len(held_clean), len(held_toxic), share)
-    return Model(weights, bias, slope, shift)
+    worst = [worst_two(margins(sorted(ws), weights, bias).tolist())
+             for ws in (*held_clean.values(), *held_toxic.values())]
+    slopes, shift = fit_probability(np.array(worst).reshape(-1, 2), len(held_clean), len(held_toxic), share)
+    return Model(weights, bias, slopes, shift)
 
 
-def fit_probability(worst: np.ndarray, clean: int, toxic: int, share: float) -> tuple[float, float]:
-    """Slope and offset of the logistic curve from a document's worst margin to its probability, weighted to
+def fit_probability(worst: np.ndarray, clean: int, toxic: int, share: float) -> tuple[np.ndarray, float]:
+    """Slopes and offset of the logistic curve from a document's two worst margins to its probability, weighted to
     the true share of toxic documents. With few held-out documents the curve stays near a prior one."""
-    x = np.r_[np.clip(worst, -3, 3), [1.0, -1.0] * 3]
+    x = np.r_[np.clip(worst, -3, 3), np.repeat([1.0, -1.0] * 3, 2).reshape(-1, 2)]
     y = np.r_[np.zeros(clean), np.ones(toxic), [0.98, 0.02] * 3]
     weight = np.r_[np.full(clean, (1 - share) / max(clean, 1)), np.full(toxic, share / max(toxic, 1))] * (clean + toxic)
     weight = np.r_[weight, np.ones(6)]
-    design, beta = np.c_[x, np.ones(len(x))], np.array([3.0, 0.0])
+    design, prior, hold = np.c_[x, np.ones(len(x))], np.array([2.0, 1.0, 0.0]), np.array([0.02, 0.02, 0.002])
+    beta = prior.copy()
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ beta))
-        slopes = (design * (weight * p * (1 - p))[:, None]).T @ design + np.diag([0.02, 0.002])
-        change = np.linalg.solve(slopes, design.T @ (weight * (y - p)) - np.array([0.02, 0.002]) * (beta - [3.0, 0.0]))
-        beta += np.clip(change, -2, 2)
-    return max(float(beta[0]), 0.1), float(beta[1])
+        curvature = (design * (weight * p * (1 - p))[:, None]).T @ design + np.diag(hold)
+        beta += np.clip(np.linalg.solve(curvature, design.T @ (weight * (y - p)) - hold * (beta - prior)), -2, 2)
+    return np.maximum(beta[:2], 0.05), float(beta[2])
 
 
 def labelled_sentences(documents: DataFrame, labels: DataFrame, usable, per_class: int,
@@ -251,13 +261,11 @@ def score_texts(documents: DataFrame, model: Model, column: str = "toxicity") ->
                 each = [words_of(text) for text in texts]
                 cache.learn(set().union(*each))
                 for words in each:
-                    top = max(words, key=cache.__getitem__, default=None)
-                    if top is not None:
-                        level = cache[top]
-                        top = min(w for w in words if cache[w] == level)
-                    worst.append(-3.0 if top is None else level)
-                    evidence.append(top)
-            scores = 1 / (1 + np.exp(-(model.slope * np.clip(worst, -3, 3) + model.shift)))
+                    levels = {cache[w] for w in words}
+                    level = max(levels, default=None)
+                    worst.append(worst_two(levels))
+                    evidence.append(min((w for w in words if cache[w] == level), default=None))
+            scores = 1 / (1 + np.exp(-(np.clip(worst, -3, 3).reshape(-1, 2) @ model.slopes + model.shift)))
             yield pd.DataFrame({"score": scores, "evidence": evidence})
 
     apply = F.pandas_udf(score, "score double, evidence string")

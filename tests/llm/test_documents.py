@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -132,3 +133,17 @@ def test_licence_rules_take_the_most_specific_match(spark):
     rows = spark.createDataFrame([(1, text), (2, None), (3, "no terms")], DOCS)
     found = {r.doc_id: r.l for r in rows.select("doc_id", licences.licences(F.col("text")).alias("l")).collect()}
     assert [x.licence for x in found[1]] == ["MIT", "Apache-2.0"] and found[2] == found[3] == []
+
+
+def test_patterns_agree_with_plain_searches_and_stand_long_runs():
+    """Random strings and long runs of one character are made up for the test."""
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+    draw = random.Random(3)
+    for i in range(20_000):
+        text = "".join(draw.choices("aB1.@-_ é" if i % 2 else "12.. 0", k=draw.randint(0, 30)))
+        want = [(m.start(), 0, m.end()) for m in email.finditer(text)]
+        want += [(m.start(), 1, m.end()) for m in address.finditer(text) if all(int(n) <= 255 for n in m[0].split("."))]
+        assert [x for x in personal_data.well_formed(text) if x[1] < 2] == sorted(want)
+    assert personal_data.well_formed("1" * 200_000) == personal_data.well_formed("a" * 200_000 + "@") == []
+    assert personal_data.well_formed("0" * 5000 + ".1.1.1") == [(0, 1, 5006)]

@@ -62,3 +62,9 @@ def test_quality_of_odd_texts_is_a_probability(spark):
     assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     assert scores[1] == scores[2] and scores[3] == scores[4]
     assert quality.score_texts(rows.limit(0), quality.context_vectors(rows.limit(0)), net).count() == 0
+
+
+def test_a_second_bad_word_counts_beside_the_worst():
+    assert toxicity.worst_two([0.2, 0.9, 0.9, -1.0]) == [0.9, 0.2]
+    assert toxicity.worst_two([0.5]) == [0.5, 0.5]
+    assert toxicity.worst_two([]) == [-3.0, -3.0]
