@@ -17,8 +17,8 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting stops after ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows. Each task counts its own rows; none are moved for it."""
+    return df.count() <= max_rows
 
 
 def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
@@ -32,7 +32,10 @@ def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str] | Column, how: str = "left",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a lookup table, broadcasting the lookup when its size is proven small."""
+    """Join a fact table to a stored lookup table, broadcasting the lookup when its size is proven small.
+
+    A side that is computed first is better joined plainly: adaptive execution knows its size by then, while the
+    count here would compute it a second time."""
     side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
     return facts.join(side, on=on, how=how)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import any_keyword, contains_ci, leading_code, strip_leading_code
 from tessera.functions.time import local_wall, parse_utc, seconds_between, utc_date
 from tessera.operators import clean
-from tessera.operators.joins import anti_join, lookup_join, semi_join
+from tessera.operators.joins import anti_join, semi_join
 from tessera.operators.ordered import row_numbers
 from tessera.session import scratch_path
 from tessera.tables import column_names, read_table
@@ -184,14 +184,14 @@ def _situations(spark, data_dir) -> DataFrame:
 def calls_incidents_inner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each call row paired with each situation recorded for its incident."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
-    return lookup_join(calls, _situations(spark, data_dir), on="incident_number", how="inner").select(
+    return calls.join(_situations(spark, data_dir), on="incident_number", how="inner").select(
         *CALL_COLUMNS, "primary_situation")
 
 
 def calls_incidents_left(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call row, with its incident's situation where one exists."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
-    return lookup_join(calls, _situations(spark, data_dir), on="incident_number", how="left").select(
+    return calls.join(_situations(spark, data_dir), on="incident_number", how="left").select(
         *CALL_COLUMNS, "primary_situation")
 
 
@@ -202,7 +202,7 @@ def calls_incidents_right(spark: SparkSession, data_dir: str) -> DataFrame:
     by an inner join, where a large side can be broadcast or a skewed key split."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
     situations = _situations(spark, data_dir)
-    matched = lookup_join(calls, situations, on="incident_number", how="inner")
+    matched = calls.join(situations, on="incident_number", how="inner")
     lonely = anti_join(situations, calls, "incident_number")
     return matched.select(*CALL_COLUMNS, "primary_situation").unionByName(
         lonely.select(*[F.lit(None).cast(t).alias(c) if c != "incident_number" else F.col(c)
@@ -218,7 +218,7 @@ def calls_incidents_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     no call names."""
     calls = _calls(spark, data_dir).select(*CALL_COLUMNS)
     situations = _situations(spark, data_dir)
-    matched = lookup_join(calls, situations, on="incident_number", how="inner").select(
+    matched = calls.join(situations, on="incident_number", how="inner").select(
         "call_number", "unit_id", F.col("incident_number").alias("call_incident_number"), "incident_number",
         "call_type", "orig_priority", "primary_situation")
     calls_only = anti_join(calls, situations, "incident_number").select(
