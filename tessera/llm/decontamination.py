@@ -162,13 +162,14 @@ def find_passages(text: str, passages: Passages) -> list[tuple[int, int, int, in
 
 
 def passages_in(text: Column, shared: Broadcast) -> Column:
-    """Array of the broadcast passages found in each text."""
+    """Array of the broadcast passages found in each text. Declared nondeterministic, or Spark would search every
+    text a second time to filter the rows before it explodes the array."""
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([find_passages(text, shared.value) if text else []
                              for texts in slices(batch) for text in texts])
 
-    return F.pandas_udf(find, HITS)(text)
+    return F.pandas_udf(find, HITS).asNondeterministic()(text)
 
 
 def mark_passages(documents: DataFrame, benchmark: DataFrame, column: str = "leaks", size: int = 96,
