@@ -87,8 +87,9 @@ def index(items: list[tuple[int, str]], size: int, edits: float, q: int) -> Pass
 
 
 def candidates(codes: np.ndarray, passages: Passages) -> np.ndarray:
-    """Rows ``(passage, diagonal)`` of bands that share enough q-grams; a band starts at its diagonal and is
-    twice the passage's edit budget wide, plus one, so that every region within the budget lies in one."""
+    """Rows ``(passage, diagonal)`` of bands that share enough q-grams. A band starts at its diagonal and is made of
+    two neighbouring strips, each as wide as the passage's edit budget plus one. A region within the budget
+    touches at most two neighbouring strips, so it lies in the band that starts with the first of them."""
     hashes = gram_hashes(codes, passages.q)
     at = np.flatnonzero(passages.known[hashes >> np.uint32(32 - BITS)])
     first = np.searchsorted(passages.hashes, hashes[at])
@@ -101,15 +102,12 @@ def candidates(codes: np.ndarray, passages: Passages) -> np.ndarray:
     diagonal = np.repeat(at, count) - passages.places[entry]
     width = passages.budgets[number] + 1
     band = (diagonal + passages.lengths[number]) // width
-    found = []
-    for shift in (0, 1):
-        key = number * (len(codes) + 1024) * 2 + band - shift + 1
-        keys, where, shared = np.unique(key, return_index=True, return_counts=True)
-        who = number[where]
-        enough = shared >= passages.lengths[who] + 1 - passages.q * (passages.budgets[who] + 1)
-        begin = (band[where] - shift) * width[where] - passages.lengths[who]
-        found.append(np.c_[who, begin][enough])
-    return np.unique(np.concatenate(found), axis=0)
+    keys, where, shared = np.unique(number * (len(codes) + passages.codes.shape[1] + 2) + band, return_index=True,
+                                    return_counts=True)
+    shared[:-1] += np.where(np.diff(keys) == 1, shared[1:], 0)
+    who = number[where]
+    enough = shared >= passages.lengths[who] + 1 - passages.q * (passages.budgets[who] + 1)
+    return np.c_[who, band[where] * width[where] - passages.lengths[who]][enough]
 
 
 def align(codes: np.ndarray, found: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:

@@ -114,6 +114,21 @@ def test_exact_and_edited_passages_are_found_and_others_are_not(spark):
     assert all(r.leaks == [] for r in none)
 
 
+def test_edited_passages_are_found_on_every_diagonal():
+    rng = random.Random(8)
+    for size in (60, 96):
+        item = "".join(rng.choice("abcdefghijklmnop") for _ in range(size))
+        passages = decontamination.index([(1, item)], 96, 0.08, 8)
+        budget = int(passages.budgets[0])
+        places = [size * (i + 1) // (budget + 1) for i in range(budget)]
+        longer = "".join("z" * (i in places) + c for i, c in enumerate(item))
+        shorter = "".join(c for i, c in enumerate(item) if i not in places)
+        for offset in range(3 * (budget + 1)):
+            for edited in (longer, shorter):
+                found = decontamination.find_passages("." * offset + edited + "." * 50, passages)
+                assert [(f[0], f[3]) for f in found] == [(1, budget)]
+
+
 def test_personal_data_is_found_and_masked(spark):
     # All values are made up for the test.
     text = "Ä jo.81@mail.example.com, 10.0.0.7 or +1 (555) 010-7788 4111111111111111; not 10.0.0.999 or version 2.0"
