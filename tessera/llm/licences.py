@@ -1,7 +1,8 @@
 """Licences in texts, recognised sentence by sentence.
 
-A text's sentences are brought to a plain form and looked up among known licence sentences. The identifiers found,
-in order, are then matched against rules: a licence is present where its rule's identifiers follow each other with
+A text's sentences are brought to a plain form and looked up among known licence sentences. A known sentence may
+span several parts of a text, since colons, abbreviations and line breaks before capitals also end a part. The
+identifiers found, in order, are then matched against rules: a licence is present where its rule's identifiers follow each other with
 no other licence sentence between them. Rules are tried in their listed order, and a sentence counts for one rule.
 """
 
@@ -16,7 +17,8 @@ from tessera.llm.texts import slices
 from tessera.tables import read_table
 
 FOUND = "array<struct<licence: string, start: int, end: int>>"
-BREAKS = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=[A-Z(*])")
+# A part also begins at "nor the names of", which follows a holder's name in the third BSD clause.
+BREAKS = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=[A-Z(*])|\s(?=nor\s[\s#*/]*the\s[\s#*/]*names\s)")
 
 # Licence sentences in plain form (lower case, words and numbers only) and their identifiers.
 SENTENCES = {
@@ -41,12 +43,14 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-name",
 }
 
 # Rules in the order in which they are tried: licence and the identifiers that make it up.
 RULES = [
     ("MIT", ("mit-name", "mit-grant", "mit-notice")), ("MIT", ("mit-grant", "mit-notice")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-name", "apache-use", "apache-copy")), ("Apache-2.0", ("apache-name", "apache-use")),
     ("GPL-3.0-or-later", ("gpl3-later", "gpl-warranty")), ("GPL-2.0-or-later", ("gpl2-later", "gpl-warranty")),
@@ -56,6 +60,8 @@ RULES = [
     ("MPL-2.0", ("mpl-name",)),
 ]
 MARK = re.compile(r"licen[sc]|permi|redistribut|copyright|warrant|creative", re.I)
+BEGINNINGS = {s[:m.end()] for s in SENTENCES for m in re.finditer(r"\w+", s)}
+FIRST = re.compile(rf"[^a-z0-9]*(?:{'|'.join(sorted({s.split()[0] for s in SENTENCES}))})(?![a-z0-9])", re.I)
 
 
 def plain(sentence: str) -> str:
@@ -67,13 +73,27 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
     """``(identifier, start, end)`` of the known sentences of a text, in order."""
     if not MARK.search(text):
         return []
-    found, start = [], 0
+    parts, start = [], 0
     for end, after in [*((m.start(), m.end()) for m in BREAKS.finditer(text)), (len(text), len(text))]:
-        if end - start < 2000 and MARK.search(text, start, end):
-            known = SENTENCES.get(plain(text[start:end]))
-            if known:
-                found.append((known, start, end))
+        parts.append((start, end))
         start = after
+    found, i = [], 0
+    while i < len(parts):
+        start, following = parts[i][0], i + 1
+        if FIRST.match(text, *parts[i]):
+            words, known = "", None
+            for j in range(i, len(parts)):
+                more = plain(text[slice(*parts[j])]) if parts[j][1] - parts[j][0] < 2000 else "too long"
+                if not more:
+                    continue
+                words = f"{words} {more}".lstrip()
+                if words not in BEGINNINGS:
+                    break
+                if words in SENTENCES:
+                    known, following = (SENTENCES[words], start, parts[j][1]), j + 1
+            if known:
+                found.append(known)
+        i = following
     return found
 
 
