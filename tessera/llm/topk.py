@@ -81,9 +81,16 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return [(scores.astype(np.int64), found) for scores, found in best]
 
 
-def usable(vector: Column, size: int) -> Column:
-    """Whether the vector has ``size`` components, none null, NaN or infinite."""
-    return (F.size(vector) == size) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+def usable(vector: Column) -> Column:
+    """Whether the vector has components, none null, NaN or infinite."""
+    return (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+
+
+def usual_size(vectors: DataFrame, column: str) -> int:
+    """The most frequent size of the arrays in ``column``, the larger of equally frequent ones; 0 without rows."""
+    sizes = vectors.groupBy(F.size(column).alias("size")).count()
+    most = sizes.orderBy(F.desc("count"), F.desc("size")).first()
+    return most["size"] if most else 0
 
 
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, query_block: int = 2048,
@@ -125,9 +132,10 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, query_bl
 
 def nearest_vectors(spark: SparkSession, data_dir: str, scale: int = 64) -> DataFrame:
     """The 20 highest inner products of every vector whose id is divisible by 20 with all other vectors, on
-    components scaled and rounded down to integers. Vectors with null or non-finite components take no part."""
+    components scaled and rounded down to integers. Vectors with null or non-finite components take no part, nor do
+    those that differ in size from most of the others."""
     table = read_table(spark, data_dir, "embeddings").where("vec_id is not null and embedding is not null")
-    widest = table.agg(F.max(F.size("embedding"))).first()[0] or 0
-    table = table.where(usable(F.col("embedding"), widest)).select(
+    table = table.where(usable(F.col("embedding")))
+    table = table.where(F.size("embedding") == usual_size(table, "embedding")).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
     return top_matches(table.where("vec_id % 20 = 0"), table)

@@ -50,3 +50,11 @@ def test_search_equals_brute_force(spark):
         assert rows.vec_id.tolist() == np.arange(400)[others][order].tolist()
         assert rows.score.tolist() == scores[others][order].tolist()
     assert topk.top_matches(table.limit(0), table).count() == 0 and topk.top_matches(table.limit(3), table.limit(3)).count() == 6
+
+
+def test_stray_sizes_do_not_displace_the_usual_vectors(spark, scratch):
+    # The vectors of other sizes, and the one with a null, are deliberately malformed for the test.
+    rows = [(i, [float(i), 1.0]) for i in range(1, 41)] + [(50, [1.0] * 3), (60, [1.0, None, 1.0, 1.0]), (80, [1.0, None])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = topk.nearest_vectors(spark, scratch).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {20: 20, 40: 20} and found.vec_id.max() == 40
