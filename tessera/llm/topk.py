@@ -98,12 +98,14 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, query_bl
     """The ``k`` candidates of highest inner product for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have a long ``vec_id`` and an integer array ``vector``, all of one size. A query does not match
-    candidates of its own id; ties go to the smaller id; a query with fewer candidates gets them all. Blocks of
-    queries meet blocks of candidates, so a task holds one of each, and only the ``k`` best of each meeting move on.
+    candidates of its own id; ties go to the smaller id; a query with fewer candidates gets them all. Rows that
+    repeat an id and its vector count once, in both tables. Blocks of queries meet blocks of candidates, so a task
+    holds one of each, and only the ``k`` best of each meeting move on.
     """
     checkpoint_root(queries.sparkSession)
 
     def blocks(table: DataFrame, size: int, name: str) -> DataFrame:
+        table = table.select("vec_id", "vector").distinct()
         parts = max(1, -(-table.count() // size))
         block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).alias(name)
         grouped = table.groupBy(block).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))

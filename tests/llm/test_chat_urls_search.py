@@ -52,6 +52,13 @@ def test_search_equals_brute_force(spark):
     assert topk.top_matches(table.limit(0), table).count() == 0 and topk.top_matches(table.limit(3), table.limit(3)).count() == 6
 
 
+def test_repeated_rows_leave_room_for_all_neighbours(spark):
+    rows = [(i, [i, 1]) for i in range(1, 41)]
+    table = spark.createDataFrame(rows + [rows[19]] * 5 + [rows[39]] * 5, "vec_id long, vector array<long>")
+    found = topk.top_matches(table.where("vec_id = 20"), table, 20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in range(40, 19, -1) if i != 20]
+
+
 def test_stray_sizes_do_not_displace_the_usual_vectors(spark, scratch):
     # The vectors of other sizes, and the one with a null, are deliberately malformed for the test.
     rows = [(i, [float(i), 1.0]) for i in range(1, 41)] + [(50, [1.0] * 3), (60, [1.0, None, 1.0, 1.0]), (80, [1.0, None])]
