@@ -37,6 +37,8 @@ PIECE = 24
 SPACED = re.compile(r"(?<!\S)\w(?:\s+\w){2,}(?!\S)")
 NOT_WORD = re.compile(r"[\W_]+")
 GAPS = [(a, b, c) for a, b, c in combinations(range(1, SPAN), LENGTH - 1)]
+# Score from which a document counts as toxic, both in reports and when documents are dropped.
+TOXIC_FROM = 0.3
 
 
 class Model(NamedTuple):
@@ -280,7 +282,7 @@ def fit(spark: SparkSession, data_dir: str, per_class: int = 1500) -> Model:
     return train(sentences, share)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Toxicity of every document: ``doc_id``, ``held_out`` (never learnt from), ``score``, ``predicted``
     (1 from ``threshold`` on) and the worst word as ``evidence``."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -289,7 +291,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
                          (F.col("toxicity.score") >= threshold).cast("int").alias("predicted"), "toxicity.evidence")
 
 
-def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str,
+               threshold: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``threshold``, with the columns they came with."""
     scored = score_texts(documents, fit(spark, data_dir), "_toxicity")
     return scored.where(F.col("_toxicity.score") < threshold).select(*documents.columns)

@@ -68,3 +68,13 @@ def test_a_second_bad_word_counts_beside_the_worst():
     assert toxicity.worst_two([0.2, 0.9, 0.9, -1.0]) == [0.9, 0.2]
     assert toxicity.worst_two([0.5]) == [0.5, 0.5]
     assert toxicity.worst_two([]) == [-3.0, -3.0]
+
+
+def test_documents_reported_as_toxic_are_the_ones_dropped(spark, scratch, monkeypatch):
+    documents = spark.createDataFrame([(i, str(i / 10)) for i in range(10)], "doc_id long, text string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    monkeypatch.setattr(toxicity, "fit", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score_texts", lambda rows, model, column="toxicity": rows.withColumn(
+        column, F.struct(F.col("text").cast("double").alias("score"), F.lit("word").alias("evidence"))))
+    clean = {r.doc_id for r in toxicity.toxicity_scores(spark, scratch).where("predicted = 0").collect()}
+    assert {r.doc_id for r in toxicity.drop_toxic(spark, documents, scratch).collect()} == clean
