@@ -129,6 +129,18 @@ def near_links(fingerprints: DataFrame, radius: int = 3, tile: int = 32_768) ->
     return pairs.repartition(spread).mapInPandas(compare, "a long, b long")
 
 
+def smallest_of_groups(marked: DataFrame, column: str, radius: int = 3) -> DataFrame:
+    """``fingerprint`` and ``smallest`` of every distinct fingerprint: the least value of ``column`` that can be
+    reached over fingerprints that differ in at most ``radius`` bits."""
+    first = marked.groupBy("fingerprint").agg(F.min(column).alias("first")).checkpoint()
+    groups = connected_components(near_links(first, radius)).withColumnRenamed("node", "fingerprint")
+    named = first.join(groups, "fingerprint", "left")
+    component = F.coalesce("component", "fingerprint")
+    smallest = named.groupBy(component.alias("component")).agg(F.min("first").alias("smallest")).checkpoint()
+    named = named.select("fingerprint", component.alias("component")).join(smallest, "component")
+    return named.select("fingerprint", "smallest").checkpoint()
+
+
 def near_duplicates(documents: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id`` of every document: the smallest id that can be
     reached over fingerprints that differ in at most ``radius`` bits.
@@ -136,14 +148,8 @@ def near_duplicates(documents: DataFrame, words: int = 3, radius: int = 3) -> Da
     Equal fingerprints, those of null and empty texts included, belong together. Rows that repeat an id are
     kept. A document without a near duplicate is its own component."""
     marked = documents.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
-    first = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    groups = connected_components(near_links(first, radius)).withColumnRenamed("node", "fingerprint")
-    named = first.join(groups, "fingerprint", "left")
-    component = F.coalesce("component", "fingerprint")
-    smallest = named.groupBy(component.alias("component")).agg(F.min("first").alias("component_id")).checkpoint()
-    named = named.select("fingerprint", component.alias("component")).join(smallest, "component")
-    return marked.join(named.select("fingerprint", "component_id").checkpoint(), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return marked.join(smallest_of_groups(marked, "doc_id", radius), "fingerprint").select(
+        "doc_id", "fingerprint", F.col("smallest").alias("component_id"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +159,20 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with its columns."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One row of each near-duplicate group, with its columns: the one with the smallest id, null ids last.
+
+    Rows are told apart by a hash of all their columns, so ids may be null or repeat. Only rows that are equal in
+    every column share it; where such a row is kept, its copies are made one."""
+    row_hash = F.xxhash64(*documents.columns, *[F.isnull(c) for c in documents.columns])
+    marked = documents.select(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"),
+                              row_hash.alias("kept_hash"), fingerprint(F.col("text")).alias("fingerprint"))
+    marked = marked.groupBy(*marked.columns).agg(F.count("*").alias("copies")).select(
+        "fingerprint", F.struct("unnamed", "kept_id", "kept_hash", "copies").alias("row")).checkpoint()
+    kept = smallest_of_groups(marked, "row").select("smallest.*").distinct().checkpoint()
+    hashed = documents.withColumn("_row_hash", row_hash)
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        same = (F.col("_row_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
+        return hashed.join(some, same, "left_semi").select(*documents.columns)
+
+    return rows_of(kept.where("copies = 1")).unionByName(rows_of(kept.where("copies > 1")).distinct())

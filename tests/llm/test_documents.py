@@ -63,6 +63,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    a, b, c, d, e = (" ".join(f"{name}{i}" for i in range(50)) for name in "abcde")
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, c), (1, c), (1, d), (2, d), (0, d), (3, e), (None, e)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, a), (None, b), (1, c), (0, d), (3, e)]
+    assert simhash.drop_near_duplicates(spark, docs.limit(0), "").count() == 0
+
+
 def test_packing_plan_is_best_fit_decreasing():
     rng = random.Random(2)
     for size in (10, 64):
