@@ -13,6 +13,7 @@ between them, under the names that sites commonly give these parts.
 from __future__ import annotations
 
 import html
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -212,7 +213,7 @@ def judge(x: np.ndarray, sizes: list[int], net: Network) -> np.ndarray:
     return total
 
 
-def train(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 6, batch: int = 24, seed: int = 7) -> Network:
+def train(pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 5, batch: int = 24, seed: int = 7) -> Network:
     """The network for ``(inputs, labels)`` of pages. A label is 1 for article text, 0 for anything else."""
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.1, (2, INPUTS, 4 * HIDDEN)).astype(np.float32),
@@ -292,26 +293,26 @@ FURNITURE = {
 TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form", "comments": "section"}
 
 
-def new_layout(prose: list[str], rng: np.random.Generator) -> list[Block]:
+def new_layout(prose: list[str], rng: random.Random) -> list[Block]:
     """A page made from texts of real ones: an article, with furniture before, inside and after it."""
     page: list[Block] = []
     outer = [rng.choice(["div", "section", "div wrapper", "div container", "div row", "div page", "div site"])
-             for _ in range(rng.integers(0, 4))]
+             for _ in range(rng.randrange(0, 4))]
     outer = ["html", "body", *outer]
 
     def own_name() -> list[str]:
         """At times a name that only this site uses."""
-        return ["".join(rng.choice(list("abcdefghilmnoprstu"), rng.integers(1, 6)))] if rng.random() < 0.3 else []
+        return ["".join(rng.choices("abcdefghilmnoprstu", k=rng.randrange(1, 6)))] if rng.random() < 0.3 else []
 
     def add(path: list[str], text: str, linked: float, main: bool) -> None:
         page.append(Block(frozenset(NAME_SLOTS[w] for part in path for w in part.split()), " ".join(text.split()) or "-", linked, main))
 
     def passage() -> str:
-        text = prose[rng.integers(len(prose))]
+        text = prose[rng.randrange(len(prose))]
         some = text.split()
         if rng.random() < 0.4:
-            begin = rng.integers(len(some))
-            text = " ".join(some[begin:begin + rng.integers(3, 40)])
+            begin = rng.randrange(len(some))
+            text = " ".join(some[begin:begin + rng.randrange(3, 40)])
         return text
 
     def furniture(kind: str, around: list[str]) -> None:
@@ -322,21 +323,21 @@ def new_layout(prose: list[str], rng: np.random.Generator) -> list[Block]:
         linked = kind in ("menu", "share") or kind in ("footer", "sidebar") and rng.random() < 0.6
         if rng.random() < 0.2:
             add([*path, rng.choice(["h2", "h3", "h4", "div title"])], rng.choice(texts), 0, False)
-        for _ in range(rng.integers(1, 9 if kind in ("menu", "sidebar", "comments") else 4)):
+        for _ in range(rng.randrange(1, 9 if kind in ("menu", "sidebar", "comments") else 4)):
             leaf = "ul li" if linked else rng.choice(["p", "div", "", "li", "p", "article comment" if kind == "comments" else "p"])
             own = rng.random() < (0.7 if kind == "comments" else 0.3)
             text = passage() if own else rng.choice(texts)
-            text = " ".join(text.split()[:rng.integers(1, 6)]) if linked and own else text
+            text = " ".join(text.split()[:rng.randrange(1, 6)]) if linked and own else text
             add([*path, leaf], text, float(linked), False)
 
-    for kind in rng.permutation(["notice", "header", "menu", "menu", "advert", "sidebar", "form"])[:rng.integers(0, 6)]:
+    for kind in rng.sample(["notice", "header", "menu", "menu", "advert", "sidebar", "form"], rng.randrange(0, 6)):
         furniture(kind, outer)
     tag = rng.choice(["div", "div", "article", "main", "main article", "section", "td"])
     inner = [*outer, *tag.split(), *own_name()]
     if rng.random() < 0.7:
         inner.append(rng.choice(ARTICLE_NAMES))
     if rng.random() < 0.8:
-        add([*inner, rng.choice(["h1", "h1", "header h1", "h2", "h1 title"])], " ".join(passage().split()[:rng.integers(2, 14)]), 0, True)
+        add([*inner, rng.choice(["h1", "h1", "header h1", "h2", "h1 title"])], " ".join(passage().split()[:rng.randrange(2, 14)]), 0, True)
     for _ in range(rng.choice([1, 2, 4, 8, 16, 30])):
         leaf = rng.choice(["p"] * 12 + ["h2", "h3", "ul li", "ol li", "blockquote", "blockquote p", "", "div", "pre", "table tr td", "figure figcaption"])
         add([*inner, leaf], passage(), float(rng.random() < 0.05), True)
@@ -349,21 +350,21 @@ def new_layout(prose: list[str], rng: np.random.Generator) -> list[Block]:
     return page
 
 
-def learn_layouts(pages: DataFrame, sample: int = 300, layouts: int = 3000, longest: int = 200_000) -> Network:
+def learn_layouts(pages: DataFrame, sample: int = 300, layouts: int = 2000, longest: int = 200_000) -> Network:
     """A network for these pages, from about ``sample`` of them (none longer than ``longest`` characters) and
     ``layouts`` new arrangements of their texts."""
     count = pages.count()
     share = F.pmod(F.xxhash64("html"), F.lit(1_000_000_007)) / 1_000_000_007
     chosen = pages.where((F.length("html") <= longest) & (share < sample / max(count, 1))).select("html").limit(2 * sample)
     known = [blocks(row["html"]) for row in chosen.collect()]
-    rng, words = np.random.default_rng(3), Slots(WORDS)
+    rng, words = random.Random(3), Slots(WORDS)
     prose = sorted({b.text for page in known for b in page if b.main is not False and len(b.text) >= 40})
     if not prose:
         prose = sorted(t for _, texts in FURNITURE.values() for t in texts.split("; ") if len(t) >= 20)
     marked = [[b._replace(main=bool(b.main)) for b in page] for page in known if any(b.main for b in page)]
     made = [new_layout(prose, rng) for _ in range(layouts)]
     # A long page teaches with a stretch of its blocks, so that no batch grows with it.
-    made += [page[begin:begin + 80] for page in marked for begin in [int(rng.integers(max(1, len(page) - 79)))]]
+    made += [page[begin:begin + 80] for page in marked for begin in [rng.randrange(max(1, len(page) - 79))]]
     return train([(features(page, words), np.array([b.main for b in page], np.float32)) for page in made])
 
 
