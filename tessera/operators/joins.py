@@ -21,12 +21,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.count() <= max_rows
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the checkpoint folder, for results that are read more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialized_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Write a derived table (a per-group summary) once to the checkpoint folder and report whether it is
     small enough to broadcast. The join then reads the written copy, so the summary is not computed a
     second time, and its lineage is cut."""
-    checkpoint_root(df.sparkSession)
-    written = df.checkpoint(eager=True)
+    written = materialized(df)
     return written, fits_broadcast(written, max_rows)
 
 

@@ -15,24 +15,33 @@ def device_flicker_stream(spark: SparkSession, data_dir: str, threshold_s: int =
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Each device's last live flicker report over the signal stream.
 
-    The backlog is one micro-batch, ordered by arrival, so the way the feed is cut into files does not matter.
-    ``max_files_per_trigger`` bounds how many readings of a busy device its state function holds at once; set it
-    only for feeds whose files were written one after another in arrival order."""
+    The backlog is one micro-batch, ordered by arrival, so the way the feed is cut into files does not matter. Set
+    ``max_files_per_trigger`` only for feeds whose files were written one after another in arrival order."""
     base = root or scratch_path(spark, "flicker-stream")
     jobs.run(jobs.flicker_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/reports",
                                  f"{base}/_checkpoint", threshold_s, max_files_per_trigger=max_files_per_trigger))
-    return last_reports(spark.read.parquet(f"{base}/reports"))
+    return last_reports(jobs.flicker_reports(spark, f"{base}/reports"))
 
 
-def device_idle_reports(spark: SparkSession, data_dir: str, threshold_s: int = 1, idle_timeout: str = "10 minutes",
-                        evict: bool = False, root: str | None = None, max_files_per_trigger: int = 16) -> DataFrame:
-    """Every report of the flicker stream with idle re-reports: a device silent for ``idle_timeout`` of
-    event time is reported again (``idle`` true), and with ``evict`` its state is freed."""
+def device_idle_reports(spark: SparkSession, data_dir: str, threshold_s: int = 1, idle_timeout_s: int = 600,
+                        evict: bool = False, root: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every report of the flicker stream with idle re-reports: a device from which nothing has arrived for
+    ``idle_timeout_s`` seconds is reported again (``idle`` true), and with ``evict`` its state is freed."""
     base = root or scratch_path(spark, "idle-reports")
     jobs.run(jobs.flicker_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/reports",
-                                 f"{base}/_checkpoint", threshold_s, idle_timeout=idle_timeout, evict=evict,
+                                 f"{base}/_checkpoint", threshold_s, idle_timeout_s=idle_timeout_s, evict=evict,
                                  max_files_per_trigger=max_files_per_trigger))
-    return spark.read.parquet(f"{base}/reports")
+    return jobs.flicker_reports(spark, f"{base}/reports")
+
+
+def device_alert_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1, lookback_s: int = 600, limit: int = 5,
+                        root: str | None = None) -> DataFrame:
+    """The alerts raised while the signal feed arrives: each time a device's flickers within ``lookback_s`` seconds reach
+    ``limit``, so that it can be repaired before it fails."""
+    base = root or scratch_path(spark, "device-alerts")
+    jobs.run(jobs.alert_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/alerts", f"{base}/_checkpoint",
+                               threshold_s, lookback_s, limit))
+    return jobs.device_alerts(spark, f"{base}/alerts")
 
 
 def signal_stream_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,147 +1,134 @@
-"""Live flicker counts per device with Structured Streaming and ``applyInPandasWithState``.
+"""Live flicker counts and alerts per device.
 
-Per device the state holds a constant number of values: the last accepted reading (epoch, signal id,
-voltage), the epoch of the last step change, the flicker count and the number of late readings. Each
-micro-batch hands a device's new readings to :func:`_advance`, which
+A micro-batch is worked off with the same windows as the batch operators, so that the readings of one busy device are
+spread over many tasks. What a device's earlier batches left behind is a state of a few values: its last accepted
+reading, the time of its last step change, its counts and its latest flickers. In the next batch this state stands
+before the device's new readings as one more row, which every window then carries along.
 
-1. orders them by arrival (``received_at``, then ``signal_id``);
-2. skips *late* readings: those whose (epoch, signal_id) is not above every earlier-arrived reading of
-   the device, repeated deliveries included, and counts them;
-3. finds step changes and flickers among the accepted readings, continuing from the saved last reading
-   and last change, so a flicker that spans two micro-batches is counted once.
-
-Batch cuts therefore never change the result, and with no late readings the final count equals the
-batch operator :func:`tessera.operators.signals.flicker_counts`. The work is vectorized with numpy over
-each device's batch, and state is checkpointed with the query's progress.
-
-With ``idle_timeout`` set, a device from which nothing has arrived for that long (driven by a watermark on the
-arrival time) is reported again with ``idle`` true; ``evict`` also frees its state. A reading that was emitted
-long ago but arrives in order is not late for the watermark, so it is counted like any other.
+Readings are taken in order of arrival (``received_at``, then ``signal_id``). A reading is *late* if an earlier one of
+its device has a greater or equal (epoch, signal_id); late readings, repeated deliveries included, are counted and
+skipped. The others ascend, so step changes and flickers follow from their neighbours. As long as batches are cut along
+the order of arrival, where they are cut never changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-REPORT_SCHEMA = "device_id string, flicker_count bigint, late_signals bigint, timestamp timestamp, idle boolean"
-STATE_SCHEMA = ("last_epoch long, last_signal long, last_voltage int, last_change long, "
-                "flicker_count long, late_signals long, last_arrival_ms long")
-
-
-def _advance(state: tuple | None, batch: pd.DataFrame, threshold_s: int) -> tuple:
-    """Fold one batch of a device's readings into its state; returns the new state."""
-    if state is None:
-        last_epoch, last_signal, last_voltage, last_change, flickers, late = None, None, None, None, 0, 0
-    else:
-        last_epoch, last_signal, last_voltage, last_change, flickers, late = state
-    batch = batch.sort_values(["received_at", "signal_id"], kind="stable")
-    epoch = batch["epoch"].to_numpy(dtype=np.int64)
-    signal = batch["signal_id"].to_numpy(dtype=np.int64)
-    voltage = batch["voltage"].to_numpy(dtype=np.int64)
-    n = len(epoch)
-    if n == 0:
-        return state
-
-    # Dense ranks of the (epoch, signal_id) keys give a single comparable number per reading.
-    order = np.lexsort((signal, epoch))
-    ranks = np.empty(n, dtype=np.int64)
-    sorted_keys = np.stack([epoch[order], signal[order]], axis=1)
-    new_key = np.ones(n, dtype=bool)
-    new_key[1:] = np.any(sorted_keys[1:] != sorted_keys[:-1], axis=1)
-    ranks[order] = np.cumsum(new_key)
-    before = np.zeros(n, dtype=np.int64)
-    if n > 1:
-        before[1:] = np.maximum.accumulate(ranks)[:-1]
-    late_mask = ranks <= before
-    if last_epoch is not None:
-        late_mask |= (epoch < last_epoch) | ((epoch == last_epoch) & (signal <= last_signal))
-    late += int(late_mask.sum())
-
-    keep = ~late_mask
-    e, s, v = epoch[keep], signal[keep], voltage[keep]
-    if len(e):
-        prev_v = np.concatenate([[last_voltage if last_voltage is not None else v[0]], v[:-1]])
-        changed = v != prev_v
-        if last_voltage is None:
-            changed[0] = False
-        change_epochs = e[changed]
-        change_dirs = (v - prev_v)[changed]
-        if len(change_epochs):
-            prev_change = np.concatenate([[last_change if last_change is not None else -1], change_epochs[:-1]])
-            has_prev = np.ones(len(change_epochs), dtype=bool)
-            if last_change is None:
-                has_prev[0] = False
-            flickers += int(((change_dirs == 1) & has_prev & (change_epochs - prev_change <= threshold_s)).sum())
-            last_change = int(change_epochs[-1])
-        last_epoch, last_signal, last_voltage = int(e[-1]), int(s[-1]), int(v[-1])
-    return (last_epoch, last_signal, last_voltage, last_change, flickers, late)
-
-
-def _report(device: str, state: tuple, idle: bool) -> pd.DataFrame:
-    last_epoch, _, _, _, flickers, late = state
-    stamp = pd.to_datetime(last_epoch, unit="s", utc=True) if last_epoch is not None else pd.NaT
-    return pd.DataFrame({"device_id": [device], "flicker_count": [flickers], "late_signals": [late],
-                         "timestamp": [stamp], "idle": [idle]})
-
-
-def _state_function(threshold_s: int, idle_timeout_ms: int | None, evict: bool):
-    def count_flickers(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        device = key[0]
-        if state.hasTimedOut:
-            saved = state.get[:-1]
-            if evict:
-                state.remove()
-            else:
-                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + idle_timeout_ms)
-            yield _report(device, saved, True)
-            return
-        frames = [b for b in batches if len(b)]
-        *current, arrival = state.get if state.exists else (None,)
-        current = tuple(current) or None
-        if frames:
-            readings = pd.concat(frames, ignore_index=True)
-            current = _advance(current, readings, threshold_s)
-            arrival = max(arrival or 0, int(readings["arrival_ms"].max()))
-        if current is None:
-            return
-        state.update((*current, arrival))
-        if idle_timeout_ms is not None:
-            state.setTimeoutTimestamp(max(arrival + idle_timeout_ms, state.getCurrentWatermarkMs() + 1))
-        yield _report(device, current, False)
-    return count_flickers
-
-
-def flicker_reports(signals: DataFrame, threshold_s: int = 1, idle_timeout: str | None = None,
-                    evict: bool = False, watermark: str = "10 minutes") -> DataFrame:
-    """Streaming reports ``device_id, flicker_count, late_signals, timestamp, idle`` from a streaming
-    signal DataFrame (``device_id, signal_id, epoch, voltage, received_at``); null voltages are ignored.
-
-    Without ``idle_timeout`` there is no timeout and a report is emitted for each device in each batch
-    where it has readings. With it (for example ``"10 minutes"``) idle devices are re-reported once the
-    watermark on ``received_at`` passes their last arrival plus the timeout. Files may be up to ``watermark``
-    out of arrival order; Spark drops readings beyond that before they are counted."""
-    readings = signals.where(F.col("voltage").isNotNull()).select(
-        "device_id", "signal_id", "epoch", "voltage", "received_at", F.unix_millis("received_at").alias("arrival_ms"))
-    timeout_ms = None
-    timeout_kind = GroupStateTimeout.NoTimeout
-    if idle_timeout is not None:
-        timeout_ms = _duration_ms(idle_timeout)
-        timeout_kind = GroupStateTimeout.EventTimeTimeout
-        readings = readings.withWatermark("received_at", watermark)
-    return readings.groupBy("device_id").applyInPandasWithState(
-        _state_function(threshold_s, timeout_ms, evict), REPORT_SCHEMA, STATE_SCHEMA, "append", timeout_kind)
-
-
-def _duration_ms(text: str) -> int:
-    amount, unit = text.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(float(amount) * scale * 1000)
+
+from tessera.operators.joins import materialized
+from tessera.operators.ordered import CELL, highest_before, neighbours, with_cell
+from tessera.operators.signals import DEFAULT_CHUNK_S
+
+REPORTS = "device_id string, flicker_count bigint, late_signals bigint, timestamp timestamp, idle boolean"
+ALERTS = "device_id string, signal_id bigint, epoch bigint, recent_flickers bigint"
+#: ``due`` is when the device counts as idle, unless it is heard from; ``recent`` its latest flickers, oldest first.
+STATE = ("device_id string, epoch bigint, signal_id bigint, voltage int, changed bigint, flicker_count bigint, "
+         "late_signals bigint, heard timestamp, due timestamp, recent array<struct<epoch: bigint, signal_id: bigint>>")
+_KEY = ("epoch", "signal_id")
+
+
+def marked_readings(signals: DataFrame, state: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """The distinct readings of a batch and the state's rows (``received_at`` null) with ``late``, ``changed`` (epoch of a
+    step change), ``flicker`` and ``copies``.
+
+    Rows are gathered in cells of one device and ``chunk_s`` seconds of arrival. What happens inside a cell is found in
+    one pass and written down; the few values that cross from cell to cell follow from a summary."""
+    arrived = signals.where(F.col("voltage").isNotNull()).groupBy(
+        "device_id", *_KEY, "voltage", "received_at").agg(F.count("*").alias("copies"))
+    rows = arrived.unionByName(state.select("device_id", *_KEY, "voltage", F.col("changed").alias("_saved")), allowMissingColumns=True)
+    rows = with_cell(rows, "device_id", F.floor(F.unix_seconds("received_at") / F.lit(chunk_s))).repartition(CELL)
+    arrival = [F.col(c) for c in ("received_at", "signal_id", "epoch", "voltage")]
+    rows = highest_before(rows, "device_id", arrival, None, F.struct(*_KEY), "_seen")
+    rows = rows.withColumn("late", F.coalesce(F.struct(*_KEY) <= F.col("_seen"), F.lit(False)))
+
+    # Late readings stand behind the others of their cell, so that they are nobody's predecessor.
+    order = Window.partitionBy(CELL).orderBy("late", *_KEY)
+    rows = rows.withColumn("_step", F.when(~F.col("late"), F.col("voltage") - F.lag("voltage").over(order)))
+    rows = rows.withColumn("_first", ~F.col("late") & F.lag("voltage").over(order).isNull())
+    rows = rows.withColumn("_change", F.coalesce("_saved", F.when(F.col("_step") != 0, F.col("epoch"))))
+    rows = rows.withColumn("_earlier", F.max("_change").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+    rows = materialized(rows)
+
+    accepted = F.when(~F.col("late"), F.struct(*_KEY))
+    cells = rows.groupBy(CELL).agg(F.min_by(F.struct("voltage", "epoch"), accepted).alias("first"),
+                                   F.max_by("voltage", accepted).alias("last"), F.max("_change").alias("_change"))
+    before = Window.partitionBy(f"{CELL}.device_id").orderBy(f"{CELL}._chunk").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("_border_step", F.col("first.voltage") - F.last("last", ignorenulls=True).over(before))
+    cells = cells.withColumn("_border", F.when(F.col("_border_step") != 0, F.col("first.epoch")))
+    cells = cells.select(CELL, "_border_step", "_border", F.max(F.greatest("_change", "_border")).over(before).alias("_carried"))
+
+    rows = rows.join(cells, CELL)
+    step = F.when(F.col("_first"), F.col("_border_step")).otherwise(F.col("_step"))
+    previous = F.greatest("_earlier", "_carried", F.when(~F.col("_first"), F.col("_border")))
+    return rows.select("device_id", *_KEY, "voltage", "received_at", "copies", "late",
+                       F.coalesce("_change", F.when(F.col("_first"), F.col("_border"))).alias("changed"),
+                       F.coalesce((step == 1) & (F.col("epoch") - previous <= F.lit(threshold_s)), F.lit(False)).alias("flicker"))
+
+
+def flickers_with_history(marked: DataFrame, state: DataFrame, depth: int) -> DataFrame:
+    """The batch's flickers (``old`` false) after the latest ones of the state, each with up to ``depth`` before it as
+    ``lag1_epoch`` and so on."""
+    new = marked.where("flicker").select("device_id", *_KEY, F.lit(False).alias("old"))
+    old = state.select("device_id", F.explode("recent").alias("f")).select("device_id", "f.*", F.lit(True).alias("old"))
+    return neighbours(new.unionByName(old), "device_id", [F.col("epoch"), F.col("signal_id")],
+                      F.floor(F.col("epoch") / F.lit(DEFAULT_CHUNK_S)), ["epoch"], lags=depth)
+
+
+def new_alerts(flickers: DataFrame, lookback_s: int, limit: int) -> DataFrame:
+    """The flickers with which a device's count over the last ``lookback_s`` seconds reaches ``limit`` again."""
+    def often(newest: str, oldest: str):
+        return F.coalesce(F.col(oldest) >= F.col(newest) - F.lit(lookback_s), F.lit(False))
+
+    limit = max(limit, 1)
+    own = often("epoch", f"lag{limit - 1}_epoch") if limit > 1 else F.lit(True)
+    raised = flickers.where(~F.col("old") & own & ~often("lag1_epoch", f"lag{limit}_epoch"))
+    return raised.select("device_id", "signal_id", "epoch", F.lit(limit).cast("long").alias("recent_flickers"))
+
+
+def next_state(marked: DataFrame, state: DataFrame, recent: int = 0) -> DataFrame:
+    """The state after the batch, with ``reported`` true for devices that had readings in it. ``recent`` flickers are
+    kept. ``due`` is left as it was."""
+    fresh = F.col("received_at").isNotNull()
+    last = F.max(F.when(~F.col("late"), F.struct(*_KEY, "voltage")))
+    batch = marked.groupBy("device_id").agg(
+        last.alias("last"), F.max("changed").alias("changed"), F.count(F.when(F.col("flicker"), 1)).alias("more"),
+        F.sum(F.when(fresh, F.col("copies") - (~F.col("late")).cast("long"))).alias("more_late"),
+        F.max("received_at").alias("arrived"), F.max(fresh).alias("reported"))
+    old = state.select("device_id", "flicker_count", "late_signals", "heard", "due", "recent")
+    joined = batch.join(old, "device_id", "left")
+    if recent:
+        newest = Window.partitionBy("device_id").orderBy(F.desc("epoch"), F.desc("signal_id"))
+        latest = marked.where("flicker").withColumn("_n", F.row_number().over(newest)).where(F.col("_n") <= recent)
+        latest = latest.groupBy("device_id").agg(F.collect_list(F.struct(*_KEY)).alias("_latest"))
+        joined = joined.join(latest, "device_id", "left")
+        empty = F.array().cast("array<struct<epoch: bigint, signal_id: bigint>>")
+        both = F.sort_array(F.concat(F.coalesce("recent", empty), F.coalesce("_latest", empty)))
+        joined = joined.withColumn("recent", F.slice(both, F.greatest(F.size(both) - recent + 1, F.lit(1)), recent))
+    return joined.select(
+        "device_id", "last.epoch", "last.signal_id", "last.voltage", "changed",
+        (F.coalesce("flicker_count", F.lit(0)) + F.col("more")).alias("flicker_count"),
+        (F.coalesce("late_signals", F.lit(0)) + F.coalesce("more_late", F.lit(0))).alias("late_signals"),
+        F.greatest("heard", "arrived").alias("heard"), "due", "recent", "reported")
+
+
+def reports_and_state(state: DataFrame, idle_timeout_s: int | None = None, evict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """A batch's reports and the state to keep, from :func:`next_state`.
+
+    Every device with readings is reported. With ``idle_timeout_s``, so is every device that has not been heard from for
+    that long when the batch's last reading arrives, and again after every further timeout; ``evict`` forgets it."""
+    report = ["device_id", "flicker_count", "late_signals", F.timestamp_seconds("epoch").alias("timestamp")]
+    reports = state.where("reported").select(*report, F.lit(False).alias("idle"))
+    kept = state.drop("reported")
+    if idle_timeout_s is None:
+        return reports, kept
+    now, wait = F.col("now"), F.make_dt_interval(secs=F.lit(idle_timeout_s))
+    timed = state.join(F.broadcast(state.agg(F.max("heard").alias("now"))))
+    timed = timed.withColumn("due", F.when(F.col("reported") | F.col("due").isNull(), F.col("heard") + wait).otherwise(F.col("due")))
+    timed = timed.withColumn("idle", F.col("due") <= now)
+    reports = reports.unionByName(timed.where("idle").select(*report, "idle"))
+    kept = timed.where(~F.col("idle")) if evict else timed.withColumn("due", F.when(F.col("idle"), now + wait).otherwise(F.col("due")))
+    return reports, kept.drop("reported", "now", "idle")
 
 
 def last_reports(reports: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.streaming.flickers import flicker_reports
+from tessera.operators.joins import materialized
+from tessera.streaming import flickers
+from tessera.streaming.published import publishing_query, read_published, read_state
 from tessera.tables import SCHEMAS
 
 DEFAULT_TRIGGER = "5 seconds"
@@ -74,11 +76,44 @@ def archive_signals(spark: SparkSession, source: str, target: str, checkpoint: s
 
 def flicker_stream(spark: SparkSession, source: str, target: str, checkpoint: str, threshold_s: int = 1,
                    available_now: bool = True, every: str = DEFAULT_TRIGGER, max_files_per_trigger: int | None = None,
-                   idle_timeout: str | None = None, evict: bool = False) -> StreamingQuery:
-    """Stream flicker reports for the signal feed at ``source`` into a Parquet folder."""
+                   idle_timeout_s: int | None = None, evict: bool = False) -> StreamingQuery:
+    """Publish flicker reports for the signal feed at ``source`` below ``target``, for :func:`flicker_reports`.
+
+    Every batch also publishes the state it leaves, about 60 bytes a device, from which the next one goes on."""
+    def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        state = read_state(batch.sparkSession, target, "state", flickers.STATE, before=batch_id)
+        after = flickers.next_state(flickers.marked_readings(batch, state, threshold_s), state)
+        reports, kept = flickers.reports_and_state(materialized(after), idle_timeout_s, evict)
+        return {"reports": reports, "state": kept}
+
+    signals = table_stream(spark, source, "signals", max_files_per_trigger)
+    return publishing_query(signals, target, checkpoint, step, available_now, every)
+
+
+def flicker_reports(spark: SparkSession, target: str) -> DataFrame:
+    """All reports that :func:`flicker_stream` has published below ``target``."""
+    return read_published(spark, target, "reports", flickers.REPORTS)
+
+
+def alert_stream(spark: SparkSession, source: str, target: str, checkpoint: str, threshold_s: int = 1, lookback_s: int = 600,
+                 limit: int = 5, available_now: bool = True, every: str = DEFAULT_TRIGGER,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish an alert below ``target``, for :func:`device_alerts`, each time a device's flickers within ``lookback_s``
+    seconds reach ``limit``. A device that goes on flickering is not named again before its count has fallen below it."""
+    def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        state = read_state(batch.sparkSession, target, "state", flickers.STATE, before=batch_id)
+        marked = materialized(flickers.marked_readings(batch, state, threshold_s))
+        recent = flickers.flickers_with_history(marked, state, max(limit, 1))
+        return {"alerts": flickers.new_alerts(recent, lookback_s, limit),
+                "state": flickers.next_state(marked, state, max(limit, 1)).drop("reported")}
+
     signals = table_stream(spark, source, "signals", max_files_per_trigger)
-    reports = flicker_reports(signals, threshold_s, idle_timeout, evict)
-    return append_to_parquet(reports, target, checkpoint, available_now, every)
+    return publishing_query(signals, target, checkpoint, step, available_now, every)
+
+
+def device_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """All alerts that :func:`alert_stream` has published below ``target``, each once."""
+    return read_published(spark, target, "alerts", flickers.ALERTS)
 
 
 def ingest_loans(spark: SparkSession, source: str, root: str, available_now: bool = True,

@@ -1,62 +1,103 @@
-"""Properties of the streaming state function: for any readings and any cuts into micro-batches, folding
-the batches into the state gives the counts a direct reading of the rules gives."""
+"""Live flicker counts and alerts equal a direct reading of their rules, for random readings, wherever the micro-batches are
+cut and with a restart between them."""
 
 from __future__ import annotations
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
-
-from tessera.streaming.flickers import _advance
-
-
-def brute_force(rows, threshold_s):
-    """Accept readings in arrival order when their (epoch, signal_id) is above all earlier arrivals, then
-    count rises at most threshold_s after the previous change among the accepted readings."""
-    accepted, late, best = [], 0, None
-    for r in sorted(rows, key=lambda r: (r["received_at"], r["signal_id"])):
-        key = (r["epoch"], r["signal_id"])
-        if best is not None and key <= best:
-            late += 1
-            continue
-        best = key
-        accepted.append(r)
-    accepted.sort(key=lambda r: (r["epoch"], r["signal_id"]))
-    changes = [(b["epoch"], b["voltage"] - a["voltage"]) for a, b in zip(accepted, accepted[1:])
-               if a["voltage"] != b["voltage"]]
-    flickers = sum(1 for (e0, _), (e1, d) in zip(changes, changes[1:]) if d == 1 and e1 - e0 <= threshold_s)
-    return flickers, late, (accepted[-1]["epoch"] if accepted else None)
-
-
-readings = st.lists(
-    st.fixed_dictionaries({
-        "signal_id": st.integers(0, 30),
-        "epoch": st.integers(0, 40),
-        "voltage": st.integers(0, 1),
-        "received_at": st.integers(0, 60),
-    }),
-    min_size=1, max_size=40)
-
-
-@settings(max_examples=300, deadline=None)
-@given(rows=readings, cuts=st.lists(st.integers(0, 60), max_size=4), threshold_s=st.integers(0, 5))
-def test_batches_fold_to_the_rules(rows, cuts, threshold_s):
-    # Arrival instants decide both the order and the batch each reading falls into.
-    frame = pd.DataFrame(rows)
-    frame["received_at"] = pd.to_datetime(frame["received_at"], unit="s", utc=True)
-    bounds = sorted(set(cuts))
-    state = None
-    start = None
-    for bound in bounds + [None]:
-        stamp = pd.to_datetime(bound, unit="s", utc=True) if bound is not None else None
-        part = frame
-        if start is not None:
-            part = part[part["received_at"] >= start]
-        if stamp is not None:
-            part = part[part["received_at"] < stamp]
-        if len(part):
-            state = _advance(state, part, threshold_s)
-        start = stamp
-    flickers, late, last_epoch = brute_force(rows, threshold_s)
-    assert state is not None
-    assert (state[4], state[5], state[0]) == (flickers, late, last_epoch)
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from tessera.operators.signals import flicker_counts
+from tessera.streaming import flickers, jobs
+
+SIGNALS = "signal_id long, device_id string, epoch long, voltage int, received_at timestamp"
+T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+THRESHOLD, LOOKBACK, LIMIT = 2, 12, 3
+
+
+def made_up_feed() -> list[tuple]:
+    """60 devices with short random series: ties, late readings, repeated deliveries and null voltages. One device sends
+    a third of all rows."""
+    rng, rows = random.Random(5), []
+    for device in range(61):
+        for _ in range(900 if device == 60 else rng.randrange(1, 60)):
+            arrival = rng.randrange(0, 90 if device < 60 else 20_000)
+            epoch = max(0, (arrival if device < 60 else arrival // 4) - rng.choice([0, 0, 0, 1, 1, 2, 15]))
+            rows.append((len(rows), f"d{device}", epoch, rng.choice([0, 1, 0, 1, None]), T0 + dt.timedelta(seconds=arrival)))
+    copies = [(i, d, e, v, at + dt.timedelta(seconds=rng.choice([0, 30]))) for i, d, e, v, at in rng.sample(rows, 200)]
+    return rows + copies
+
+
+def by_the_rules(rows: list[tuple]) -> tuple[dict, set]:
+    reports, alerts = {}, set()
+    for device in {r[1] for r in rows}:
+        best = last = changed = None
+        count, late, recent, often = 0, 0, [], False
+        for _, signal, epoch, voltage in sorted((at, i, e, v) for i, d, e, v, at in rows if d == device and v is not None):
+            if best is not None and (epoch, signal) <= best:
+                late += 1
+                continue
+            best = (epoch, signal)
+            if last is not None and voltage != last:
+                if voltage > last and changed is not None and epoch - changed <= THRESHOLD:
+                    count += 1
+                    recent = [e for e in recent if e >= epoch - LOOKBACK] + [epoch]
+                    if len(recent) >= LIMIT and not often:
+                        alerts.add((device, signal, epoch, len(recent)))
+                    often = len(recent) >= LIMIT
+                changed = epoch
+            last = voltage
+        if best is not None:
+            reports[device] = (count, late, best[0])
+    return reports, alerts
+
+
+@pytest.mark.parametrize("cuts", [[], [20, 21, 70]])
+def test_batch_cuts_and_restarts_change_nothing(spark, scratch, cuts):
+    rows = made_up_feed()
+    reports, alerts = by_the_rules(rows)
+    bounds = [-1, *cuts, 100_000]
+    for i, (begin, end) in enumerate(zip(bounds, bounds[1:])):
+        part = [r for r in rows if begin <= (r[4] - T0).total_seconds() < end]
+        spark.createDataFrame(part, SIGNALS).repartition(1).write.mode("append").parquet(f"{scratch}/src")
+        if i == len(bounds) - 3:
+            continue  # the last two batches arrive together and are taken one after another
+        jobs.run(jobs.flicker_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", THRESHOLD, max_files_per_trigger=1))
+        jobs.run(jobs.alert_stream(spark, f"{scratch}/src", f"{scratch}/alerts", f"{scratch}/ck2", THRESHOLD, LOOKBACK, LIMIT,
+                                   max_files_per_trigger=1))
+    found = flickers.last_reports(jobs.flicker_reports(spark, f"{scratch}/out")).withColumn("t", F.unix_seconds("timestamp"))
+    assert {r.device_id: (r.flicker_count, r.late_signals, r.t) for r in found.collect()} == reports
+    raised = [tuple(r) for r in jobs.device_alerts(spark, f"{scratch}/alerts").collect()]
+    assert len(raised) == len(alerts) and set(raised) == alerts
+
+
+def test_a_batch_that_runs_twice_counts_once(spark, scratch):
+    signals = spark.createDataFrame(made_up_feed(), SIGNALS)
+    signals.coalesce(1).write.parquet(f"{scratch}/src")
+    for checkpoint in ("ck", "lost"):  # the second run knows nothing of the first one's progress
+        jobs.run(jobs.alert_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/{checkpoint}", THRESHOLD, LOOKBACK, LIMIT))
+    assert {tuple(r) for r in jobs.device_alerts(spark, f"{scratch}/out").collect()} == by_the_rules(made_up_feed())[1]
+    assert jobs.device_alerts(spark, f"{scratch}/out").groupBy("device_id", "signal_id").count().where("count > 1").isEmpty()
+
+
+def test_alert_is_raised_when_the_count_rises_to_the_limit_again(spark):
+    """Flickers at 0, 100, 200, 900 and 1000 with a limit of 2 give alerts at 100 and 1000."""
+    rows = [(3 * i + k, "d", at - 2 + k, voltage, T0 + dt.timedelta(seconds=at - 2 + k))
+            for i, at in enumerate((10, 110, 210, 910, 1010)) for k, voltage in enumerate((1, 0, 1))]
+    state = spark.createDataFrame([], flickers.STATE)
+    marked = flickers.marked_readings(spark.createDataFrame(rows, SIGNALS), state)
+    alerts = flickers.new_alerts(flickers.flickers_with_history(marked, state, 2), 600, 2).collect()
+    assert sorted((r.epoch, r.recent_flickers) for r in alerts) == [(110, 2), (1010, 2)]
+
+
+def test_a_busy_device_is_spread_over_many_groups(spark):
+    rows = [(i, "busy", i, i % 2, T0 + dt.timedelta(seconds=i)) for i in range(40_000)]
+    rows += [(50_000 + i, f"d{i % 99}", i, i % 2, T0 + dt.timedelta(seconds=i)) for i in range(40_000)]
+    signals, state = spark.createDataFrame(rows, SIGNALS), spark.createDataFrame([], flickers.STATE)
+    marked = flickers.marked_readings(signals, state)
+    largest = signals.groupBy("device_id", F.floor(F.unix_seconds("received_at") / 3600)).count().agg(F.max("count")).first()[0]
+    assert largest <= 3600 and "PythonUDF" not in marked._jdf.queryExecution().toString()
+    counts = {r.device_id: r.flicker_count for r in flickers.next_state(marked, state).collect()}
+    assert counts == {r.device_id: r.flicker_count for r in flicker_counts(signals).collect()} and counts["busy"] == 19_999

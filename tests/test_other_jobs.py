@@ -49,12 +49,12 @@ def test_city_subject_lists_by_brute_force(spark, small_dir):
 def test_idle_devices_are_reported_again_and_evicted(spark, scratch):
     t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     start = 1_700_000_000
-    quiet = [(1, "quiet", start, 1, t0), (2, "quiet", start + 1, 0, t0), (3, "quiet", start + 2, 1, t0)]
-    busy = [(100 + i, "busy", start + i * 60, i % 2, t0) for i in range(40)]
+    quiet = [(i, "quiet", start + i, i % 2, t0 + dt.timedelta(seconds=i)) for i in (1, 2, 3)]
+    busy = [(100 + i, "busy", start + i * 60, i % 2, t0 + dt.timedelta(minutes=i)) for i in range(40)]
     spark.createDataFrame(quiet + busy, SIGNALS).coalesce(1).write.parquet(f"{scratch}/src")
     jobs.run(jobs.flicker_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", threshold_s=1,
-                                 idle_timeout="10 minutes", evict=True))
-    reports = spark.read.parquet(f"{scratch}/out")
+                                 idle_timeout_s=600, evict=True))
+    reports = jobs.flicker_reports(spark, f"{scratch}/out")
     idle = reports.where("idle").collect()
     assert [r.device_id for r in idle] == ["quiet"] and idle[0].flicker_count == 1
     last = {r.device_id: r.flicker_count for r in last_reports(reports.where(~F.col("idle"))).collect()}

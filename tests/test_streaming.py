@@ -34,11 +34,11 @@ def test_stream_equals_batch_across_batches_and_restart(spark, small_dir, scratc
     _stage_in_slices(spark, ordered, source, 6, which=[1, 2, 3])
     out, ck = f"{scratch}/reports", f"{scratch}/ck"
     jobs.run(jobs.flicker_stream(spark, source, out, ck, threshold_s=3600, max_files_per_trigger=2))
-    first = last_reports(spark.read.parquet(out))
+    first = last_reports(jobs.flicker_reports(spark, out))
     _stage_in_slices(spark, ordered, source, 6, which=[4, 5, 6])
     jobs.run(jobs.flicker_stream(spark, source, out, ck, threshold_s=3600, max_files_per_trigger=1))
-    batches = spark.read.parquet(out).count()
-    final = {r.device_id: (r.flicker_count, r.late_signals) for r in last_reports(spark.read.parquet(out)).collect()}
+    batches = jobs.flicker_reports(spark, out).count()
+    final = {r.device_id: (r.flicker_count, r.late_signals) for r in last_reports(jobs.flicker_reports(spark, out)).collect()}
     batch = {r.device_id: r.flicker_count for r in sig.flicker_counts(signals, 3600).collect()}
     assert {d: c for d, (c, _) in final.items()} == batch
     assert all(late == 0 for _, late in final.values())
@@ -53,7 +53,7 @@ def test_late_and_repeated_readings_are_skipped(spark, scratch):
             (4, "d", 4, None, T0 + dt.timedelta(seconds=5))]
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch}/src")
     jobs.run(jobs.flicker_stream(spark, f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck", threshold_s=1))
-    r = last_reports(spark.read.parquet(f"{scratch}/out")).first()
+    r = last_reports(jobs.flicker_reports(spark, f"{scratch}/out")).first()
     assert (r.flicker_count, r.late_signals) == (1, 2)
     assert r.timestamp.replace(tzinfo=None) == dt.datetime(1970, 1, 1, 0, 0, 3)
 
