@@ -162,6 +162,30 @@ def changes_between(history: ChangeHistory, old_version: int, new_version: int)
     return expand(signed, "_count").select(*history.payload, "_sign")
 
 
+def validity_periods(history: ChangeHistory) -> DataFrame:
+    """Every row ever added, with the version and time it came (``from_version``, ``valid_from``) and went (``to_version``,
+    ``valid_to``; null while it stands). Of equal rows the one that came first goes first.
+
+    Equal rows are numbered as they come and as they go, in ranges of one per version. The places where such a range
+    begins cut all numbers into pieces with one coming and one going each, so copies are neither paired nor counted one by
+    one, however many there are."""
+    payload, mark = history.payload, F.struct("_version", "_changed_at")
+    counted = history.rows.groupBy(*payload, "_version", "_changed_at", "_sign").agg(F.count("*").alias("_n"))
+    so_far = Window.partitionBy(*payload, "_sign").orderBy("_version").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.withColumn("_at", F.coalesce(F.sum("_n").over(so_far), F.lit(0)))
+    ends = ranges.groupBy(*payload, "_sign").agg(F.sum("_n").alias("_at"))
+    nothing = F.struct(F.lit(None).cast("long").alias("_version"), F.lit(None).cast("timestamp").alias("_changed_at"))
+    cuts = ranges.select(*payload, "_at", "_sign", mark.alias("_mark")).unionByName(ends.select(*payload, "_at", "_sign", nothing.alias("_mark")))
+    cuts = cuts.groupBy(*payload, "_at").agg(F.max(F.when(F.col("_sign") > 0, F.col("_mark"))).alias("_came"),
+                                             F.max(F.when(F.col("_sign") < 0, F.col("_mark"))).alias("_went"))
+    order = Window.partitionBy(*payload).orderBy("_at")
+    pieces = cuts.select(*payload, F.last("_came", ignorenulls=True).over(order).alias("_came"),
+                         F.last("_went", ignorenulls=True).over(order).alias("_went"), (F.lead("_at").over(order) - F.col("_at")).alias("_n"))
+    return expand(pieces.where("_came._version is not null"), "_n").select(
+        *payload, F.col("_came._version").alias("from_version"), F.col("_went._version").alias("to_version"),
+        F.col("_came._changed_at").alias("valid_from"), F.col("_went._changed_at").alias("valid_to"))
+
+
 def group_counts_by_version(history: ChangeHistory, column: str) -> DataFrame:
     """Rows per value of ``column`` in the table at every version (``version, <column>, rows``; values
     with no rows at a version are left out).

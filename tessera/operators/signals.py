@@ -22,11 +22,14 @@ need no second pass over the readings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_date
-from tessera.operators.ordered import CELL, neighbours, with_cell
+from tessera.operators.joins import semi_join
+from tessera.operators.ordered import CELL, highest_before, neighbours, weighted_offsets, with_cell
 
 DEFAULT_CHUNK_S = 3600
 
@@ -267,3 +270,59 @@ def device_count_estimate(signals: DataFrame, rsd: float = 0.1, tolerance: float
     within = F.abs(F.col("approx_devices") - F.col("exact_devices")) <= F.lit(tolerance) * F.col("exact_devices")
     return agg.select(F.col("approx_devices").cast("long"), F.col("exact_devices").cast("long"),
                       within.alias("within_bound"))
+
+
+def watermark_losses(signals: DataFrame, waits_s: Sequence[int], chunk_s: int = 1) -> DataFrame:
+    """For each wait in seconds: how many readings, and of how many devices, a live job would lose if it waited that long
+    for late ones.
+
+    A reading's lag is the highest epoch that arrived before it, from any device, minus its own. The running highest epoch
+    is found within every ``chunk_s`` seconds of arrival and carried over a summary of one row per chunk. Each device
+    then needs only its lost readings per wait, so a busy one is no hot spot."""
+    first = F.min(F.struct("received_at", "epoch", "device_id")).alias("r")
+    arrived = signals.groupBy("signal_id").agg(first).select("r.*").withColumn("at", F.unix_micros("received_at"))
+    seen = highest_before(arrived, [], [F.col("at")], F.floor(F.col("at") / F.lit(chunk_s * 1_000_000)), F.col("epoch"), "seen",
+                          peers=False)
+    lag, waits = F.col("seen") - F.col("epoch"), sorted(set(waits_s))
+    devices = seen.groupBy("device_id").agg(F.count("*").alias("readings"), *[
+        F.count(F.when(lag > wait, 1)).alias(f"lost_{i}") for i, wait in enumerate(waits)])
+    total = devices.agg(F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"), F.array(*[
+        F.struct(F.lit(wait).cast("long").alias("wait_s"), F.coalesce(F.sum(f"lost_{i}"), F.lit(0)).alias("lost_readings"),
+                 F.count(F.when(F.col(f"lost_{i}") > 0, 1)).alias("lost_devices")) for i, wait in enumerate(waits)]).alias("w"))
+    return total.select("readings", F.explode("w").alias("w")).select(
+        "w.wait_s", "readings", "w.lost_readings", "w.lost_devices",
+        F.try_divide(F.col("w.lost_readings").cast("double"), F.col("readings")).alias("lost_share"))
+
+
+def repair_effect(signals: DataFrame, repairs: DataFrame, threshold_s: int = 1, chunk_s: int = DEFAULT_CHUNK_S) -> DataFrame:
+    """Readings and flickers of each repaired device before its alert and after its repair, with the flickers per reading.
+
+    The start of a period is put among the device's readings in order of time, where running totals tell how much lies
+    before it. No reading meets a repair, however many repairs a device has had."""
+    repairs = repairs.select("repair_id", "device_id", "alerted_at", "repaired_at").distinct()
+    signals = semi_join(signals, repairs, "device_id")
+    micros = (F.col("epoch") * 1_000_000).alias("at")
+    counted = readings(signals).select("device_id", micros, F.lit(1).alias("readings"), F.lit(0).alias("flickers")).unionByName(
+        flickers(signals, threshold_s, chunk_s).select("device_id", micros, F.lit(0).alias("readings"), F.lit(1).alias("flickers")))
+    counted = counted.groupBy("device_id", "at").agg(F.sum("readings").alias("readings"), F.sum("flickers").alias("flickers"))
+    starts = repairs.select("device_id", F.explode(F.array(
+        F.struct("repair_id", F.lit("before").alias("period"), F.unix_micros("alerted_at").alias("at")),
+        F.struct("repair_id", F.lit("after").alias("period"), F.unix_micros("repaired_at").alias("at")))).alias("s"))
+    starts = starts.select("device_id", "s.*").where("at is not null")
+    line = counted.unionByName(starts, allowMissingColumns=True)
+    # A period starts before the readings of its very instant.
+    order = [F.col("at"), F.col("repair_id").isNull(), F.col("repair_id"), F.col("period")]
+    chunk = F.floor(F.col("at") / F.lit(chunk_s * 1_000_000))
+    for count in ("readings", "flickers"):
+        line = weighted_offsets(line, "device_id", order, chunk, F.coalesce(count, F.lit(0)), f"{count}_so_far")
+    totals = counted.groupBy("device_id").agg(F.sum("readings").alias("_readings"), F.sum("flickers").alias("_flickers"))
+    sides = line.where("repair_id is not null").groupBy("repair_id").agg(*[
+        F.max(F.when(F.col("period") == period, F.col(f"{count}_so_far"))).alias(f"{count}_{period}")
+        for period in ("before", "after") for count in ("readings", "flickers")])
+    found = repairs.join(sides, "repair_id", "left").join(totals, "device_id", "left")
+    columns = []
+    for period in ("before", "after"):
+        n, f = (F.coalesce(F.col(f"_{c}") - F.col(f"{c}_after") if period == "after" else F.col(f"{c}_before"), F.lit(0)).cast("long")
+                for c in ("readings", "flickers"))
+        columns += [n.alias(f"readings_{period}"), f.alias(f"flickers_{period}"), F.try_divide(f.cast("double"), n).alias(f"rate_{period}")]
+    return found.select("repair_id", "device_id", "alerted_at", "repaired_at", *columns)

@@ -42,6 +42,16 @@ def partition_profile(spark: SparkSession, data_dir: str, parts: int = 5) -> Dat
     return every.join(filled, "part", "left").na.fill(0)
 
 
+def watermark_losses(spark: SparkSession, data_dir: str, waits_s: tuple[int, ...] = (10, 60, 600, 3600, 21600)) -> DataFrame:
+    """How many readings a live job would lose for each time it could wait for late ones, to choose that wait."""
+    return sig.watermark_losses(read_table(spark, data_dir, "signals"), waits_s)
+
+
+def repair_effect(spark: SparkSession, data_dir: str, threshold_s: int = 1) -> DataFrame:
+    """Each repaired device's flicker rate before its maintenance alert and after the repair, to see whether repairs help."""
+    return sig.repair_effect(read_table(spark, data_dir, "signals"), read_table(spark, data_dir, "device_repairs"), threshold_s)
+
+
 def daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of readings with the signal on, per device and UTC day."""
     return sig.daily_uptime(read_table(spark, data_dir, "signals"))
@@ -161,3 +171,26 @@ SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(count(DISTINCT device_id) AS
        CAST(count(DISTINCT signal_id) AS BIGINT) AS readings, CAST(count(voltage) AS BIGINT) AS voltage_values
 FROM signals
 """
+
+WATERMARK_LOSSES_SQL = """
+WITH r AS (SELECT signal_id, min(received_at) AS t, arg_min(epoch, received_at) AS epoch, arg_min(device_id, received_at) AS device_id
+           FROM signals GROUP BY signal_id),
+l AS (SELECT device_id, max(epoch) OVER (ORDER BY epoch_us(t) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - epoch AS lag FROM r)
+SELECT CAST(w AS BIGINT) AS wait_s, count(*) AS readings, count(*) FILTER (WHERE lag > w) AS lost_readings,
+       count(DISTINCT device_id) FILTER (WHERE lag > w) AS lost_devices, count(*) FILTER (WHERE lag > w) / count(*) AS lost_share
+FROM l, (SELECT unnest([10, 60, 600, 3600, 21600]) AS w) GROUP BY w
+"""
+
+REPAIR_EFFECT_SQL = """
+WITH p AS (SELECT DISTINCT repair_id, device_id, alerted_at, repaired_at FROM device_repairs),
+r AS (SELECT DISTINCT device_id, signal_id, epoch, voltage FROM signals WHERE voltage IS NOT NULL),
+s AS (SELECT *, voltage - lag(voltage) OVER (PARTITION BY device_id ORDER BY epoch, signal_id) AS step FROM r),
+f AS (SELECT device_id, signal_id FROM (SELECT *, lag(epoch) OVER (PARTITION BY device_id ORDER BY epoch, signal_id) AS before
+                                        FROM s WHERE step <> 0) WHERE step = 1 AND epoch - before <= 1),
+m AS (SELECT r.device_id, to_timestamp(epoch) AS t, f.signal_id IS NOT NULL AS flicker FROM r LEFT JOIN f USING (device_id, signal_id)),
+c AS (SELECT repair_id, p.device_id, alerted_at, repaired_at,
+             count(*) FILTER (WHERE t < alerted_at) AS rb, count(*) FILTER (WHERE t < alerted_at AND flicker) AS fb,
+             count(*) FILTER (WHERE t >= repaired_at) AS ra, count(*) FILTER (WHERE t >= repaired_at AND flicker) AS fa
+      FROM p LEFT JOIN m ON m.device_id = p.device_id GROUP BY ALL)
+SELECT repair_id, device_id, alerted_at, repaired_at, rb, fb, CASE WHEN rb > 0 THEN fb / rb END, ra, fa, CASE WHEN ra > 0 THEN fa / ra END FROM c
+"""

@@ -8,20 +8,23 @@ incident number is combined map-side instead of being gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import any_keyword, contains_ci, leading_code, strip_leading_code
 from tessera.functions.time import local_wall, parse_utc, seconds_between, utc_date
 from tessera.operators import clean
 from tessera.operators.joins import anti_join, semi_join
-from tessera.operators.ordered import row_numbers
+from tessera.operators.ordered import row_numbers, weighted_offsets
 from tessera.session import scratch_path
-from tessera.tables import column_names, read_table
+from tessera.sources.readers import read_csv_header
+from tessera.tables import SCHEMAS, column_names, read_table
 
 CALL_COLUMNS = ["call_number", "unit_id", "incident_number", "call_type", "orig_priority"]
 _CALL_TYPES = [("call_number", "bigint"), ("unit_id", "string"), ("incident_number", "bigint"),
                ("call_type", "string"), ("orig_priority", "string")]
+#: The headings of a delivered incident file, by column.
+INCIDENT_HEADINGS = {name: name.replace("_", " ").title() for name in column_names("incidents")}
 COMPLETENESS_COLUMNS = ["arrival_dttm", "close_dttm", "station_area", "suppression_units", "estimated_property_loss"]
 DROP_NULL_COLUMNS = ["arrival_dttm", "close_dttm", "station_area", "suppression_units", "narrative"]
 
@@ -122,6 +125,63 @@ def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations(_incidents(spark, data_dir))
 
 
+def load_incident_csv(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """Load incidents delivered as CSV under headings in words, and return the typed table.
+
+    A row with a value that its column's type can't hold is set aside. Below ``root``, ``accepted`` gets the typed rows,
+    ``rejected`` the others as they were, with the headings of their ``unreadable`` values, and ``report`` the number
+    of each. Empty text counts as null; any other text stays as it is. Values may hold line breaks, so each file is read
+    by one task; deliver large loads as several files."""
+    text = read_csv_header(spark, path, multiLine=True, quote='"', escape='"')
+    named = text.selectExpr(*[f"`{heading}` as {name}" for name, heading in INCIDENT_HEADINGS.items()])
+    types = dict(field.strip().split(" ") for field in SCHEMAS["incidents"].split(","))
+    value = {name: F.nullif(F.col(name), F.lit("")) for name in INCIDENT_HEADINGS}
+    typed = {name: text.try_cast(types[name]).alias(name) for name, text in value.items()}
+    typed |= {name: parse_utc(value[name]).alias(name.removesuffix("_dttm")) for name in ("arrival_dttm", "close_dttm")}
+    judged = named.withColumn("unreadable", F.array_compact(F.array(*[
+        F.when(value[name].isNotNull() & typed[name].isNull(), F.lit(heading)) for name, heading in INCIDENT_HEADINGS.items()])))
+    judged.where("size(unreadable) = 0").select(*typed.values()).write.parquet(f"{root}/accepted")
+    judged.where("size(unreadable) > 0").withColumnsRenamed(INCIDENT_HEADINGS).write.parquet(f"{root}/rejected")
+    accepted = spark.read.parquet(f"{root}/accepted")
+    counts = accepted.agg(F.count("*").alias("accepted")).join(spark.read.parquet(f"{root}/rejected").agg(F.count("*").alias("rejected")))
+    counts.write.parquet(f"{root}/report")
+    return accepted
+
+
+def open_incidents_by_day(incidents: DataFrame) -> DataFrame:
+    """Per ``battalion`` and UTC ``day``: ``incidents`` open at some time of it, ``peak_open``, the most at one instant, and
+    ``peak_at``, the first such instant.
+
+    Every incident is one step up at its arrival and one down at its close. Running totals over these steps, taken day
+    by day and carried on, give the number open at any time. Days on which nothing begins or ends, but something is open,
+    are filled in from the day before."""
+    times = durations(incidents).where("arrival < close").select("incident_number", "arrival", "close")
+    of = incidents.where("incident_number is not null").select("incident_number", "battalion").distinct().join(times, "incident_number")
+    steps = of.select("battalion", F.explode(F.array(
+        F.struct(F.col("arrival").alias("at"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("close").alias("at"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("s")).select("battalion", "s.*")
+    steps = steps.groupBy("battalion", "at").agg(F.sum("up").alias("up"), F.sum("down").alias("down")).withColumn("day", utc_date("at"))
+    steps = weighted_offsets(steps, "battalion", [F.col("at")], F.col("day"), F.col("up") - F.col("down"), "before")
+    midnight = F.unix_seconds("at") % 86400 == 0
+    days = steps.groupBy("battalion", "day").agg(
+        F.min_by(F.col("before") - F.when(midnight, F.col("down")).otherwise(0), "at").alias("carried"), F.sum("up").alias("begun"),
+        F.max(F.struct((F.col("before") + F.col("up") - F.col("down")).alias("open"), (-F.unix_seconds("at")).alias("at"))).alias("top"),
+        F.max_by(F.col("before") + F.col("up") - F.col("down"), "at").alias("left"))
+    days = days.withColumn("next", F.lead("day").over(Window.partitionBy("battalion").orderBy("day")))
+    quiet = days.where("left > 0").where("date_diff(next, day) > 1").select(
+        "battalion", F.explode(F.expr("sequence(day + 1, next - 1)")).alias("day"), F.col("left").alias("carried"), F.lit(0).alias("begun"))
+    every = days.unionByName(quiet, allowMissingColumns=True)
+    start = F.struct(F.col("carried").alias("open"), (-F.unix_date("day").cast("long") * 86400).alias("at"))
+    top = F.greatest(start, "top")
+    return every.select("battalion", "day", (F.col("carried") + F.col("begun")).alias("incidents"), top["open"].alias("peak_open"),
+                        F.timestamp_seconds(-top["at"]).alias("peak_at")).where("incidents > 0")
+
+
+def incident_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most incidents each battalion had open at once on each day, and when, to plan crews."""
+    return open_incidents_by_day(_incidents(spark, data_dir))
+
+
 def call_type_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per call type: incidents covered, how many were timed, and their mean and longest minutes."""
     pairs = (_calls(spark, data_dir).where(F.col("incident_number").isNotNull())
@@ -382,3 +442,16 @@ SELECT * FROM fire_calls c WHERE EXISTS (SELECT 1 FROM incidents i WHERE i.incid
 CALLS_WITHOUT_INCIDENT_SQL = """
 SELECT * FROM fire_calls c WHERE NOT EXISTS (SELECT 1 FROM incidents i WHERE i.incident_number = c.incident_number)
 """
+
+INCIDENT_PEAK_LOAD_SQL = """
+WITH i AS (SELECT incident_number, min(try_strptime(arrival_dttm, '%m/%d/%Y %I:%M:%S %p')) AS a,
+                  max(try_strptime(close_dttm, '%m/%d/%Y %I:%M:%S %p')) AS c
+           FROM incidents WHERE incident_number IS NOT NULL GROUP BY incident_number HAVING a < c),
+b AS (SELECT DISTINCT battalion, incident_number, a, c FROM incidents JOIN i USING (incident_number)),
+d AS (SELECT *, CAST(unnest(generate_series(date_trunc('day', a), c - INTERVAL 1 SECOND, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+t AS (SELECT DISTINCT battalion, day, greatest(a, day) AS at_ FROM d),
+n AS (SELECT t.battalion, day, at_, count(*) AS n FROM t JOIN b ON b.battalion = t.battalion AND a <= at_ AND at_ < c GROUP BY ALL)
+SELECT battalion, day, (SELECT count(*) FROM d WHERE d.battalion = n.battalion AND d.day = n.day) AS incidents,
+       max(n) AS peak_open, arg_min(at_, (-n, at_)) AS peak_at
+FROM n GROUP BY battalion, day
+"""

@@ -10,12 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import changes as chg
 from tessera.operators import history as hist
-from tessera.operators.joins import fits_broadcast
+from tessera.operators.joins import fits_broadcast, materialized
 from tessera.plans.loan_history import LOAN_COLUMNS, merge_source
 from tessera.session import scratch_path
 from tessera.tables import read_table
@@ -99,8 +99,8 @@ def loan_merge_upsert(spark: SparkSession, data_dir: str, batch_no: int = 1, roo
     """The loan table with batch ``batch_no``'s updates and inserts merged in by loan id."""
     base = root or scratch_path(spark, "loan-merge")
     target = read_table(spark, data_dir, "loans").select(*LOAN_COLUMNS)
-    source = merge_source(read_table(spark, data_dir, "loan_changes"), batch_no)
-    chg.upsert(target, source, "loan_id").write.mode("errorifexists").parquet(f"{base}/table")
+    source = materialized(merge_source(read_table(spark, data_dir, "loan_changes"), batch_no))
+    chg.upsert(target, source, "loan_id", check_unique=False).write.mode("errorifexists").parquet(f"{base}/table")
     ids = source.select("loan_id")
     touched = target.join(F.broadcast(ids) if fits_broadcast(ids) else ids, on="loan_id", how="left_semi")
     merged = chg.upsert(touched, source, "loan_id", check_unique=False)  # every copy of a repeated loan changes
@@ -108,6 +108,37 @@ def loan_merge_upsert(spark: SparkSession, data_dir: str, batch_no: int = 1, roo
     return spark.read.parquet(f"{base}/table")
 
 
+def audited_changes(loans: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each staged change with its ``outcome``: 'superseded' by a later change of the same loan and batch; else 'exists' for
+    an insert of a loan that is there, 'missing' for an update or delete of one that is not, or 'ok'.
+
+    Whether a loan is there before a batch follows from its last change in an earlier batch, or from the loan table if it
+    has none, so no batch is applied."""
+    latest = changes.groupBy("loan_id", "batch_no").agg(F.max(F.struct("changed_at", "change_id", "op")).alias("last"))
+    earlier = Window.partitionBy("loan_id").orderBy("batch_no")
+    latest = latest.select("loan_id", "batch_no", "last", F.lag("last.op").over(earlier).alias("before"))
+    known = latest.join(loans.select("loan_id", F.lit(True).alias("known")).distinct(), "loan_id", "left")
+    there = F.coalesce(F.col("before") != "delete", "known", F.lit(False))
+    fits = known.select("loan_id", "batch_no", "last.change_id", there.alias("there"))
+    wrong = F.when((F.col("op") == "insert") & F.col("there"), "exists").when((F.col("op") != "insert") & ~F.col("there"), "missing")
+    outcome = F.when(F.col("there").isNull(), "superseded").otherwise(F.coalesce(wrong, F.lit("ok")))
+    return changes.join(fits, ["loan_id", "batch_no", "change_id"], "left").select("change_id", "batch_no", "loan_id", "op", outcome.alias("outcome"))
+
+
+def loan_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged loan change checked against the table it will meet."""
+    return audited_changes(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_changes"))
+
+
+LOAN_CHANGE_AUDIT_SQL = """
+WITH e AS (SELECT * FROM loan_changes QUALIFY row_number() OVER (PARTITION BY loan_id, batch_no ORDER BY changed_at DESC, change_id DESC) = 1),
+p AS (SELECT *, lag(op) OVER (PARTITION BY loan_id ORDER BY batch_no) AS before FROM e),
+x AS (SELECT change_id, CASE WHEN before IS NULL THEN loan_id IN (SELECT loan_id FROM loans) ELSE before <> 'delete' END AS there FROM p)
+SELECT c.change_id, batch_no, loan_id, op, CASE WHEN there IS NULL THEN 'superseded' WHEN op = 'insert' AND there THEN 'exists'
+                                                WHEN op <> 'insert' AND NOT there THEN 'missing' ELSE 'ok' END AS outcome
+FROM loan_changes c LEFT JOIN x USING (change_id)
+"""
+
 LOAN_APPEND_CHECKED_SQL = "SELECT * FROM loans"
 
 LOAN_APPEND_EVOLVE_SCHEMA_SQL = """

@@ -19,7 +19,7 @@ from tessera.operators import history as hist
 from tessera.operators.changes import upsert
 from tessera.operators.copies import expand
 from tessera.operators.history import ChangeHistory
-from tessera.operators.joins import fits_broadcast
+from tessera.operators.joins import anti_join, fits_broadcast, semi_join
 from tessera.functions.time import utc_month
 from tessera.session import scratch_path
 from tessera.tables import column_names, read_table
@@ -179,6 +179,18 @@ def loan_history_prune(spark: SparkSession, data_dir: str, horizon: int = 10, ro
     return saved.rows
 
 
+def loan_value_periods(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """From when to when each loan row was valid, for reports on any past date.
+
+    Loans that no change names are valid since the load; only the others go through their history."""
+    loans, changes = read_table(spark, data_dir, "loans").select(*LOAN_COLUMNS), read_table(spark, data_dir, "loan_changes")
+    started = F.lit(load_time).cast("timestamp")
+    untouched = anti_join(loans, changes, KEY).select(
+        *LOAN_COLUMNS, F.lit(0).cast("long").alias("from_version"), F.lit(None).cast("long").alias("to_version"),
+        started.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"))
+    return untouched.unionByName(hist.validity_periods(build_history(semi_join(loans, changes, KEY), changes, load_time)))
+
+
 def loan_version_diff(spark: SparkSession, data_dir: str, old_version: int = 5, new_version: int = 10) -> DataFrame:
     """The loan rows added and removed between two versions of the loan table (``_sign`` +1 or -1)."""
     return hist.changes_between(loan_history(spark, data_dir), old_version, new_version)
@@ -315,3 +327,14 @@ UNION ALL
 SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp FROM old, range(CAST(n AS BIGINT))
 WHERE loan_id IN (SELECT loan_id FROM loan_changes WHERE op = 'delete')
 """
+
+LOAN_VALUE_PERIODS_SQL = "WITH " + _EFFECTIVE + """,
+n AS (SELECT *, row_number() OVER (PARTITION BY loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, _sign ORDER BY _version) AS k
+      FROM h)
+SELECT a.loan_id, a.funded_amnt, a.paid_amnt, a.addr_state, a.workload_source, a.timestamp, a._version AS from_version, r._version AS to_version,
+       a._changed_at AS valid_from, r._changed_at AS valid_to
+FROM n a LEFT JOIN n r ON r._sign = -1 AND r.loan_id = a.loan_id AND r.k = a.k AND r.funded_amnt IS NOT DISTINCT FROM a.funded_amnt
+     AND r.paid_amnt IS NOT DISTINCT FROM a.paid_amnt AND r.addr_state IS NOT DISTINCT FROM a.addr_state
+     AND r.workload_source IS NOT DISTINCT FROM a.workload_source AND r.timestamp IS NOT DISTINCT FROM a.timestamp
+WHERE a._sign = 1
+"""

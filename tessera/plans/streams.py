@@ -5,10 +5,16 @@ and returns the sink's contents read back as a batch table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 from tessera.streaming import jobs
 from tessera.streaming.flickers import last_reports
+from tessera.streaming.table_changes import change_stream, changed_table, latest_changes
+from tessera.tables import SCHEMAS, column_names, read_table
+
+#: A loan's latest change has the greatest of these values.
+CHANGE_ORDER = ["batch_no", "changed_at", "change_id"]
 
 
 def device_flicker_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1, root: str | None = None,
@@ -44,6 +50,23 @@ def device_alert_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1
     return jobs.device_alerts(spark, f"{base}/alerts")
 
 
+def loan_change_stream_apply(spark: SparkSession, data_dir: str, root: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The loan table kept up to date by staged changes as they arrive: per loan the latest change counts, whenever it
+    comes, and a loan whose latest change is a delete is gone."""
+    base = root or scratch_path(spark, "loan-changes")
+    changes = jobs.table_stream(spark, jobs.table_file_glob(data_dir, "loan_changes"), "loan_changes", max_files_per_trigger)
+    how = {"key": "loan_id", "order": CHANGE_ORDER, "schema": SCHEMAS["loan_changes"]}
+    jobs.run(change_stream(changes, f"{base}/changes", f"{base}/_checkpoint", **how))
+    return current_loans(read_table(spark, data_dir, "loans"), latest_changes(spark, f"{base}/changes", **how))
+
+
+def current_loans(loans: DataFrame, latest: DataFrame) -> DataFrame:
+    """The loan table with the latest change of each loan applied."""
+    rows = latest.where("op <> 'delete'").withColumn("timestamp", F.col("changed_at"))
+    return changed_table(loans.select(*column_names("loans")), latest, "loan_id", rows)
+
+
 def signal_stream_archive(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The signal feed streamed into a checkpointed Parquet archive, read back."""
     base = root or scratch_path(spark, "signal-archive")
@@ -77,6 +100,13 @@ def loan_stream_window_counts(spark: SparkSession, data_dir: str, root: str | No
     return jobs.latest_result(spark, f"{base}/counts")
 
 
+LOAN_CHANGE_STREAM_APPLY_SQL = """
+WITH c AS (SELECT * FROM loan_changes QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY batch_no DESC, changed_at DESC, change_id DESC) = 1)
+SELECT * FROM loans WHERE loan_id NOT IN (SELECT loan_id FROM c)
+UNION ALL
+SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, changed_at FROM c WHERE op <> 'delete'
+"""
+
 DEVICE_FLICKER_STREAM_SQL = """
 WITH r AS (SELECT device_id, signal_id, epoch, voltage, received_at FROM signals WHERE voltage IS NOT NULL),
 a AS (SELECT *, max({'e': epoch, 's': signal_id}) OVER (PARTITION BY device_id ORDER BY received_at, signal_id

@@ -13,6 +13,7 @@ from tessera.operators.joins import lookup_join
 from tessera.tables import read_table
 
 AMOUNT_COLUMNS = ["trip_distance", "fare_amount", "tip_amount", "total_amount"]
+PROFILE_COLUMNS = ["column_name", "non_null", "total", "total_rounded", "distinct_total", "mean", "min_value", "max_value", "stddev", "variance"]
 
 
 def _trips(spark, data_dir):
@@ -36,19 +37,23 @@ def trips_with_payment_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, totals, mean, extremes and sample spread of each money and distance column, in one pass."""
+    """Count, totals, mean, extremes and sample spread of each money and distance column, in one pass. The totals of
+    distinct values come from a scan of each column by itself, which sends every value on once."""
     t = _trips(spark, data_dir)
     stats = []
     for c in AMOUNT_COLUMNS:
         stats.append(F.struct(
             F.lit(c).alias("column_name"), F.count(c).cast("long").alias("non_null"), F.sum(c).alias("total"),
-            F.round(F.sum(c), 3).alias("total_rounded"), F.sum_distinct(c).cast("double").alias("distinct_total"),
+            F.round(F.sum(c), 3).alias("total_rounded"),
             F.avg(c).alias("mean"), F.min(c).cast("double").alias("min_value"), F.max(c).cast("double").alias("max_value"),
             F.stddev_samp(c).alias("stddev"), F.var_samp(c).alias("variance")).alias(c))
     one = t.agg(*stats)
+    for c in AMOUNT_COLUMNS:
+        one = one.join(t.select(c).distinct().agg(F.sum(c).cast("double").alias(f"{c}_distinct")))
     largest = F.greatest(*[F.col(f"{c}.total") for c in AMOUNT_COLUMNS])
-    rows = one.select(F.explode(F.array(*[F.col(c) for c in AMOUNT_COLUMNS])).alias("s"), largest.alias("largest_total"))
-    return rows.select("s.*", "largest_total")
+    rows = one.select(F.explode(F.array(*[
+        F.col(c).withField("distinct_total", F.col(f"{c}_distinct")) for c in AMOUNT_COLUMNS])).alias("s"), largest.alias("largest_total"))
+    return rows.select(*[f"s.{c}" for c in PROFILE_COLUMNS], "largest_total")
 
 
 def top_fares(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -25,6 +25,28 @@ def monthly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.groupBy(month.alias("month")).agg(F.max("temp_max").alias("max_temp"))
 
 
+def rentals_temperature_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the line that best gives rentals from the maximum temperature, and the share of the rentals' variance
+    that it explains. Null where the readings leave it open."""
+    w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "temp_max", "rentals").distinct()
+    used, x = F.col("temp_max").isNotNull() & F.col("rentals").isNotNull(), "temp_max"
+    fit = w.groupBy("station_id").agg(
+        F.count(F.when(used, 1)).alias("readings"), F.regr_slope("rentals", x).alias("slope"), F.regr_intercept("rentals", x).alias("intercept"),
+        F.regr_r2("rentals", x).alias("r_squared"), (F.max(F.when(used, F.col(x))) > F.min(F.when(used, F.col(x)))).alias("_x"),
+        (F.max(F.when(used, F.col("rentals"))) > F.min(F.when(used, F.col("rentals")))).alias("_y"))
+    return fit.select("station_id", "readings", F.when(F.col("_x"), F.col("slope")).alias("slope"), F.when(F.col("_x"), F.col("intercept")).alias("intercept"),
+                      F.when(F.col("_x") & F.col("_y"), F.col("r_squared")).alias("r_squared"))
+
+
+RENTALS_TEMPERATURE_FIT_SQL = """
+WITH w AS (SELECT DISTINCT reading_id, station_id, temp_max, rentals FROM weather_days)
+SELECT station_id, count(temp_max) AS readings, CASE WHEN max(temp_max) > min(temp_max) THEN regr_slope(rentals, temp_max) END AS slope,
+       CASE WHEN max(temp_max) > min(temp_max) THEN regr_intercept(rentals, temp_max) END AS intercept,
+       CASE WHEN max(temp_max) > min(temp_max) AND var_pop(rentals) FILTER (WHERE temp_max IS NOT NULL) > 0 THEN regr_r2(rentals, temp_max) END
+FROM w GROUP BY station_id
+"""
+
+
 def max_temperature_in_period(spark: SparkSession, data_dir: str, start: str = "2021-01-01",
                               end: str = "2022-01-01") -> DataFrame:
     """Highest daily maximum, and the number of distinct days, with start <= day < end."""

@@ -17,9 +17,9 @@ def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path)
 
 
-def read_csv_header(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV with names from the header line and all columns text."""
-    return spark.read.csv(path, header=True)
+    return spark.read.options(**options).csv(path, header=True)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["signals", "loans", "loan_changes", "incidents", "fire_calls", "taxi_trips", "payment_types", "flights",
+TABLES = ["signals", "device_repairs", "events", "loans", "loan_changes", "incidents", "fire_calls", "taxi_trips", "payment_types", "flights",
           "emissions", "countries", "students", "weather_days"]
 
 
