@@ -34,6 +34,7 @@ class Passages(NamedTuple):
     places: np.ndarray
     known: np.ndarray
     q: int
+    short: dict[str, list[int]]
 
 
 def normalised(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -59,18 +60,41 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return h ^ (h >> np.uint32(13))
 
 
+def as_text(codes: np.ndarray) -> str:
+    return codes.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
+def find_short(codes: np.ndarray, short: dict[str, list[int]]) -> Iterator[tuple[int, int, int]]:
+    """``(item_id, start, end)`` of every short item that stands in the text as a whole word or words."""
+    text = as_text(codes) if short else ""
+    for item_text, items in short.items():
+        at = text.find(item_text)
+        while at >= 0:
+            end = at + len(item_text)
+            inside = (at > 0 and text[at - 1].isalnum() and item_text[0].isalnum()
+                      or end < len(text) and text[end].isalnum() and item_text[-1].isalnum())
+            if not inside:
+                yield from ((item, at, end) for item in items)
+            at = text.find(item_text, at + 1)
+
+
 def index(items: list[tuple[int, str]], size: int, edits: float, q: int) -> Passages | None:
-    """Passages of at most ``size`` characters, each half over the next; None if no item has ``q`` characters."""
-    ids, codes = [], []
+    """Passages of at most ``size`` characters, each half over the next; None without items. Those of items with less than
+    two q-grams are kept as text, to be found as they are."""
+    ids, codes, short = [], [], {}
     for item, text in items:
         whole = normalised((text or "").strip())[0]
         starts = range(0, max(len(whole) - size, 0) + size // 2, size // 2)
         for start in dict.fromkeys(min(s, max(len(whole) - size, 0)) for s in starts):
-            if len(whole) >= 2 * q:
+            if 0 < len(whole) < 2 * q:
+                short.setdefault(as_text(whole), []).append(item)
+            elif len(whole):
                 ids.append(item)
                 codes.append(whole[start:start + size])
-    if not ids:
+    if not ids and not short:
         return None
+    if not ids:  # a passage that nothing matches, so that the tables below are not empty
+        ids, codes = [0], [np.full(size, 2 ** 32 - 1, np.uint32)]
     lengths = np.array([len(c) for c in codes])
     padded = np.zeros((len(codes), size), np.uint32)
     for row, c in zip(padded, codes):
@@ -83,7 +107,7 @@ def index(items: list[tuple[int, str]], size: int, edits: float, q: int) -> Pass
     most = (lengths + 1 - q) // q - 1
     return Passages(np.array(ids), padded, lengths, np.minimum((lengths * edits).astype(int), most), hashes[order],
                     np.repeat(np.arange(len(codes)), [len(g) for g in grams])[order],
-                    np.concatenate([np.arange(len(g)) for g in grams])[order], known, q)
+                    np.concatenate([np.arange(len(g)) for g in grams])[order], known, q, short)
 
 
 def candidates(codes: np.ndarray, passages: Passages) -> np.ndarray:
@@ -143,7 +167,7 @@ def find_passages(text: str, passages: Passages) -> list[tuple[int, int, int, in
     one with the edits of its worst passage; places are code points."""
     codes, places = normalised(text)
     found = candidates(codes, passages)
-    regions: list[list[int]] = []
+    regions = [[item, int(places[start]), int(places[end - 1]) + 1, 0] for item, start, end in find_short(codes, passages.short)]
     for some in np.array_split(found, max(1, -(-len(found) // 2000))) if len(found) else []:
         edits, ends = align(codes, some, passages)
         good = edits <= passages.budgets[some[:, 0]]
@@ -177,8 +201,9 @@ def mark_passages(documents: DataFrame, benchmark: DataFrame, column: str = "lea
 
     A passage is ``size`` characters of an item (the whole item, if shorter), compared without case and white
     space differences; up to ``edits`` of its characters may differ. Items are taken ``block`` at a time, so a
-    large benchmark means more passes, not more memory. Items and documents that are null, empty or shorter than
-    two q-grams match nothing."""
+    large benchmark means more passes, not more memory. Items shorter than two q-grams are found only as whole words and
+    without edits. Null and empty items and documents match nothing. Repeated documents each get their own array; a
+    column that is already named ``column`` is replaced."""
     spark, found = documents.sparkSession, []
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
     parts = max(1, -(-items.count() // block))
@@ -200,5 +225,5 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents without any benchmark passage, with the columns they came with."""
-    marked = mark_passages(documents, read_table(spark, data_dir, "benchmark"), "_leaks")
-    return marked.where(F.size("_leaks") == 0).select(*documents.columns)
+    rows = documents.select("text", F.struct(*documents.columns).alias("document"))
+    return mark_passages(rows, read_table(spark, data_dir, "benchmark")).where(F.size("leaks") == 0).select("document.*")

@@ -83,7 +83,7 @@ def licence_sentences(text: str) -> list[tuple[str, int, int]]:
         if FIRST.match(text, *parts[i]):
             words, known = "", None
             for j in range(i, len(parts)):
-                more = plain(text[slice(*parts[j])]) if parts[j][1] - parts[j][0] < 2000 else "too long"
+                more = plain(text[slice(*parts[j])])
                 if not more:
                     continue
                 words = f"{words} {more}".lstrip()

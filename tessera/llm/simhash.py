@@ -169,10 +169,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
     marked = marked.groupBy(*marked.columns).agg(F.count("*").alias("copies")).select(
         "fingerprint", F.struct("unnamed", "kept_id", "kept_hash", "copies").alias("row")).checkpoint()
     kept = smallest_of_groups(marked, "row").select("smallest.*").distinct().checkpoint()
-    hashed = documents.withColumn("_row_hash", row_hash)
+    hashed = documents.select(F.struct(*documents.columns).alias("document"), F.col("doc_id").alias("row_id"), row_hash.alias("row_hash"))
 
     def rows_of(some: DataFrame) -> DataFrame:
-        same = (F.col("_row_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("kept_id"))
-        return hashed.join(some, same, "left_semi").select(*documents.columns)
+        same = (F.col("row_hash") == F.col("kept_hash")) & F.col("row_id").eqNullSafe(F.col("kept_id"))
+        return hashed.join(some, same, "left_semi").select("document.*")
 
     return rows_of(kept.where("copies = 1")).unionByName(rows_of(kept.where("copies > 1")).distinct())

@@ -1,13 +1,15 @@
 """Exact top-k search by inner product over vectors grouped by length.
 
-All candidates are dealt into blocks of vectors of similar length. A block of queries visits the candidates from
-the longest vectors on and keeps each query's k best. Once a query has k results, the worst of them sets the cosine
-that a vector of the next bucket would need. If that is over 1, no bucket from there on can matter. If it is high,
-the query's largest coordinate bounds the same coordinate of any match, which leaves few candidates; otherwise only
-the bucket's vectors that are long enough are looked at. What is left is verified by its full inner product.
+Queries and candidates are dealt into blocks, and every two blocks meet in a task. There the candidates are put into
+buckets of similar length, which are visited from the longest vectors on, keeping each query's k best. Once a query
+has k results, the worst of them sets the cosine that a vector of the next bucket would need. If that is over 1, no
+bucket from there on can matter. If it is high, the query's largest coordinate bounds the same coordinate of any match,
+which leaves few candidates; otherwise only the bucket's vectors that are long enough are looked at. What is left is
+verified by its full inner product.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -86,15 +88,8 @@ def usable(vector: Column) -> Column:
     return (F.size(vector) > 0) & F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
 
 
-def usual_size(vectors: DataFrame, column: str) -> int:
-    """The most frequent size of the arrays in ``column``, the larger of equally frequent ones; 0 without rows."""
-    sizes = vectors.groupBy(F.size(column).alias("size")).count()
-    most = sizes.orderBy(F.desc("count"), F.desc("size")).first()
-    return most["size"] if most else 0
-
-
 def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, query_block: int = 2048,
-                candidate_block: int = 65_536) -> DataFrame:
+                candidate_block: int = 8192) -> DataFrame:
     """The ``k`` candidates of highest inner product for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have a long ``vec_id`` and an integer array ``vector``, all of one size. A query does not match
@@ -134,10 +129,11 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 20, query_bl
 
 def nearest_vectors(spark: SparkSession, data_dir: str, scale: int = 64) -> DataFrame:
     """The 20 highest inner products of every vector whose id is divisible by 20 with all other vectors, on
-    components scaled and rounded down to integers. Vectors with null or non-finite components take no part, nor do
-    those that differ in size from most of the others."""
+    components scaled and rounded down to integers. Vectors with null or non-finite components take no part. Vectors of
+    different sizes have no product, so each size is searched by itself."""
     table = read_table(spark, data_dir, "embeddings").where("vec_id is not null and embedding is not null")
     table = table.where(usable(F.col("embedding")))
-    table = table.where(F.size("embedding") == usual_size(table, "embedding")).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
-    return top_matches(table.where("vec_id % 20 = 0"), table)
+    table = table.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("vector"))
+    sizes = [r["size"] for r in table.groupBy(F.size("vector").alias("size")).count().collect()]
+    found = [top_matches(part.where("vec_id % 20 = 0"), part) for part in (table.where(F.size("vector") == size) for size in sizes or [0])]
+    return reduce(DataFrame.unionByName, found)

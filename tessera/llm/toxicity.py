@@ -294,5 +294,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
 def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str,
                threshold: float = TOXIC_FROM) -> DataFrame:
     """The documents that score below ``threshold``, with the columns they came with."""
-    scored = score_texts(documents, fit(spark, data_dir), "_toxicity")
-    return scored.where(F.col("_toxicity.score") < threshold).select(*documents.columns)
+    rows = documents.select("text", F.struct(*documents.columns).alias("document"))
+    return score_texts(rows, fit(spark, data_dir)).where(F.col("toxicity.score") < threshold).select("document.*")

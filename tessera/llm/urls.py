@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import materialized_small
 from tessera.tables import read_table
 
 # Listed sites: host and start of the path, and their verdict.
@@ -31,7 +32,8 @@ WANTED = """news news school school university library library museum science hi
  kids learn teacher research journal medical hospital law government energy nature water world local daily times post
  online best home hotel food green data open source code software tech mobile web mail help support about contact
  article archive"""
-LONGEST = 24
+#: No part of a host name has more letters.
+LONGEST = 63
 
 
 def host(url: Column) -> Column:
@@ -93,7 +95,7 @@ def evidence() -> dict[str, float]:
 def split_names(pages: DataFrame) -> DataFrame:
     """``host, words`` for each distinct host of ``pages(host)``: the words of its names, top-level domain left out.
 
-    Every part of a host is cut into all its substrings of up to 24 letters, which look up how many hosts use them
+    Every part of a host is cut into all its substrings, which look up how many hosts use them
     as a name of their own; each part is then split by itself."""
     hosts = pages.select("host").where("host <> ''").distinct()
     names = F.filter(F.split(F.regexp_replace("host", r"\.[^.]*$", ""), r"[^a-z]+"), lambda x: x != "")
@@ -124,7 +126,9 @@ def judge(pages: DataFrame, rules: dict[str, str], prior: float = 0.1) -> DataFr
     have one of these names are replaced."""
     added = ("host", "path", "rule", "verdict", "score", "words")
     pages = pages.drop(*[c for c in added if c != "url"]).withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
-    pages = pages.join(split_names(pages), "host", "left")
+    # A common host's pages stay where they are if the table of hosts is small; if not, skewed joins are split.
+    hosts, small = materialized_small(split_names(pages), 100_000)
+    pages = pages.join(F.broadcast(hosts) if small else hosts, "host", "left")
 
     def score(words: pd.Series, path: pd.Series) -> pd.Series:
         weights, start = evidence(), math.log(prior / (1 - prior))

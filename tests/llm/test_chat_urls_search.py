@@ -65,3 +65,10 @@ def test_stray_sizes_do_not_displace_the_usual_vectors(spark, scratch):
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
     found = topk.nearest_vectors(spark, scratch).toPandas()
     assert found.groupby("query_id").size().to_dict() == {20: 20, 40: 20} and found.vec_id.max() == 40
+
+
+def test_every_vector_size_is_searched_by_itself(spark, scratch):
+    rows = [(i, [float(i)] * (2 if i % 3 else 3)) for i in range(1, 61)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{scratch}/embeddings.parquet")
+    found = topk.nearest_vectors(spark, scratch).toPandas().groupby("query_id").vec_id.apply(list).to_dict()
+    assert set(found) == {20, 40, 60} and set(found[60]) == {i for i in range(3, 60, 3)} and all(i % 3 for i in found[20] + found[40])
