@@ -27,9 +27,9 @@ def test_idle_reports_over_many_batches_lose_no_late_reading(spark, scratch):
         rows = [(10 * i + j, "slow", base - 3600 + 900 * i + j, j % 2, at + dt.timedelta(seconds=j)) for j in range(4)]
         rows += [(1000 + 10 * i, "live", base + 900 * i, 1, at)] + ([(2000, "gone", base, 1, at)] if i == 0 else [])
         spark.createDataFrame(rows, SIGNALS).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
-    jobs.run(jobs.flicker_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck", idle_timeout="10 minutes",
+    jobs.run(jobs.flicker_stream(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck", idle_timeout_s=600,
                                  max_files_per_trigger=1))
-    reports = spark.read.parquet(f"{scratch}/out")
+    reports = jobs.flicker_reports(spark, f"{scratch}/out")
     last = {r.device_id: (r.flicker_count, r.late_signals) for r in last_reports(reports).collect()}
     assert last["slow"] == (11, 0)
     assert {r.device_id for r in reports.where("idle").collect()} >= {"gone"}
