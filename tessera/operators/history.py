@@ -209,6 +209,17 @@ def group_counts_by_version(history: ChangeHistory, column: str) -> DataFrame:
                           F.col("c.rows").cast("long").alias("rows")).where(F.col("rows") > 0)
 
 
+def erase(history: ChangeHistory, requests: DataFrame, key: str) -> ChangeHistory:
+    """The history without any trace of each ``key`` in ``requests`` (``key``, ``_version``) up to its version there.
+
+    Each version should be one that removed the key's rows, so that what is left adds up as before. Of several requests
+    for a key the latest counts."""
+    erased = requests.groupBy(key).agg(F.max("_version").alias("_erased_to"))
+    rows = history.rows.join(erased, key, "left")
+    kept = rows.where(F.col("_erased_to").isNull() | (F.col("_version") > F.col("_erased_to")))
+    return ChangeHistory(kept.select(*history.rows.columns), history.log, history.baseline)
+
+
 def prune(history: ChangeHistory, horizon: int, key: str | None = None,
           touched: DataFrame | None = None) -> ChangeHistory:
     """Fold every version up to ``horizon`` into one baseline version ``horizon``; later versions stay."""

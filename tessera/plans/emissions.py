@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import short_name
@@ -123,6 +123,79 @@ def emission_country_sector_pairs(spark: SparkSession, data_dir: str) -> DataFra
     return read_table(spark, data_dir, "emissions").select("country", "sector").distinct()
 
 
+def country_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 and population per country and year over all sectors. Copies of a report count once, and country names are
+    compared in lower case without spaces around them."""
+    reports = read_table(spark, data_dir, "emissions").select("report_id", "country", "year", "co2_kt", "population_k").distinct()
+    return reports.groupBy(F.lower(F.trim("country")).alias("country"), "year").agg(
+        F.sum("co2_kt").alias("co2_kt"), F.avg("population_k").alias("population_k"))
+
+
+def emissions_since_base_year(spark: SparkSession, data_dir: str, base_year: int = 1990) -> DataFrame:
+    """How far each country has cut its CO2 since ``base_year``, in total and per head (-0.25 is a quarter less). Changes
+    are null where either year lacks a value or the base year's isn't above zero."""
+    years = country_years(spark, data_dir).withColumn("tonnes_per_head", F.col("co2_kt") / F.nullif(F.col("population_k"), F.lit(0.0)))
+
+    def change(value: str):
+        base = F.max(F.when((F.col("year") == F.lit(base_year)) & (F.col(value) > 0), F.col(value)))
+        return F.col(value) / base.over(Window.partitionBy("country")) - 1
+
+    return years.select("country", "year", "co2_kt", "population_k", "tonnes_per_head",
+                        change("co2_kt").alias("co2_change"), change("tonnes_per_head").alias("head_change"))
+
+
+def continent_top_emitters(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """The yearly CO2 of the ``top`` countries with the highest totals of each continent. A country that the lookup lists
+    under two continents competes in both; reports of unlisted territories are left out."""
+    listed = read_table(spark, data_dir, "countries").select(
+        F.lower(short_name("country_name")).alias("country"), "continent_name").distinct()
+    years = country_years(spark, data_dir).join(listed, "country")
+    # One row per country and year is left here, so a continent's countries fit one window.
+    total = F.sum("co2_kt").over(Window.partitionBy("continent_name", "country"))
+    place = F.dense_rank().over(Window.partitionBy("continent_name").orderBy(F.desc("_total"), "country"))
+    ranked = years.withColumn("_total", total).where("_total is not null").withColumn("position", place)
+    return ranked.where(F.col("position") <= F.lit(top)).select("continent_name", "position", "country", "year", "co2_kt")
+
+
+def emissions_vs_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's reported CO2 beside its mean temperature (the middle of each reading's extremes), for every year with
+    reports or readings."""
+    reports = read_table(spark, data_dir, "emissions").select("report_id", "year", "co2_kt").distinct()
+    emitted = reports.groupBy("year").agg(F.count("*").alias("reports"), F.sum("co2_kt").alias("co2_kt"))
+    readings = read_table(spark, data_dir, "weather_days").select("reading_id", "day", "temp_max", "temp_min").distinct()
+    measured = readings.groupBy(F.year("day").alias("year")).agg(
+        F.count("*").alias("readings"), F.avg((F.col("temp_max") + F.col("temp_min")) / 2).alias("mean_temp"))
+    none = F.lit(0).cast("long")
+    return emitted.join(measured, "year", "full").select(
+        "year", F.coalesce("reports", none).alias("reports"), "co2_kt", F.coalesce("readings", none).alias("readings"), "mean_temp")
+
+
+_COUNTRY_YEARS = """
+years AS (SELECT lower(trim(country)) AS country, year, sum(co2_kt) AS co2_kt, avg(population_k) AS population_k
+          FROM (SELECT DISTINCT * FROM emissions) GROUP BY 1, 2)
+"""
+
+EMISSIONS_SINCE_BASE_YEAR_SQL = "WITH " + _COUNTRY_YEARS + """,
+h AS (SELECT *, co2_kt / nullif(population_k, 0) AS tonnes_per_head FROM years)
+SELECT h.*, h.co2_kt / CASE WHEN b.co2_kt > 0 THEN b.co2_kt END - 1 AS co2_change,
+       h.tonnes_per_head / CASE WHEN b.tonnes_per_head > 0 THEN b.tonnes_per_head END - 1 AS head_change
+FROM h LEFT JOIN h b ON b.country = h.country AND b.year = 1990
+"""
+
+CONTINENT_TOP_EMITTERS_SQL = "WITH " + _COUNTRY_YEARS + """,
+listed AS (SELECT DISTINCT continent_name, lower(trim(split_part(split_part(country_name, ',', 1), '(', 1))) AS country FROM countries),
+best AS (SELECT continent_name, country, row_number() OVER (PARTITION BY continent_name ORDER BY sum(co2_kt) DESC, country) AS position
+         FROM years JOIN listed USING (country) GROUP BY continent_name, country HAVING sum(co2_kt) IS NOT NULL QUALIFY position <= 3)
+SELECT continent_name, CAST(position AS INTEGER) AS position, country, year, co2_kt FROM best JOIN years USING (country)
+"""
+
+EMISSIONS_VS_TEMPERATURES_SQL = """
+WITH e AS (SELECT year, count(*) AS reports, sum(co2_kt) AS co2_kt FROM (SELECT DISTINCT * FROM emissions) GROUP BY year),
+w AS (SELECT year(day) AS year, count(*) AS readings, avg((temp_max + temp_min) / 2) AS mean_temp
+      FROM (SELECT DISTINCT * FROM weather_days) GROUP BY 1)
+SELECT year, coalesce(reports, 0) AS reports, co2_kt, coalesce(readings, 0) AS readings, mean_temp FROM e FULL JOIN w USING (year)
+"""
+
 _LOOKUP = """
 lookup AS (SELECT trim(split_part(split_part(country_name, ',', 1), '(', 1)) AS short_name,
                   continent_name, continent_code FROM countries),

@@ -179,6 +179,23 @@ def loan_history_prune(spark: SparkSession, data_dir: str, horizon: int = 10, ro
     return saved.rows
 
 
+def erased_history(history: ChangeHistory, changes: DataFrame) -> ChangeHistory:
+    """The history without the loans that ``changes`` delete, up to the last delete of each."""
+    deletes = effective_changes(changes).where("change.op = 'delete'")
+    return hist.erase(history, deletes.select(KEY, F.col("batch_no").cast("long").alias("_version")), KEY)
+
+
+def loan_history_erase(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME,
+                       root: str | None = None) -> DataFrame:
+    """The loan history after erasing deleted loans from every past version too, as customers may demand. A loan that was
+    inserted again keeps its later versions.
+
+    Only the remaining rows are ever written, to a new place, so none of its files holds an erased row."""
+    base = root or scratch_path(spark, "loan-history-erased")
+    changes = read_table(spark, data_dir, "loan_changes")
+    return saved_history(spark, erased_history(loan_history(spark, data_dir, load_time), changes), base).rows
+
+
 def loan_value_periods(spark: SparkSession, data_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """From when to when each loan row was valid, for reports on any past date.
 
@@ -328,6 +345,11 @@ SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp F
 WHERE loan_id IN (SELECT loan_id FROM loan_changes WHERE op = 'delete')
 """
 
+LOAN_HISTORY_ERASE_SQL = "WITH " + _EFFECTIVE + """,
+gone AS (SELECT loan_id, max(batch_no) AS d FROM eff WHERE c.op = 'delete' GROUP BY loan_id)
+SELECT h.* FROM h LEFT JOIN gone ON gone.loan_id = h.loan_id WHERE d IS NULL OR _version > d
+"""
+
 LOAN_VALUE_PERIODS_SQL = "WITH " + _EFFECTIVE + """,
 n AS (SELECT *, row_number() OVER (PARTITION BY loan_id, funded_amnt, paid_amnt, addr_state, workload_source, timestamp, _sign ORDER BY _version) AS k
       FROM h)

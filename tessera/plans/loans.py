@@ -146,6 +146,47 @@ def loan_batch_load(spark: SparkSession, data_dir: str, load_time: dt.datetime =
     return spark.table(table).select(*LOAN_COLUMNS)
 
 
+def checked_loans(loans: DataFrame) -> DataFrame:
+    """The rows with ``reasons``: why each can't go into reports, empty for usable rows."""
+    state = F.coalesce(F.trim("addr_state").rlike(r"\A[A-Za-z]{2}\z"), F.lit(False))
+    unusable = {
+        "funded_amnt is missing": F.col("funded_amnt").isNull(),
+        "paid_amnt is missing": F.col("paid_amnt").isNull(),
+        "paid_amnt is not a finite number": F.isnan("paid_amnt") | (F.abs("paid_amnt") == F.lit(float("inf"))),
+        "addr_state is not two letters": ~state,
+    }
+    return loans.withColumn("reasons", F.array_compact(F.array(*[F.when(found, reason) for reason, found in unusable.items()])))
+
+
+def clean_loans(checked: DataFrame) -> DataFrame:
+    """The usable row of each loan with the latest timestamp, its state in upper case. Sources use the same ids for different
+    loans. Ties go to the highest amounts, then to the first state."""
+    usable = checked.where(F.size("reasons") == 0).withColumn("addr_state", F.upper(F.trim("addr_state")))
+    newest_first = F.struct(-F.unix_micros("timestamp"), -F.col("funded_amnt").cast("long"), -F.col("paid_amnt"), "addr_state")
+    row = F.struct("funded_amnt", "paid_amnt", "addr_state", "timestamp")
+    best = usable.groupBy("workload_source", "loan_id").agg(F.min_by(row, newest_first).alias("row"))
+    return best.select("workload_source", "loan_id", "row.*").select(*LOAN_COLUMNS)
+
+
+def loan_clean_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The loan table made fit for reports: one row per loan of each source, with uniform states.
+
+    Writes the clean table to ``clean`` below ``root``, and the rows that can't be used, unchanged but for their
+    ``reasons``, to ``set_aside``. Returns the clean table read back."""
+    base = root or scratch_path(spark, "loans-clean")
+    checked = checked_loans(_loans(spark, data_dir).select(*LOAN_COLUMNS))
+    checked.where(F.size("reasons") > 0).write.parquet(f"{base}/set_aside")
+    clean_loans(checked).write.parquet(f"{base}/clean")
+    return spark.read.parquet(f"{base}/clean")
+
+
+LOAN_CLEAN_TABLE_SQL = """
+SELECT loan_id, funded_amnt, paid_amnt, upper(trim(addr_state, ' ')) AS addr_state, workload_source, timestamp FROM loans
+WHERE funded_amnt IS NOT NULL AND isfinite(paid_amnt) AND regexp_full_match(trim(addr_state, ' '), '[A-Za-z]{2}')
+QUALIFY row_number() OVER (PARTITION BY workload_source, loan_id
+                           ORDER BY timestamp DESC, funded_amnt DESC, paid_amnt DESC, upper(trim(addr_state, ' '))) = 1
+"""
+
 LOAN_STATE_SUMMARY_SQL = """
 SELECT addr_state, CAST(count(*) AS BIGINT) AS loans, CAST(sum(funded_amnt) AS BIGINT) AS funded_sum,
        avg(funded_amnt) AS funded_mean, min(funded_amnt) AS funded_min, max(funded_amnt) AS funded_max,

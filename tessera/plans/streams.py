@@ -50,6 +50,16 @@ def device_alert_stream(spark: SparkSession, data_dir: str, threshold_s: int = 1
     return jobs.device_alerts(spark, f"{base}/alerts")
 
 
+def device_silence_stream(spark: SparkSession, data_dir: str, limit_s: float = 123.456, root: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """The silences found while the signal feed arrives: a device from which nothing has come for more than ``limit_s``
+    seconds is reported at once, and its return is added later."""
+    base = root or scratch_path(spark, "device-silences")
+    jobs.run(jobs.silence_stream(spark, jobs.table_file_glob(data_dir, "signals"), f"{base}/silences", f"{base}/_checkpoint",
+                                 limit_s, max_files_per_trigger=max_files_per_trigger))
+    return jobs.device_silences(spark, f"{base}/silences")
+
+
 def loan_change_stream_apply(spark: SparkSession, data_dir: str, root: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """The loan table kept up to date by staged changes as they arrive: per loan the latest change counts, whenever it
@@ -107,6 +117,12 @@ UNION ALL
 SELECT loan_id, funded_amnt, paid_amnt, addr_state, workload_source, changed_at FROM c WHERE op <> 'delete'
 """
 
+DEVICE_SILENCE_STREAM_SQL = """
+WITH n AS (SELECT device_id, received_at AS last_heard, lead(received_at) OVER (PARTITION BY device_id ORDER BY received_at) AS heard_again,
+                  received_at + INTERVAL 123456 MILLISECOND AS alerted_at, max(received_at) OVER () AS ends FROM signals)
+SELECT device_id, last_heard, alerted_at, heard_again FROM n WHERE coalesce(heard_again, ends) > alerted_at
+"""
+
 DEVICE_FLICKER_STREAM_SQL = """
 WITH r AS (SELECT device_id, signal_id, epoch, voltage, received_at FROM signals WHERE voltage IS NOT NULL),
 a AS (SELECT *, max({'e': epoch, 's': signal_id}) OVER (PARTITION BY device_id ORDER BY received_at, signal_id

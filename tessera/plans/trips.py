@@ -102,6 +102,30 @@ def trip_daily_revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFra
         F.sum("tip_amount").alias("tips"), F.avg("fare_amount").alias("mean_fare"))
 
 
+def zone_taxi_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxis that arrive in and leave each zone by UTC hour, and how many more have arrived than left so far, to see where
+    empty taxis gather and where they run short. Trips are counted by zone and hour before anything is put in order."""
+    t = _trips(spark, data_dir).select("trip_id", "pickup_datetime", "dropoff_datetime", "pickup_zone", "dropoff_zone").distinct()
+
+    def end(side: str, arrived: int):
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds(f"{side}_datetime") / F.lit(3600)) * 3600)
+        return F.struct(F.concat(F.lit("Z"), F.col(f"{side}_zone")).alias("zone"), hour.alias("hour"), F.lit(arrived).alias("arrived"))
+
+    ends = t.select(F.inline(F.array(end("pickup", 0), end("dropoff", 1))))
+    hours = ends.groupBy("zone", "hour").agg(F.count_if(F.col("arrived") == 0).alias("pickups"), F.sum("arrived").alias("dropoffs"))
+    net = F.col("dropoffs") - F.col("pickups")
+    return hours.select("*", net.alias("net"), F.sum(net).over(Window.partitionBy("zone").orderBy("hour")).alias("balance"))
+
+
+ZONE_TAXI_BALANCE_SQL = """
+WITH t AS (SELECT DISTINCT * FROM taxi_trips),
+e AS (SELECT pickup_zone AS z, pickup_datetime AS moment, 1 AS p, 0 AS d FROM t
+      UNION ALL SELECT dropoff_zone, dropoff_datetime, 0, 1 FROM t),
+h AS (SELECT 'Z' || z AS zone, date_trunc('hour', moment) AS hour, CAST(sum(p) AS BIGINT) AS pickups, CAST(sum(d) AS BIGINT) AS dropoffs
+      FROM e GROUP BY 1, 2)
+SELECT *, dropoffs - pickups AS net, CAST(sum(dropoffs - pickups) OVER (PARTITION BY zone ORDER BY hour) AS BIGINT) AS balance FROM h
+"""
+
 CARD_PAYMENT_TRIP_COUNT_SQL = """
 SELECT 'Credit card' AS label, CAST(count(*) AS BIGINT) AS trips FROM taxi_trips
 WHERE payment_type IN (SELECT payment_type FROM payment_types WHERE payment_desc = 'Credit card')

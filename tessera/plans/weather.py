@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.calendar import month_name
@@ -17,6 +17,8 @@ from tessera.operators.copies import expand, with_copies
 from tessera.operators.ordered import neighbours, running_total, weighted_offsets
 from tessera.tables import read_table
 
+MEASURES = ["temp_max", "temp_min", "hum", "windspeed", "rentals"]
+
 
 def monthly_max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highest daily maximum per month of the year ('01'..'12'), all years and stations pooled."""
@@ -127,6 +129,74 @@ def weather_month_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbers.select("mnth", month_name("mnth").alias("month_name"))
 
 
+def station_month_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly climate sheet per station with one row per measured quantity: values present and missing, mean, lowest and
+    highest. The quantities are summed up side by side and put below each other only then."""
+    w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "day", *MEASURES).distinct()
+    sheets = [F.struct(F.lit(m).alias("measure"), F.count(m).alias("present"), (F.count("*") - F.count(m)).alias("missing"),
+                       F.avg(m).alias("mean_value"), F.min(m).cast("double").alias("min_value"),
+                       F.max(m).cast("double").alias("max_value")) for m in MEASURES]
+    months = w.groupBy("station_id", F.trunc("day", "month").alias("month")).agg(F.array(*sheets).alias("_sheets"))
+    return months.select("station_id", "month", F.inline("_sheets"))
+
+
+def station_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's temperatures with one value per calendar day from its first reading to its last.
+
+    Missing values lie on the straight line between the nearest days that have one; before the first and after the last
+    such day they stay null. The windows see a station's days, not its readings; the days of a gap are made at the end."""
+    w = read_table(spark, data_dir, "weather_days").select("reading_id", "station_id", "day", "temp_max", "temp_min").distinct()
+    days = w.groupBy("station_id", "day").agg(F.count("*").alias("readings"), F.avg("temp_max").alias("temp_max"),
+                                              F.avg("temp_min").alias("temp_min"))
+    station = Window.partitionBy("station_id")
+    until = station.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = station.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    known = {c: F.when(F.col(c).isNotNull(), F.struct("day", F.col(c).alias("value"))) for c in ("temp_max", "temp_min")}
+    days = days.select("*", F.lead("day").over(station.orderBy("day")).alias("_next"),
+                       *[F.last(v, ignorenulls=True).over(until).alias(f"{c}_before") for c, v in known.items()],
+                       *[F.last(v, ignorenulls=True).over(after).alias(f"{c}_after") for c, v in known.items()])
+    series = days.withColumn("_date", F.explode(F.sequence("day", F.coalesce(F.date_sub("_next", 1), "day"))))
+    read = F.col("_date") == F.col("day")
+
+    def filled(name: str):
+        a, b = F.col(f"{name}_before"), F.col(f"{name}_after")
+        line = a["value"] + (b["value"] - a["value"]) * F.date_diff("_date", a["day"]) / F.date_diff(b["day"], a["day"])
+        own = F.when(read, F.col(name))
+        return F.coalesce(own, line).alias(name), (own.isNull() & line.isNotNull()).alias(f"{name[5:]}_filled")
+
+    return series.select("station_id", F.col("_date").alias("day"), F.when(read, F.col("readings")).otherwise(0).alias("readings"),
+                         *filled("temp_max"), *filled("temp_min"))
+
+
+STATION_MONTH_MEASURES_SQL = """
+WITH w AS (SELECT DISTINCT * FROM weather_days),
+m AS (SELECT station_id, CAST(date_trunc('month', day) AS DATE) AS month,
+             unnest([{'name': 'temp_max', 'v': temp_max}, {'name': 'temp_min', 'v': temp_min}, {'name': 'hum', 'v': hum},
+                     {'name': 'windspeed', 'v': windspeed}, {'name': 'rentals', 'v': CAST(rentals AS DOUBLE)}]) AS x FROM w)
+SELECT station_id, month, x.name AS measure, count(x.v) AS present, count(*) - count(x.v) AS missing, avg(x.v) AS mean_value,
+       min(x.v) AS min_value, max(x.v) AS max_value
+FROM m GROUP BY 1, 2, 3
+"""
+
+STATION_DAILY_SERIES_SQL = """
+WITH d AS (SELECT station_id, day, count(*) AS readings, avg(temp_max) AS tx, avg(temp_min) AS tn
+           FROM (SELECT DISTINCT * FROM weather_days) GROUP BY 1, 2),
+s AS (SELECT station_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM d GROUP BY 1),
+f AS (SELECT s.station_id, s.day, coalesce(readings, 0) AS readings, tx, tn,
+             last_value(CASE WHEN tx IS NOT NULL THEN {'d': s.day, 'v': tx} END IGNORE NULLS) OVER u AS xa,
+             first_value(CASE WHEN tx IS NOT NULL THEN {'d': s.day, 'v': tx} END IGNORE NULLS) OVER v AS xb,
+             last_value(CASE WHEN tn IS NOT NULL THEN {'d': s.day, 'v': tn} END IGNORE NULLS) OVER u AS na,
+             first_value(CASE WHEN tn IS NOT NULL THEN {'d': s.day, 'v': tn} END IGNORE NULLS) OVER v AS nb
+      FROM s LEFT JOIN d ON d.station_id = s.station_id AND d.day = s.day
+      WINDOW u AS (PARTITION BY s.station_id ORDER BY s.day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             v AS (PARTITION BY s.station_id ORDER BY s.day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, day, readings, coalesce(tx, xa.v + (xb.v - xa.v) * (day - xa.d) / (xb.d - xa.d)) AS temp_max,
+       tx IS NULL AND xa.v IS NOT NULL AND xb.v IS NOT NULL AS max_filled,
+       coalesce(tn, na.v + (nb.v - na.v) * (day - na.d) / (nb.d - na.d)) AS temp_min,
+       tn IS NULL AND na.v IS NOT NULL AND nb.v IS NOT NULL AS min_filled
+FROM f
+"""
+
 MONTHLY_MAX_TEMPERATURE_SQL = """
 SELECT strftime(day, '%m') AS month, max(temp_max) AS max_temp FROM weather_days GROUP BY 1
 """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators.joins import materialized
-from tessera.streaming import flickers
+from tessera.streaming import flickers, silences
 from tessera.streaming.published import publishing_query, read_published, read_state
 from tessera.tables import SCHEMAS
 
@@ -116,6 +116,28 @@ def device_alerts(spark: SparkSession, target: str) -> DataFrame:
     return read_published(spark, target, "alerts", flickers.ALERTS)
 
 
+def silence_stream(spark: SparkSession, source: str, target: str, checkpoint: str, limit_s: float = 123.456,
+                   available_now: bool = True, every: str = DEFAULT_TRIGGER,
+                   max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Publish an alert below ``target``, for :func:`device_silences`, once for each time that nothing arrives from a device
+    for more than ``limit_s`` seconds, and its return when it is heard again."""
+    def step(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+        state = read_state(batch.sparkSession, target, "state", silences.STATE, before=batch_id)
+        heard = materialized(silences.heard_spans(batch, state, limit_s))
+        after = materialized(silences.next_state(heard, limit_s))
+        return {"alerts": silences.new_alerts(heard, after, limit_s), "returns": silences.returns(heard, limit_s),
+                "state": after.drop("raised")}
+
+    signals = table_stream(spark, source, "signals", max_files_per_trigger)
+    return publishing_query(signals, target, checkpoint, step, available_now, every)
+
+
+def device_silences(spark: SparkSession, target: str) -> DataFrame:
+    """All silences that :func:`silence_stream` has published below ``target``; ``heard_again`` is null while one lasts."""
+    return silences.with_returns(read_published(spark, target, "alerts", silences.ALERTS),
+                                 read_published(spark, target, "returns", silences.RETURNS))
+
+
 def ingest_loans(spark: SparkSession, source: str, root: str, available_now: bool = True,
                  every: str = DEFAULT_TRIGGER) -> list[StreamingQuery]:
     """Feed one loan table from a batch load and two stream writers.

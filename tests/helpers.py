@@ -13,7 +13,8 @@ TABLES = ["signals", "device_repairs", "events", "loans", "loan_changes", "incid
 
 def norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # The small shift keeps values that lie exactly between two steps from being rounded either way.
+        return None if math.isnan(v) else round(v + 1e-9, 6)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
