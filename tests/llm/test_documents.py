@@ -204,6 +204,32 @@ modification, are permitted provided that the following conditions are met:
     "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
 }
+NOTICES |= {
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "LGPL-3.0-or-later": "Distributed under the GNU LGPL v3 or later.",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "GPL-2.0-only": "The driver is distributed under the terms of the\nGNU General Public License v. 2.0 only.",
+    "LGPL-2.1-only": "SPDX-License-Identifier: LGPL-2.1-only",
+    "LGPL-3.0-only": "It is available under the LGPLv3.",
+    "AGPL-3.0-only": "This server is published under the GNU Affero General Public License, version 3.",
+    "EPL-2.0": "This content is made for you. It is provided under the terms and conditions of the Eclipse Public License 2.0.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0. (See accompanying file.)",
+    "Zlib": "The library is released under the zlib license, see README.",
+    "CC0-1.0": "The data are available under CC0 1.0 Universal.",
+    "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "CC-BY-NC-SA-4.0": "All texts are licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+}
 NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
 
 3. Neither the name of Example Inc. nor the names of its
@@ -220,6 +246,30 @@ def test_standard_notices_are_recognised(licence):
         assert [x[0] for x in found] == [licence], text
 
 
+@pytest.mark.parametrize("text, want", {
+    "This software is released under the MIT License.": ["MIT"],
+    "// SPDX-License-Identifier: MIT\nimport x": ["MIT"],
+    "/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR BSD-3-Clause */": ["GPL-2.0-or-later", "BSD-3-Clause"],
+    "It is dual-licensed under either the MIT license or the Apache License, Version 2.0 (at your option).": ["MIT", "Apache-2.0"],
+    "The tool is available under the GPLv3+. Enjoy.": ["GPL-3.0-or-later"],
+    "Licensed under the New BSD License (see LICENSE).": ["BSD-3-Clause"],
+    "SPDX-License-Identifier: MIT\n\n" + NOTICES["MIT"]: ["MIT"],
+    "This software is not released under the MIT License.": [],
+    "This software is released under the MIT License Agreement of Example Inc.": [],
+    "It is released under the Apache License.": [],
+    "The ship was built under the MIT License.": [],
+    "SPDX-License-Identifier: LicenseRef-Own": [],
+    "The results are available under 2 conditions. MIT is a university.": [],
+}.items())
+def test_licences_are_named_in_many_ways(text, want):
+    assert [x[0] for x in licences.match_rules(licences.licence_sentences(text))] == want
+
+
+def test_licence_search_stands_long_runs():
+    for text in ("is released under " * 20_000, "(" * 200_000 + " is released under (", "licensed under\n* " * 20_000, "SPDX-License-Identifier: " * 20_000):
+        assert licences.match_rules(licences.licence_sentences(text)) == []
+
+
 def test_patterns_agree_with_plain_searches_and_stand_long_runs():
     """Random strings and long runs of one character are made up for the test."""
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
