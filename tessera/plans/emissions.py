@@ -123,10 +123,10 @@ def emission_country_sector_pairs(spark: SparkSession, data_dir: str) -> DataFra
     return read_table(spark, data_dir, "emissions").select("country", "sector").distinct()
 
 
-def country_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_years(emissions: DataFrame) -> DataFrame:
     """CO2 and population per country and year over all sectors. Copies of a report count once, and country names are
     compared in lower case without spaces around them."""
-    reports = read_table(spark, data_dir, "emissions").select("report_id", "country", "year", "co2_kt", "population_k").distinct()
+    reports = emissions.select("report_id", "country", "year", "co2_kt", "population_k").distinct()
     return reports.groupBy(F.lower(F.trim("country")).alias("country"), "year").agg(
         F.sum("co2_kt").alias("co2_kt"), F.avg("population_k").alias("population_k"))
 
@@ -134,7 +134,8 @@ def country_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def emissions_since_base_year(spark: SparkSession, data_dir: str, base_year: int = 1990) -> DataFrame:
     """How far each country has cut its CO2 since ``base_year``, in total and per head (-0.25 is a quarter less). Changes
     are null where either year lacks a value or the base year's isn't above zero."""
-    years = country_years(spark, data_dir).withColumn("tonnes_per_head", F.col("co2_kt") / F.nullif(F.col("population_k"), F.lit(0.0)))
+    years = country_years(read_table(spark, data_dir, "emissions"))
+    years = years.withColumn("tonnes_per_head", F.col("co2_kt") / F.nullif(F.col("population_k"), F.lit(0.0)))
 
     def change(value: str):
         base = F.max(F.when((F.col("year") == F.lit(base_year)) & (F.col(value) > 0), F.col(value)))
@@ -149,7 +150,7 @@ def continent_top_emitters(spark: SparkSession, data_dir: str, top: int = 3) ->
     under two continents competes in both; reports of unlisted territories are left out."""
     listed = read_table(spark, data_dir, "countries").select(
         F.lower(short_name("country_name")).alias("country"), "continent_name").distinct()
-    years = country_years(spark, data_dir).join(listed, "country")
+    years = country_years(read_table(spark, data_dir, "emissions")).join(listed, "country")
     # One row per country and year is left here, so a continent's countries fit one window.
     total = F.sum("co2_kt").over(Window.partitionBy("continent_name", "country"))
     place = F.dense_rank().over(Window.partitionBy("continent_name").orderBy(F.desc("_total"), "country"))

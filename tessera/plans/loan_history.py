@@ -22,7 +22,7 @@ from tessera.operators.history import ChangeHistory
 from tessera.operators.joins import anti_join, fits_broadcast, semi_join
 from tessera.functions.time import utc_month
 from tessera.session import scratch_path
-from tessera.tables import column_names, read_table
+from tessera.tables import SCHEMAS, column_names, read_table
 
 LOAN_COLUMNS = column_names("loans")
 DEFAULT_LOAD_TIME = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
@@ -106,16 +106,35 @@ def loan_history_build(spark: SparkSession, data_dir: str, load_time: dt.datetim
                        root: str | None = None) -> DataFrame:
     """The signed change history of the loan table over all staged batches.
 
-    Writes the history (one folder per version) and the current table under ``root``, and returns the
-    history read back."""
+    Writes the history (one folder per version) and the table's state after every batch under ``root``, and returns
+    the history read back."""
     base = root or scratch_path(spark, "loan-history")
-    saved = saved_history(spark, loan_history(spark, data_dir, load_time), base)
-    latest = hist.latest_version(saved)
-    current = hist.as_of(saved, latest, KEY, touched_loans(spark, data_dir, latest))
-    current.write.mode("errorifexists").parquet(f"{base}/current")
+    loans, changes = read_table(spark, data_dir, "loans").select(*LOAN_COLUMNS), read_table(spark, data_dir, "loan_changes")
+    saved = saved_history(spark, build_history(loans, changes, load_time), base)
+    write_states(saved, anti_join(loans, changes, KEY), semi_join(saved.rows, changes, KEY), base)
     return saved.rows
 
 
+def write_states(history: ChangeHistory, unchanged: DataFrame, changing: DataFrame, root: str) -> None:
+    """Write the table as every version left it, for :func:`loans_after`.
+
+    Loans that no change names are written once; only the others are written for each version. All versions come from one
+    job: the history rows of ``changing`` loans say from which to which version each row stood."""
+    unchanged.write.mode("errorifexists").parquet(f"{root}/states/unchanged")
+    periods = hist.validity_periods(ChangeHistory(changing, history.log, history.baseline))
+    last = F.coalesce(F.col("to_version") - 1, F.lit(hist.latest_version(history)).cast("long"))
+    states = periods.select(*LOAN_COLUMNS, F.explode(F.sequence("from_version", last)).alias("_version"))
+    made = states.join(history.log.select("_version"), "_version", "left_semi")
+    made.write.mode("errorifexists").partitionBy("_version").parquet(f"{root}/states/changing")
+
+
+def loans_after(spark: SparkSession, root: str, version: int) -> DataFrame:
+    """The loan table as batch ``version`` left it, from the states that :func:`loan_history_build` wrote under ``root``."""
+    schema = f"{SCHEMAS['loans']}, _version BIGINT"
+    changing = spark.read.schema(schema).parquet(f"{root}/states/changing").where(F.col("_version") == F.lit(version))
+    return spark.read.parquet(f"{root}/states/unchanged").unionByName(changing.select(*LOAN_COLUMNS))
+
+
 def loan_history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version, newest first: when it was made, by which operation, rows added and removed."""
     return hist.summary(loan_history(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import history as hist
 from tessera.plans import emissions, flights, loan_history, loans, trips, weather
+from tessera.sources.writers import same_multiset
 from tessera.streaming import jobs
 from tessera.tables import SCHEMAS
 
@@ -121,6 +122,14 @@ def test_erased_loans_leave_no_trace(spark):
         assert sorted(new.collect(), key=str) == sorted((r for r in old.collect() if r.loan_id not in missing), key=str)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_the_table_is_there_as_each_batch_left_it(spark, data_root, scratch, folder):
+    loan_history.loan_history_build(spark, f"{data_root}/{folder}", root=scratch)
+    history = loan_history.loan_history(spark, f"{data_root}/{folder}")
+    for version in (0, 1, 11, hist.latest_version(history)):
+        assert same_multiset(loan_history.loans_after(spark, scratch, version), hist.as_of(history, version))
+
+
 def feed(spark, folder: str, arrivals: dict[str, list[float]], number: int) -> None:
     """Write one file of made-up readings."""
     rows = [(1, device, 0, None, T + dt.timedelta(seconds=s)) for device, times in arrivals.items() for s in times]
