@@ -13,6 +13,8 @@ CSV_CODECS = ("bzip2", "gzip", "lz4", "snappy", "deflate")
 PARQUET_CODECS = ("gzip", "snappy", "zstd", "lz4")
 # Microsecond timestamps in text, so a text copy keeps full precision.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Folders that one task of a partitioned write fills side by side.
+OPEN_FOLDERS = 16
 
 
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -56,11 +58,19 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], max_reco
                       fmt: str = "parquet") -> None:
     """One directory per value of ``columns`` with one file each (or files of at most
     ``max_records_per_file`` rows). Rows are first gathered by the partition values, so each directory is
-    written by one task."""
+    written by one task. The task writes its rows as they arrive, with a file open in each of up to
+    ``OPEN_FOLDERS`` directories, so its memory doesn't grow with a directory; only with more directories
+    does it sort the rest."""
     writer = df.repartition(*columns).write.mode("errorifexists").partitionBy(*columns)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    writer.format(fmt).save(path)
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name, None)
+    conf.set(name, before if int(before or 0) > 0 else OPEN_FOLDERS)
+    try:
+        writer.format(fmt).save(path)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
 
 
 def write_even_files(df: DataFrame, path: str, n: int, fmt: str = "parquet") -> None:

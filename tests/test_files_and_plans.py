@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tessera.plans import files, trips
 from tessera.sources import layout, writers
@@ -50,6 +51,25 @@ def test_partition_folder_and_pruning(spark, small_dir, scratch):
     assert one.where(F.col("payment_type") != 1).count() == 0
 
 
+def test_folders_are_written_without_sorting_them(spark, scratch, monkeypatch):
+    name, seen, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def spy(writer, *args, **kwargs):
+        seen.append(int(spark.conf.get(name)))
+        save(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "save", spy)
+    before = spark.conf.get(name)
+    # More folders than the tasks keep open, and rows without a folder value.
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 7 > 0, F.col("id") % 300).cast("int").alias("part"))
+    writers.write_partitioned(rows, f"{scratch}/parts", ["part"])
+    assert seen == [writers.OPEN_FOLDERS] and spark.conf.get(name) == before
+    folders = [d for d in os.listdir(f"{scratch}/parts") if d.startswith("part=")]
+    assert len(folders) == 301
+    assert all(len([f for f in os.listdir(f"{scratch}/parts/{d}") if f.endswith(".parquet")]) == 1 for d in folders)
+    assert writers.same_multiset(rows, spark.read.parquet(f"{scratch}/parts"))
+
+
 def test_even_and_merged_files(spark, small_dir, scratch):
     report = {r.layout: r for r in files.signals_write_n_files(spark, small_dir, 9, 2, root=scratch).collect()}
     assert report["even"].files == 9 and report["even"].matches
