@@ -9,7 +9,11 @@ the sequence length, not on the number of documents, and it equals packing the p
 
 import os
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count, islice
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -31,63 +35,83 @@ def folded(text: str) -> str:
 
 def chunks_of(text: str) -> list[str]:
     """The text cut where no token can reach across: at spaces and line feeds, and before a full stop or comma that
-    follows a letter and ends a word."""
+    follows a letter and ends a word. A letter whose lower case or normal form ends in a mark doesn't count, as the
+    tokenizer joins that mark to the full stop."""
     text = folded(text).replace("\n", " ")
     for mark in ".,":
         *parts, last = text.split(f"{mark} ")
-        text = "".join([f"{p} {mark} " if p[-1:].isalpha() else f"{p}{mark} " for p in parts] + [last])
+        apart = (normalize("NFC", p[-1:]).lower().isalpha() for p in parts)
+        text = "".join([f"{p} {mark} " if a else f"{p}{mark} " for p, a in zip(parts, apart)] + [last])
     return text.split(" ")
 
 
 class Encoder:
     """Token ids of texts. Spaces and line feeds separate tokens of the tokenizer, as does the border between a
-    letter and punctuation, so the chunks between them are encoded once and remembered."""
+    letter and punctuation, so the chunks between them are encoded once and remembered, up to about ``limit``."""
 
-    def __init__(self, path: str, limit: int = 700_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.place: dict[str, int] = {}
+        self.place: dict[str, int] = defaultdict(count().__next__)  # chunks are numbered as they are first met
         self.ids, self.used = np.empty(1 << 16, "<u4"), 0
         self.begins = self.lengths = np.empty(0, np.int64)
 
+    def ids_of(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode_chunks``, for chunks of letters only. Such a chunk has at least one token that ends a word, so
+        if there are as many of those as chunks, they tell the chunks apart."""
+        if self.ends_word.any():
+            ids = self.ids_of(" ".join(words))
+            last = np.flatnonzero(self.ends_word[ids])
+            if len(last) == len(words):
+                return ids, np.diff(last, prepend=-1)
+        return self.encode_chunks(words)
+
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks in a row, and the number of ids of each. Many chunks are encoded as one text with a
         mark between them that none of them holds."""
         if len(self.mark) != 1 or any("\0" in c for c in chunks):
             each = [self.tokenizer.encode(c, add_special_tokens=False).ids for c in chunks]
             return np.array([i for ids in each for i in ids], "<u4"), np.array([len(ids) for ids in each], np.int64)
-        text = " \0 ".join(chunks)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ids = self.ids_of(" \0 ".join(chunks))
         marks = np.flatnonzero(ids == self.mark[0])
         return np.delete(ids, marks), np.diff(np.r_[-1, marks, len(ids)]) - 1
 
-    def learn(self, chunks: set[str]) -> None:
-        """After this call every one of ``chunks`` has a place."""
-        new = [c for c in chunks if c not in self.place]
-        if len(self.place) + len(new) > self.limit:
-            self.forget()
-            new = list(chunks)
-        for start in range(0, len(new), 2000):
-            some = new[start:start + 2000]
-            ids, lengths = self.encode_chunks(some)
-            if self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty(len(self.ids) // 2 + len(ids), "<u4")])
-            self.ids[self.used:self.used + len(ids)] = ids
-            self.place.update(zip(some, range(len(self.begins), len(self.begins) + len(some))))
-            self.begins = np.r_[self.begins, self.used + np.cumsum(lengths) - lengths]
-            self.lengths = np.r_[self.lengths, lengths]
-            self.used += len(ids)
+    def learn(self) -> None:
+        """Encode the chunks that have been numbered since the last call."""
+        known = len(self.begins)
+        new = list(islice(reversed(self.place), len(self.place) - known))[::-1]
+        self.begins, self.lengths = (np.r_[a, np.zeros(len(new), np.int64)] for a in (self.begins, self.lengths))
+        letters = np.fromiter(map(str.isalpha, new), bool, len(new))
+        for encode, kind in ((self.encode_words, letters), (self.encode_chunks, ~letters)):
+            group = np.flatnonzero(kind)
+            for start in range(0, len(group), 250):
+                some = group[start:start + 250]
+                ids, lengths = encode([new[i] for i in some])
+                if self.used + len(ids) > len(self.ids):
+                    self.ids = np.concatenate([self.ids, np.empty(len(self.ids) // 2 + len(ids), "<u4")])
+                self.ids[self.used:self.used + len(ids)] = ids
+                self.begins[known + some] = self.used + np.cumsum(lengths) - lengths
+                self.lengths[known + some] = lengths
+                self.used += len(ids)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, followed by the end mark 0."""
-        split = [chunks_of(text) for text in texts]
-        self.learn(set().union(*split))
-        for chunks in split:
-            at = np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
+        if len(self.place) > self.limit:
+            self.forget()
+        numbered = [np.fromiter(map(self.place.__getitem__, chunks), np.int64, len(chunks))
+                    for chunks in map(chunks_of, texts)]
+        self.learn()
+        for at in numbered:
             n = self.lengths[at]
             ends = np.cumsum(n)
             ids = np.zeros(int(ends[-1]) + 1, "<u4")
@@ -95,11 +119,18 @@ class Encoder:
             yield ids
 
 
+@lru_cache(maxsize=1)
+def encoder_of(path: str, changed: int) -> Encoder:
+    """The encoder of this process, so that the tasks it runs one after another share what has been learnt. A file
+    ``changed`` at another time is read again."""
+    return Encoder(path)
+
+
 def pieces(text: Column, tokenizer: str, size: int) -> Column:
     """Array of a text's pieces: its ids and the end mark 0, cut every ``size`` tokens. Null counts as empty,
     whose only token is the end mark."""
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(tokenizer)
+        encoder = encoder_of(tokenizer, os.stat(tokenizer).st_mtime_ns)
         for batch in batches:
             out = []
             for texts in slices(batch, 1_000_000):

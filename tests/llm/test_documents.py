@@ -107,6 +107,23 @@ def test_packed_sequences_hold_every_token_once(spark):
     assert packing.pack(rows.limit(0), TOKENIZER).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs the tokenizer file")
+def test_remembered_words_have_the_tokenizers_ids(monkeypatch):
+    encoder, encoded = packing.Encoder(TOKENIZER, limit=100), []
+    monkeypatch.setattr(packing.Encoder, "ids_of", lambda self, text, real=packing.Encoder.ids_of: encoded.append(text) or real(self, text))
+    rng = random.Random(4)
+    # Made-up words: letters whose lower case or normal form ends in a mark, other scripts, digits and punctuation.
+    parts = ["a", "Be", "\u0130", "\u0958", "e\u0301", "\u00df", "\u4e2d", "\u0661", "'s", "_", ". ", ", ", " ", " ", "\n", "\0", "<|"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 20))) for _ in range(2000)] + ["A\u0130. b\u0958, c"]
+    for start in range(0, len(texts), 300):
+        some = texts[start:start + 300]
+        for text, ids in zip(some, encoder.encode(some), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [0]
+    encoded.clear()
+    list(packing.Encoder(TOKENIZER).encode(["several plain words, several times. Several"]))
+    assert encoded[0] == "several plain words times"  # each once, without marks between them
+
+
 def test_exact_and_edited_passages_are_found_and_others_are_not(spark):
     rng = random.Random(4)
     item = " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 8))) for _ in range(40))
