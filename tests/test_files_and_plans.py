@@ -3,7 +3,10 @@ pruning at the scan, partition pruning, top-k, bucketed joins without exchanges,
 
 from __future__ import annotations
 
+import json
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
@@ -70,6 +73,31 @@ def test_folders_are_written_without_sorting_them(spark, scratch, monkeypatch):
     assert writers.same_multiset(rows, spark.read.parquet(f"{scratch}/parts"))
 
 
+PARTITIONED_WRITE = """
+import sys
+from tessera.plans import files
+from tessera.session import build_session
+
+data_dir, root = sys.argv[1:]
+log = {"enabled": "true", "dir": f"file://{root}/log", "compress": "false", "rolling.enabled": "false"}
+spark = build_session("local[2]", extra={f"spark.eventLog.{k}": v for k, v in log.items()})
+files.trips_write_partitioned(spark, data_dir, f"{root}/trips")
+spark.stop()
+"""
+
+
+def test_trip_folders_need_no_execution_memory(small_dir, scratch):
+    # A session of its own, since the event log has to be on from the start.
+    os.makedirs(f"{scratch}/log")
+    subprocess.run([sys.executable, "-c", PARTITIONED_WRITE, small_dir, scratch], check=True, timeout=300,
+                   env=os.environ | {"PYTHONPATH": os.pathsep.join(p for p in sys.path if p)})
+    (name,) = os.listdir(f"{scratch}/log")
+    with open(f"{scratch}/log/{name}") as lines:
+        tasks = [e["Task Metrics"] for e in map(json.loads, lines) if e["Event"] == "SparkListenerTaskEnd"]
+    assert sum(t["Output Metrics"]["Records Written"] for t in tasks) > 0
+    assert max(t["Peak Execution Memory"] for t in tasks) == 0
+
+
 def test_even_and_merged_files(spark, small_dir, scratch):
     report = {r.layout: r for r in files.signals_write_n_files(spark, small_dir, 9, 2, root=scratch).collect()}
     assert report["even"].files == 9 and report["even"].matches
