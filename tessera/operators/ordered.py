@@ -218,18 +218,21 @@ def running_total(df: DataFrame, keys: str | Sequence[str], order_col: str, valu
 
 
 def highest_before(df: DataFrame, keys: str | Sequence[str], order: Sequence[Column], chunk: Column | None, value: Column,
-                   name: str, peers: bool = True) -> DataFrame:
+                   name: str, peers: bool = True, uncombined: DataFrame | None = None) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the rows before each row inside its key, null where there is none.
 
     ``order`` should be a total order. With ``peers`` false it is one whole-number column, and rows with an equal order
     value do not count as being before each other. With ``chunk`` None the input must already carry ``_cell``, which
     then stays. Without keys all rows are one group; only its one row per chunk then meets in a task.
+
+    ``uncombined`` holds the same rows with ``_cell`` before they were moved, copies included. The greatest value of each
+    cell is then taken from there, so that the work that gathered ``df`` isn't done a second time for it.
     """
     keys = _names(keys)
     d = df if chunk is None else with_cell(df, keys, chunk)
     local = Window.partitionBy(CELL).orderBy(*order)
     local = (local.rowsBetween if peers else local.rangeBetween)(Window.unboundedPreceding, -1)
     across = Window.partitionBy(_group(keys)).orderBy(F.col(f"{CELL}._chunk")).rowsBetween(Window.unboundedPreceding, -1)
-    tops = d.groupBy(CELL).agg(F.max(value).alias("_top")).select(CELL, F.max("_top").over(across).alias("_earlier"))
+    tops = (d if uncombined is None else uncombined).groupBy(CELL).agg(F.max(value).alias("_top")).select(CELL, F.max("_top").over(across).alias("_earlier"))
     d = d.withColumn("_local", F.max(value).over(local)).join(tops, on=CELL, how="left")
     return d.select(*df.columns, F.greatest("_earlier", "_local").alias(name))

@@ -34,12 +34,13 @@ def marked_readings(signals: DataFrame, state: DataFrame, threshold_s: int = 1,
 
     Rows are gathered in cells of one device and ``chunk_s`` seconds of arrival. What happens inside a cell is found in
     one pass and written down; the few values that cross from cell to cell follow from a summary."""
-    arrived = signals.where(F.col("voltage").isNotNull()).groupBy(
-        "device_id", *_KEY, "voltage", "received_at").agg(F.count("*").alias("copies"))
-    rows = arrived.unionByName(state.select("device_id", *_KEY, "voltage", F.col("changed").alias("_saved")), allowMissingColumns=True)
-    rows = with_cell(rows, "device_id", F.floor(F.unix_seconds("received_at") / F.lit(chunk_s))).repartition(CELL)
+    arrived = signals.where(F.col("voltage").isNotNull())
+    distinct = arrived.groupBy("device_id", *_KEY, "voltage", "received_at").agg(F.count("*").alias("copies"))
+    saved = state.select("device_id", *_KEY, "voltage", F.col("changed").alias("_saved"))
+    rows, uncombined = [with_cell(new.unionByName(saved, allowMissingColumns=True), "device_id",
+                                  F.floor(F.unix_seconds("received_at") / F.lit(chunk_s))) for new in (distinct, arrived)]
     arrival = [F.col(c) for c in ("received_at", "signal_id", "epoch", "voltage")]
-    rows = highest_before(rows, "device_id", arrival, None, F.struct(*_KEY), "_seen")
+    rows = highest_before(rows.repartition(CELL), "device_id", arrival, None, F.struct(*_KEY), "_seen", uncombined=uncombined)
     rows = rows.withColumn("late", F.coalesce(F.struct(*_KEY) <= F.col("_seen"), F.lit(False)))
 
     # Late readings stand behind the others of their cell, so that they are nobody's predecessor.
@@ -58,7 +59,9 @@ def marked_readings(signals: DataFrame, state: DataFrame, threshold_s: int = 1,
     cells = cells.withColumn("_border", F.when(F.col("_border_step") != 0, F.col("first.epoch")))
     cells = cells.select(CELL, "_border_step", "_border", F.max(F.greatest("_change", "_border")).over(before).alias("_carried"))
 
-    rows = rows.join(cells, CELL)
+    # Other cells matter only to a cell's first reading and to rises without an earlier change in their cell.
+    crossing = F.col("_first") | F.coalesce((F.col("_step") == 1) & F.col("_earlier").isNull(), F.lit(False))
+    rows = rows.where(~crossing).unionByName(rows.where(crossing).join(cells, CELL), allowMissingColumns=True)
     step = F.when(F.col("_first"), F.col("_border_step")).otherwise(F.col("_step"))
     previous = F.greatest("_earlier", "_carried", F.when(~F.col("_first"), F.col("_border")))
     return rows.select("device_id", *_KEY, "voltage", "received_at", "copies", "late",

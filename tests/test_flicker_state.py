@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.signals import flicker_counts
+from tessera.sources.writers import same_multiset
 from tessera.streaming import flickers, jobs
 
 SIGNALS = "signal_id long, device_id string, epoch long, voltage int, received_at timestamp"
@@ -101,3 +102,22 @@ def test_a_busy_device_is_spread_over_many_groups(spark):
     assert largest <= 3600 and "PythonUDF" not in marked._jdf.queryExecution().toString()
     counts = {r.device_id: r.flicker_count for r in flickers.next_state(marked, state).collect()}
     assert counts == {r.device_id: r.flicker_count for r in flicker_counts(signals).collect()} and counts["busy"] == 19_999
+
+
+def test_readings_are_gathered_in_cells_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(flickers, "materialized", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    flickers.marked_readings(spark.createDataFrame(made_up_feed(), SIGNALS), spark.createDataFrame([], flickers.STATE))
+    assert plans[0].count("REPARTITION_BY_COL") == 1 and plans[0].count("partial_count(1)") == 1
+
+
+def test_cell_size_changes_nothing(spark):
+    """Readings without a device or an epoch included."""
+    rows = made_up_feed()
+    rows += [(i, None, e, v, at) for i, _, e, v, at in rows[:300]] + [(i, d, None, v, at) for i, d, _, v, at in rows[::9]]
+    signals = spark.createDataFrame(rows, SIGNALS)
+    state = spark.createDataFrame([("d1", 3, 0, 0, 2, 1, 0, T0, None, []), ("d2", 0, 0, 0, None, 0, 0, T0, None, [])], flickers.STATE)
+    whole = flickers.marked_readings(signals, state, THRESHOLD, chunk_s=10**9)
+    assert whole.where("flicker").count() > 50
+    for chunk_s in (1, 7, 3600):
+        assert same_multiset(flickers.marked_readings(signals, state, THRESHOLD, chunk_s), whole)
