op5_simhash: compare only blocks that can hold near fingerprints

Symptom: Comparing fingerprints took more CPU per GB as the table grew.
Evidence: Over 0.5 GB the comparison stage took 38 task seconds. Its blocks were skipped by population counts alone, which left 42 % of all pairs to compare in a tile of 20,000 random fingerprints with equal counts.
Fix: Two fingerprints within 3 bits are equal in at least one of four parts. Tiles are sorted by each part in turn, and only blocks whose values overlap are compared, 6 % of the pairs in the same tile. Every pair in reach is still compared exactly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 445 -> 282 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10166 -> 2373 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 367 -> 256 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,8 +3,8 @@ when few bits differ.
 
 Fingerprints are compared exactly. Each distinct fingerprint goes to a tile of fingerprints with equal population
 count (number of set bits); two fingerprints that differ in r bits have population counts that differ by at most
-r, so only tiles that near each other meet. Within a pair of tiles, blocks are skipped by the population counts
-of the fingerprints' quarters in the same way. A pair of tiles returns the links that hold its groups
+r, so only tiles that near each other meet. Within a pair of tiles, blocks are skipped if no part of their
+fingerprints can be equal, or by the population counts of the fingerprints' quarters in the same way. A pair of tiles returns the links that hold its groups
 together, not every pair of a group.
 """
 
@@ -21,7 +21,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.texts import slices
 from tessera.tables import read_table
 
-BLOCK = 512
+BLOCK = 256
 
 
 def fingerprint_text(text: str, words: int, seed: int = 42) -> int:
@@ -66,27 +66,36 @@ def _quarters(values: np.ndarray) -> np.ndarray:
     return np.bitwise_count(values.view(np.uint16).reshape(-1, 4)).astype(np.int8)
 
 
+def meeting_blocks(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in two tiles (or twice the same one) of blocks that together hold every pair within ``radius`` bits.
+
+    Two such fingerprints are equal in at least one of ``radius + 1`` parts of their bits. So the tiles are sorted by
+    each part in turn, and only blocks whose values of it overlap meet, if their quarters' population counts allow it."""
+    cuts = np.linspace(0, 64, radius + 2).astype(int).tolist()
+    for begin, end in zip(cuts, cuts[1:]):
+        places, bounds = [], []
+        for tile in (left, right):
+            part, quarters = tile >> np.uint64(begin) & np.uint64(2 ** (end - begin) - 1), _quarters(tile)
+            order, begins = np.lexsort((*quarters.T, part)), np.arange(0, len(tile), BLOCK)
+            places.append(np.split(order, begins[1:]))
+            bounds.append([f.reduceat(x[order], begins) for x in (part, quarters) for f in (np.minimum, np.maximum)])
+        (least, most, low, high), (least2, most2, low2, high2) = bounds
+        overlap = (least[:, None] <= most2) & (least2 <= most[:, None])
+        apart = np.maximum(np.maximum(low[:, None] - high2[None], low2[None] - high[:, None]), 0).sum(-1)
+        for i, j in np.argwhere(overlap & (apart <= radius)).tolist():
+            if left is not right or i <= j:
+                yield places[0][i], places[1][j]
+
+
 def linked(left: np.ndarray, right: np.ndarray | None, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints of one or two tiles, as two arrays: each fingerprint that has a partner
     within ``radius`` bits, and the smallest-placed member of its group in these tiles."""
-    def arranged(values: np.ndarray) -> np.ndarray:
-        return values[np.lexsort(_quarters(values).T)]
-
-    tiles = [arranged(x.astype(np.int64).view(np.uint64)) for x in (left, right) if x is not None]
+    tiles = [x.astype(np.int64).view(np.uint64) for x in (left, right) if x is not None]
     nodes, offset = np.concatenate(tiles), len(tiles[0]) if right is not None else 0
-    bounds = []
-    for tile in tiles:
-        quarters, begins = _quarters(tile), np.arange(0, len(tile), BLOCK)
-        bounds.append((np.minimum.reduceat(quarters, begins), np.maximum.reduceat(quarters, begins)))
-    (low, high), (low2, high2) = bounds[0], bounds[-1]
-    apart = np.maximum(np.maximum(low[:, None] - high2[None], low2[None] - high[:, None]), 0).sum(-1)
     parent = np.arange(len(nodes))
-    for i, j in np.argwhere(apart <= radius).tolist():
-        if right is None and j < i:
-            continue
-        a, b = tiles[0][i * BLOCK:(i + 1) * BLOCK], tiles[-1][j * BLOCK:(j + 1) * BLOCK]
-        x, y = np.nonzero(np.bitwise_count(a[:, None] ^ b[None]) <= radius)
-        x, y = x + i * BLOCK, y + j * BLOCK + offset
+    for a, b in meeting_blocks(tiles[0], tiles[-1], radius):
+        x, y = np.nonzero(np.bitwise_count(tiles[0][a][:, None] ^ tiles[-1][b][None]) <= radius)
+        x, y = a[x], b[y] + offset
         while len(x):
             p, q = parent[x], parent[y]
             open_ = p != q

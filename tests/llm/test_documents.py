@@ -54,6 +54,20 @@ def test_near_links_equal_brute_force(spark):
     assert found == {v: min(g) for v, g in groups.items() if len(g) > 1}
 
 
+def test_few_fingerprints_are_compared_and_no_pair_is_lost():
+    rng = np.random.default_rng(7)
+    bits = np.argsort(rng.random((20_000, 64)), axis=1) < 32
+    values = np.unique(np.packbits(bits, axis=1).view(np.uint64))
+    assert sum(len(a) * len(b) for a, b in simhash.meeting_blocks(values, values, 3)) < 0.1 * len(values) ** 2
+
+    some = values[:700]
+    for radius in (0, 1, 3, 5):
+        flips = [rng.choice(64, radius, replace=False) for _ in some]
+        near = some ^ np.array([sum(1 << int(b) for b in f) for f in flips], np.uint64)
+        met = {(x, y) for a, b in simhash.meeting_blocks(some, near, radius) for x in a.tolist() for y in b.tolist() if x == y}
+        assert len(met) == len(some)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(f"w{i}" for i in range(3000))
     rows = [(5, long), (3, long + " end"), (9, None), (8, ""), (7, "alone in the world"), (7, "alone in the world")]
