op5_simhash: hash word runs without tracking their positions

Symptom: Computing fingerprints was most of the query's CPU time.
Evidence: The fingerprint stage took 93 of about 105 task seconds over 0.5 GB. For each run of three words the code worked out its place in the joined text and cut it out in Python before hashing it.
Fix: Neighbouring words are joined directly and hashed one after another by built-in iterators. The hashed bytes, and so the fingerprints, are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 445 -> 282 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 10166 -> 2373 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 108 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 367 -> 256 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -10,6 +10,7 @@ together, not every pair of a group.
 
 import math
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -29,13 +30,10 @@ def fingerprint_text(text: str, words: int, seed: int = 42) -> int:
     tokens = text.encode("utf-8", "replace").lower().split()
     if not tokens:
         return 0
-    joined = b" ".join(tokens)
-    ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1) - 1
-    begins = np.r_[0, ends[:-1] + 1]
-    last = max(len(tokens) - words + 1, 1)
-    spans = zip(begins[:last].tolist(), ends[min(words, len(tokens)) - 1:].tolist())
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(joined[a:b], seed) for a, b in spans), np.uint64, last)
+    words = min(words, len(tokens))
+    shingles = map(b" ".join, zip(*(tokens[i:] for i in range(words))))
+    last = len(tokens) - words + 1
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), np.uint64, last)
     counts = np.zeros(64, np.int64)
     for start in range(0, last, 65536):
         some = hashes[start:start + 65536]

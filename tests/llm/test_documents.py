@@ -6,6 +6,7 @@ import bisect
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -37,6 +38,17 @@ def test_fingerprint_is_the_bitwise_majority():
     assert simhash.fingerprint_text("a B", 3) % 2 ** 64 == xxhash.xxh64_intdigest(b"a b", 42)
 
 
+def test_fingerprint_of_a_long_text_takes_little_memory():
+    words = 300_000
+    text = "some words here " * (words // 3)
+    tracemalloc.start()
+    try:
+        simhash.fingerprint_text(text, 3)
+        assert tracemalloc.get_traced_memory()[1] < 120 * words
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_links_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2 ** 63, 300, dtype=np.uint64)
